@@ -1,0 +1,58 @@
+"""The shapes of the two price networks. A saved network refers to its shape by name."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from hearthmark.models.layers import BatchNorm, Dense, Dropout, Layer, Relu, Residual, Sequential
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """A network's layers, and the dense layers among them whose weights carry no penalty."""
+
+    layers: Layer
+    unpenalised: tuple[str, ...] = ()
+
+    def penalised(self, weight_names: Iterable[str]) -> list[str]:
+        return [
+            name
+            for name in weight_names
+            if name.endswith(".kernel") and name.removesuffix(".kernel") not in self.unpenalised
+            and not name.startswith("adam.")
+        ]
+
+
+def _normalised(name: str, units: int) -> Layer:
+    return Sequential(Dense(name, units), BatchNorm(name))
+
+
+def _hidden(name: str, units: int, dropout: float) -> Layer:
+    return Sequential(_normalised(name, units), Relu(), Dropout(dropout))
+
+
+def _residual_block(name: str, units: int, dropout: float) -> Layer:
+    body = Sequential(_hidden(f"{name}_in", units, dropout), _normalised(f"{name}_out", units))
+    return Sequential(Residual(body, shortcut=Dense(f"{name}_shortcut", units)), Relu())
+
+
+ARCHITECTURES = {
+    "perceptron": Architecture(
+        Sequential(
+            Dense("wide", 256), Relu(),
+            Dense("middle", 128), Relu(),
+            Dense("narrow", 64), Relu(),
+            Dense("output", 1),
+        )
+    ),
+    "residual": Architecture(
+        Sequential(
+            _hidden("entry", 512, dropout=0.30),
+            _residual_block("upper", 256, dropout=0.30),
+            _residual_block("lower", 128, dropout=0.21),
+            _hidden("exit", 64, dropout=0.15),
+            Dense("head", 32), Relu(),
+            Dense("output", 1),
+        ),
+        unpenalised=("head", "output"),
+    ),
+}

@@ -1,0 +1,249 @@
+"""Neural network regression, which Spark ML lacks, trained in parallel over the rows.
+
+In every epoch each partition starts from the same broadcast state and runs mini-batch Adam over
+its own rows. The states they reach are then averaged by row count (local SGD; McMahan et al.,
+2017). No row leaves its executor, and a retried task repeats its work exactly.
+"""
+
+import io
+import logging
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hearthmark.functions.splits import DEFAULT_SEED, VALIDATION
+from hearthmark.models.architectures import ARCHITECTURES
+from hearthmark.models.base import count_training_rows, merge_small_partitions
+from hearthmark.models.layers import Step, Weights
+from hearthmark.models.schedule import Schedule, best_epoch
+from hearthmark.operators.blocks import Block, CachedBlocks, Sums
+from hearthmark.sources.storage import StoragePath
+
+logger = logging.getLogger(__name__)
+
+_MIN_ROWS_PER_TASK = 1500
+# Partitions drift apart with every step they take alone, so large ones take larger batches.
+_MAX_STEPS_PER_EPOCH = 256
+_SCORING_BATCH_SIZE = 1024
+
+# Adam: the decay of its two moment estimates, and the guard on its divisor.
+_FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-7
+_FIRST, _SECOND, _STEPS = "adam.first.", "adam.second.", "adam.steps"
+
+
+class Epoch(NamedTuple):
+    """One point of the learning curve. The losses include the penalty."""
+
+    epoch: int
+    learning_rate: float
+    train_loss: float
+    val_loss: float
+    train_mae: float
+    val_mae: float
+
+
+@dataclass(frozen=True)
+class NetworkModel:
+    """The weights after `epoch`. The network's output times `scale` plus `offset` is the label."""
+
+    architecture: str
+    weights: Weights
+    offset: float
+    scale: float
+    epoch: int
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        @F.arrow_udf("double")
+        def predict(features: pa.Array) -> pa.Array:
+            # Rounding a double-precision result hides the last bits, which depend on where in
+            # its batch a row lies, so equal features get equal predictions.
+            outputs = _outputs(self.architecture, self.weights, _matrix(features))
+            return pa.array(outputs.astype(np.float32).astype(float) * self.scale + self.offset)
+
+        return df.withColumn("prediction", predict(vector_to_array(F.col("features"))))
+
+    def importances(self) -> None:
+        return None
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        settings = {name: value for name, value in vars(self).items() if name != "weights"}
+        archive = io.BytesIO()
+        np.savez(archive, **settings, **self.weights)
+        StoragePath(spark, f"{path}/network.npz").write_bytes(archive.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        arrays = dict(np.load(io.BytesIO(StoragePath(spark, f"{path}/network.npz").read_bytes())))
+        settings = {
+            name: arrays.pop(name).item() for name in ("architecture", "offset", "scale", "epoch")
+        }
+        return cls(weights=arrays, **settings)
+
+
+@dataclass(frozen=True)
+class Network:
+    """Minimises the mean Huber loss plus `l2` times the sum of the squared penalised weights.
+
+    With the default, infinite threshold the loss is half the squared error. Rows whose
+    `split_name` is `validation` are not learned from: they steer the schedule, by their loss with
+    or without the penalty, and choose the weights that are kept.
+    """
+
+    architecture: str
+    l2: float
+    schedule: Schedule
+    batch_size: int
+    huber_threshold: float = math.inf
+    max_gradient_norm: float = math.inf
+    standardise_label: bool = False
+    validate_with_penalty: bool = False
+    seed: int = DEFAULT_SEED
+
+    def fit(self, rows: DataFrame) -> NetworkModel:
+        return self.train(rows)[0]
+
+    def train(
+        self, rows: DataFrame, on_improvement: Callable[[NetworkModel], None] = lambda model: None
+    ) -> tuple[NetworkModel, list[Epoch]]:
+        """The best model and the learning curve. Each new best model goes to `on_improvement`."""
+        is_validation = F.col("split_name") == VALIDATION
+        training, validation = rows.where(~is_validation), rows.where(is_validation)
+        n_training, n_validation = count_training_rows(training), validation.count()
+        if n_validation == 0:
+            logger.warning("there are no validation rows; the training rows take their place")
+            validation, n_validation = training, n_training
+
+        offset, spread = training.agg(F.avg("label"), F.stddev_pop("label")).first()
+        scale = spread if self.standardise_label and spread > 0 else 1.0
+        training = _network_inputs(training, n_training, offset, scale)
+        validation = _network_inputs(validation, n_validation, offset, scale)
+        rows_per_task = n_training / training.rdd.getNumPartitions()
+        batch_size = max(self.batch_size, math.ceil(rows_per_task / _MAX_STEPS_PER_EPOCH))
+
+        context = rows.sparkSession.sparkContext
+        state = context.broadcast(self._initial_state(len(training.first()["features"])))
+        history, losses = [], []
+        with CachedBlocks(training, _block) as learn, CachedBlocks(validation, _block) as check:
+            while not self.schedule.is_finished(losses):
+                epoch, rate = len(history) + 1, self.schedule.next_rate(losses)
+                trained = _per_row(learn.sum(partial(self._learn, state, epoch, rate, batch_size)))
+                train_loss, train_mae = trained.pop("loss"), trained.pop("mae")
+                state.destroy()
+                state = context.broadcast(trained)
+                checked = _per_row(check.sum(partial(self._check, state)))
+
+                penalty = self._penalty(trained)
+                history.append(
+                    Epoch(epoch, rate, train_loss + penalty, checked["loss"] + penalty,
+                          train_mae, checked["mae"])
+                )
+                logger.debug("%s", history[-1])
+                losses.append(checked["loss"] + (penalty if self.validate_with_penalty else 0))
+                if best_epoch(losses) == epoch:
+                    weights = {k: v for k, v in trained.items() if not k.startswith("adam.")}
+                    best = NetworkModel(self.architecture, weights, offset, scale, epoch)
+                    on_improvement(best)
+        state.destroy()
+        return best, history
+
+    def _initial_state(self, n_features: int) -> Sums:
+        weights: Weights = {}
+        layers = ARCHITECTURES[self.architecture].layers
+        layers.initialise(weights, n_features, np.random.default_rng(self.seed))
+        return {**weights, _STEPS: 0.0}
+
+    def _learn(
+        self,
+        shared: Broadcast,
+        epoch: int,
+        rate: float,
+        batch_size: int,
+        partition: int,
+        blocks: Iterator[Block],
+    ) -> Sums:
+        """One partition's epoch: the state it reaches, weighted by its rows, and its errors."""
+        state = {name: np.array(value) for name, value in shared.value.items()}
+        random = np.random.default_rng([self.seed, epoch, partition])
+        errors = [np.empty(0)]
+        for features, labels in blocks:
+            order = random.permutation(len(labels))
+            for batch in np.array_split(order, math.ceil(len(order) / batch_size)):
+                step = Step(state, random)
+                errors.append(self.backpropagate(features[batch], labels[batch], step))
+                self._adam_update(state, step.gradients, rate)
+        sums = self._error_sums(np.concatenate(errors))
+        return {name: value * sums["n_rows"] for name, value in state.items()} | sums
+
+    def _check(self, shared: Broadcast, _: int, blocks: Iterator[Block]) -> Sums:
+        errors = [_outputs(self.architecture, shared.value, x) - labels for x, labels in blocks]
+        return self._error_sums(np.concatenate([np.empty(0), *errors]))
+
+    def backpropagate(self, features: np.ndarray, labels: np.ndarray, step: Step) -> np.ndarray:
+        """Leave the gradients of one batch's loss in `step`, and return the batch's errors."""
+        architecture = ARCHITECTURES[self.architecture]
+        outputs, backward = architecture.layers(features, step)
+        errors = outputs[:, 0] - labels
+        backward(np.clip(errors, -self.huber_threshold, self.huber_threshold)[:, None] / len(errors))
+        for name in architecture.penalised(step.gradients):
+            step.gradients[name] += 2 * self.l2 * step.weights[name]
+        return errors
+
+    def _adam_update(self, state: Weights, gradients: Weights, rate: float) -> None:
+        state[_STEPS] += 1
+        steps = float(state[_STEPS])
+        size = rate * math.sqrt(1 - _SECOND_DECAY**steps) / (1 - _FIRST_DECAY**steps)
+        for name, gradient in gradients.items():
+            norm = float(np.linalg.norm(gradient))
+            if norm > self.max_gradient_norm:
+                gradient *= self.max_gradient_norm / norm
+            if _FIRST + name not in state:
+                state[_FIRST + name], state[_SECOND + name] = np.zeros((2, *gradient.shape), "f")
+            first, second = state[_FIRST + name], state[_SECOND + name]
+            first += (1 - _FIRST_DECAY) * (gradient - first)
+            second += (1 - _SECOND_DECAY) * (gradient * gradient - second)
+            state[name] -= size * first / (np.sqrt(second) + _EPSILON)
+
+    def _error_sums(self, errors: np.ndarray) -> Sums:
+        size = np.abs(errors)
+        quadratic = np.minimum(size, self.huber_threshold)
+        loss = quadratic * (size - quadratic / 2)
+        return {"n_rows": len(errors), "loss": float(loss.sum()), "mae": float(size.sum())}
+
+    def _penalty(self, weights: Weights) -> float:
+        names = ARCHITECTURES[self.architecture].penalised(weights)
+        return self.l2 * sum(float(np.square(weights[name]).sum()) for name in names)
+
+
+def _network_inputs(rows: DataFrame, n_rows: int, offset: float, scale: float) -> DataFrame:
+    inputs = rows.select(
+        vector_to_array(F.col("features"), "float32").alias("features"),
+        ((F.col("label") - offset) / scale).cast("float").alias("label"),
+    )
+    return merge_small_partitions(inputs, n_rows, _MIN_ROWS_PER_TASK)
+
+
+def _matrix(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(len(features), -1)
+
+
+def _block(batch: pa.RecordBatch) -> Block:
+    return _matrix(batch["features"]), batch["label"].to_numpy()
+
+
+def _outputs(architecture: str, weights: Weights, features: np.ndarray) -> np.ndarray:
+    layers = ARCHITECTURES[architecture].layers
+    batches = np.array_split(features, math.ceil(len(features) / _SCORING_BATCH_SIZE))
+    return np.concatenate([layers(batch, Step(weights))[0][:, 0] for batch in batches])
+
+
+def _per_row(sums: Sums) -> Sums:
+    return {name: value / sums["n_rows"] for name, value in sums.items() if name != "n_rows"}

@@ -1,0 +1,36 @@
+"""When a network's learning rate is cut, and when its training ends."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Decides from the validation losses so far. An epoch improves if its loss is the lowest yet.
+
+    Training ends after `max_epochs`, or after `patience` epochs in a row without improvement. The
+    rate halves whenever `halving_patience` epochs have passed since the last improvement or halving.
+    """
+
+    max_epochs: int
+    patience: int
+    halving_patience: int | None = None
+    initial_rate: float = 1e-3
+    min_rate: float = 1e-6
+
+    def is_finished(self, losses: Sequence[float]) -> bool:
+        return len(losses) >= self.max_epochs or len(losses) - best_epoch(losses) >= self.patience
+
+    def next_rate(self, losses: Sequence[float]) -> float:
+        rate, lowest, waited = self.initial_rate, float("inf"), 0
+        for loss in losses:
+            waited = 0 if loss < lowest else waited + 1
+            lowest = min(lowest, loss)
+            if waited == self.halving_patience:
+                rate, waited = max(rate / 2, self.min_rate), 0
+        return rate
+
+
+def best_epoch(losses: Sequence[float]) -> int:
+    """The number, from 1, of the last improving epoch; 0 before any epoch."""
+    return 1 + min(range(len(losses)), key=losses.__getitem__, default=-1)
