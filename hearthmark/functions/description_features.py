@@ -45,7 +45,8 @@ def lexicon_scores(cleaned: Column, whole_word: bool = False) -> dict[str, Colum
 def keyword_flags(cleaned: Column, whole_word: bool = False) -> dict[str, Column]:
     """A 0/1 flag for each possession phrase and each selling point."""
     return {
-        name: mentions(cleaned, phrase, whole_word) for name, phrase in _FLAGGED_PHRASES.items()
+        name: mentions(cleaned, phrase, whole_word).cast("int")
+        for name, phrase in _FLAGGED_PHRASES.items()
     }
 
 

@@ -6,15 +6,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthmark.functions.numeric import flag, total
-
 # Spelled out because the meaning of \b and \w depends on the Java version.
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
 def clean_text(text: Column) -> Column:
     """Lower-case words of a-z and 0-9, separated by single blanks. Null gives empty text."""
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[^a-z0-9]+", " "))
+    # Java's Alnum class is ASCII only, and it is matched twice as fast as a list of ranges.
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\P{Alnum}+", " "))
 
 
 def words_of(cleaned: Column) -> Column:
@@ -28,13 +27,17 @@ def plain_words(text: Column, min_length: int = 4) -> Column:
 
 
 def mentions(text: Column, phrase: str, whole_word: bool = False) -> Column:
-    """1 if the phrase occurs in the text, else 0. By default it may lie inside a longer word."""
-    return flag(text.rlike(_whole_word(re.escape(phrase))) if whole_word else text.contains(phrase))
+    """Whether the phrase occurs in the text. By default it may lie inside a longer word."""
+    if whole_word:
+        return F.rlike(text, F.lit(_whole_word(re.escape(phrase))))
+    return F.contains(text, F.lit(phrase))
 
 
 def lexicon_hits(text: Column, lexicon: Iterable[str], whole_word: bool = False) -> Column:
     """How many of the lexicon's entries the text mentions; repeats add nothing."""
-    return total(mentions(text, entry, whole_word) for entry in lexicon)
+    searched = F.coalesce(text, F.lit(""))
+    found = F.array(*(mentions(searched, entry, whole_word) for entry in lexicon))
+    return F.size(F.array_remove(found, False))
 
 
 def _whole_word(pattern: str) -> str:

@@ -2,11 +2,13 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmark.concurrency import call_concurrently
 from hearthmark.functions import splits
 from hearthmark.functions.description_features import DESCRIPTION_FEATURES, description_features
 from hearthmark.functions.listing_features import (
@@ -67,23 +69,28 @@ class ListingPreprocessing:
     def transform(self, homes: DataFrame) -> DataFrame:
         """Add the `features` vector. `homes` may be a stream."""
         weighted = _weighted(with_row_features(homes), self.codes, self.vocabulary)
-        unscaled = self.topics.transform(weighted)
-        return unscaled.select(*homes.columns, self.scaling.vector().alias("features"))
+        scaled = self.scaling.transform(self.topics.transform(weighted))
+        return scaled.select(*homes.columns, "features")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.codes.save(f"{path}/codes")
-        self.vocabulary.save(spark, f"{path}/vocabulary")
-        self.topics.save(spark, f"{path}/topics")
-        self.scaling.save(spark, f"{path}/scaling")
+        call_concurrently(
+            spark,
+            partial(self.codes.save, f"{path}/codes"),
+            partial(self.vocabulary.save, spark, f"{path}/vocabulary"),
+            partial(self.topics.save, spark, f"{path}/topics"),
+            partial(self.scaling.save, spark, f"{path}/scaling"),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(
-            CategoryCodes.load(spark, f"{path}/codes", CODED_COLUMNS),
-            Vocabulary.load(spark, f"{path}/vocabulary"),
-            Topics.load(spark, f"{path}/topics"),
-            Scaling.load(spark, f"{path}/scaling"),
+        parts = call_concurrently(
+            spark,
+            partial(CategoryCodes.load, spark, f"{path}/codes", CODED_COLUMNS),
+            partial(Vocabulary.load, spark, f"{path}/vocabulary"),
+            partial(Topics.load, spark, f"{path}/topics"),
+            partial(Scaling.load, spark, f"{path}/scaling"),
         )
+        return cls(*parts)
 
 
 def prepare_listings(
@@ -105,8 +112,11 @@ def prepare_listings(
     extra = (LEAKY_FEATURE,) if include_leaky else ()
 
     rows = with_row_features(listings).withColumn("split_name", split)
-    codes = CategoryCodes.fit(rows.where(teaches), CODED_COLUMNS)
-    vocabulary = Vocabulary.fit(rows.where(teaches), "clean_text", stop_words)
+    codes, vocabulary = call_concurrently(
+        listings.sparkSession,
+        partial(CategoryCodes.fit, rows.where(teaches), CODED_COLUMNS),
+        partial(Vocabulary.fit, rows.where(teaches), "clean_text", stop_words),
+    )
 
     # Three more passes follow, and none of them should have to go through the texts again.
     weighted = _weighted(rows, codes, vocabulary).select(
@@ -117,7 +127,7 @@ def prepare_listings(
         topics = Topics.fit(weighted.where(teaches), len(vocabulary))
         unscaled = topics.transform(weighted)
         scaling = Scaling.fit(unscaled.where(teaches), (*MODEL_FEATURES, *extra))
-        priced = unscaled.where(F.col("price_cr") > 0).withColumn("features", scaling.vector())
+        priced = scaling.transform(unscaled.where(F.col("price_cr") > 0))
         examples = Examples.store(priced, "price_cr", log_label=True)
     finally:
         weighted.unpersist()

@@ -25,10 +25,14 @@ class CachedBlocks:
     every partition. Blocks lost with an executor are computed again from the table.
     """
 
-    def __init__(self, df: DataFrame, to_block: Callable[[pa.RecordBatch], Block]) -> None:
+    def __init__(
+        self, df: DataFrame, to_block: Callable[[pa.RecordBatch], Block], max_rows: int = 10_000
+    ) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"block": [pickle.dumps(to_block(batch))]})
+                for start in range(0, batch.num_rows, max_rows):
+                    block = to_block(batch.slice(start, max_rows))
+                    yield pa.record_batch({"block": [pickle.dumps(block)]})
 
         packed = df.mapInArrow(pack, "block binary").rdd
         self._blocks = packed.map(lambda row: pickle.loads(row["block"]))

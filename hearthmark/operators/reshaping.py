@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     Aggregating this by `column_name` covers any number of columns in one scan, with generated
     code that stays small; the rows are combined before they are shuffled.
     """
-    doubles = df.select(*keep, *(as_double(name).alias(name) for name in columns))
-    return doubles.unpivot(list(keep), list(columns), "column_name", "value")
+    stacked = df.unpivot(list(keep), list(columns), "column_name", "value")
+    return stacked.withColumn("value", as_double("value"))
 
 
 def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,6 +38,12 @@ def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(F.broadcast(summary), "column_name", "left")
 
 
+def vector_to_columns(df: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:
+    """Replace a Spark ML vector by one column for each of its elements."""
+    elements = {name: F.get(vector, index) for index, name in enumerate(names)}
+    return df.withColumn(vector, vector_to_array(F.col(vector))).withColumns(elements).drop(vector)
+
+
 def align_columns(df: DataFrame, layout: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """`keep`, then exactly the `layout` columns as doubles, with 0 for whatever is missing."""
     present = set(df.columns)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.error_metrics import varies
@@ -59,16 +59,14 @@ class Scaling:
             tuple(rows[name]["scale_value"] for name in features),
         )
 
-    def standardised(self) -> dict[str, Column]:
-        """Each feature on the learned scale, with a missing value taken as 0 before scaling."""
-        return {
-            name: (zero_if_missing(F.col(name)) - mean) / scale
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the vector `features`, on the learned scale; a missing value is scaled as a 0."""
+        # One SQL expression is built many times faster than the same from Column operators.
+        scores = ", ".join(
+            f"(coalesce(nanvl(double(`{name}`), 0D), 0D) - {mean:.17e}) / {scale:.17e}"
             for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
-        }
-
-    def vector(self) -> Column:
-        """All standardised features as one Spark ML vector."""
-        return array_to_vector(F.array(*self.standardised().values()))
+        )
+        return df.withColumn("features", array_to_vector(F.expr(f"array({scores})")))
 
     def save(self, spark: SparkSession, path: str) -> None:
         columns = {

@@ -73,23 +73,15 @@ class Vocabulary:
         The arrays `term_indices`, `term_counts` and `term_weights` list the text's known terms. A
         weight is (1 + ln count) * idf, scaled so that the vector has length 1.
         """
-        counted = self._counter.transform(_with_terms(df, text_column, self.stop_words))
-        sparse = counted.withColumn("_counted", F.unwrap_udt("_counted"))
+        indices, counts = F.col("_counted.indices"), F.col("_counted.values")
         idf = self._array_of("idf", "array<double>")
-        weights = F.col("term_weights")
-        length = F.sqrt(F.aggregate(weights, F.lit(0.0), lambda sum_, w: sum_ + w * w))
+        weights = F.zip_with(indices, counts, lambda index, n: (1 + F.log(n)) * idf[index])
         return (
-            sparse.withColumns({
-                "term_indices": F.col("_counted.indices"),
-                "term_counts": F.col("_counted.values"),
-            })
-            .withColumn(
-                "term_weights",
-                F.zip_with("term_indices", "term_counts", lambda i, n: (1 + F.log(n)) * idf[i]),
-            )
-            .withColumn("_length", length)
-            .withColumn("term_weights", F.transform(weights, lambda w: w / F.col("_length")))
-            .drop("_terms", "_counted", "_length")
+            self._counter.transform(_with_terms(df, text_column, self.stop_words))
+            .withColumn("_counted", F.unwrap_udt("_counted"))
+            .withColumns({"term_indices": indices, "term_counts": counts, "term_weights": weights})
+            .withColumn("term_weights", _unit_length(F.col("term_weights")))
+            .drop("_terms", "_counted")
         )
 
     def term_weights(self, df: DataFrame, key: str, text_column: str) -> DataFrame:
@@ -155,6 +147,16 @@ def _with_terms(df: DataFrame, text_column: str, stop_words: Sequence[str]) -> D
     )
 
 
+def _unit_length(vector: Column) -> Column:
+    # Dividing in the aggregate's last step keeps the sum from being computed for every element.
+    return F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda squares, value: squares + value * value,
+        lambda squares: F.transform(vector, lambda value: value / F.sqrt(squares)),
+    )
+
+
 def _term_frequencies(documents: DataFrame) -> DataFrame:
     """`n_occurrences` and `n_documents` of every term, counted in the same pass."""
     # Each document emits its distinct terms, which count documents, and then all of its terms.

@@ -22,10 +22,14 @@ from hearthmark.operators.reshaping import small_table
 
 N_TOPICS = 15
 
+# How many more directions than topics each pass explores.
+_EXTRA_DIRECTIONS = 10
 # Iteration ends when no squared singular value grows by more than this share in a pass.
-_TOLERANCE = 1e-3
-# Below this share of the largest, a squared singular value or a direction is rounding noise.
-_NOISE = 1e-10
+_TOLERANCE = 5e-3
+# Below this share of the whole, a squared length is rounding noise.
+_NOISE = 1e-13
+# Blocks this small stay in the processor's cache while all directions go over them.
+_BLOCK_ROWS = 500
 
 _SCHEMA = "topic int, singular_value double, loadings array<double>"
 
@@ -48,7 +52,7 @@ class Topics:
     def fit(cls, weighted: DataFrame, n_terms: int, n_topics: int = N_TOPICS) -> Self:
         """Learn from rows with the `term_indices` and `term_weights` of a vocabulary."""
         vectors = weighted.select("term_indices", "term_weights")
-        with CachedBlocks(vectors, lambda batch: _entries(*batch.columns)) as blocks:
+        with CachedBlocks(vectors, lambda batch: _entries(*batch.columns), _BLOCK_ROWS) as blocks:
             squares, directions = _leading_eigenvectors(
                 lambda block: _times_gram_matrix(blocks, block), n_terms, n_topics
             )
@@ -123,7 +127,8 @@ def _leading_eigenvectors(
     """Up to `k` non-zero eigenvalues, and their vectors as rows, of a semi-definite matrix."""
     basis = images = vectors = np.empty((0, size))
     values = np.empty(0)
-    block = _new_directions(np.random.default_rng(DEFAULT_SEED).normal(size=(2 * k, size)), basis)
+    start = np.random.default_rng(DEFAULT_SEED).normal(size=(k + _EXTRA_DIRECTIONS, size))
+    block = _new_directions(start, basis)
     while len(block):
         image = multiply(block)
         basis, images = np.vstack([basis, block]), np.vstack([images, image])
@@ -142,8 +147,8 @@ def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Orthonormal rows that span what `candidates` add to the orthonormal rows of `basis`."""
     # The second round removes what rounding left of the basis after the first.
     for _ in range(2):
-        noise = _NOISE * np.linalg.norm(candidates)
         rest = candidates - candidates @ basis.T @ basis
-        _, sizes, directions = np.linalg.svd(rest, full_matrices=False)
-        candidates = directions[sizes > noise]
+        squares, rotation = np.linalg.eigh(rest @ rest.T)
+        is_new = squares > _NOISE * np.square(candidates).sum()
+        candidates = (rotation[:, is_new] / np.sqrt(squares[is_new])).T @ rest
     return candidates

@@ -1,14 +1,13 @@
 """Jobs that show the feature matrix and the split just as the main-market models get them."""
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions import splits
 from hearthmark.functions.listing_features import feature_kind
 from hearthmark.models.examples import Examples
 from hearthmark.models.listing_preprocessing import ListingPreprocessing, prepare_listings
-from hearthmark.operators.reshaping import small_table
+from hearthmark.operators.reshaping import small_table, vector_to_columns
 from hearthmark.sources.tables import read_spread, read_table
 from hearthmark.sources.versions import job_output
 
@@ -42,20 +41,21 @@ def prepare_training_data(
     preprocessing, examples = listing_examples(spark, data_dir)
     with job_output(spark, output_dir, "prepare_training_data") as folder:
         preprocessing.save(spark, f"{folder}/preprocessing")
-    return _with_feature_values(examples.rows).select(
+    rows = examples.rows.select(
         "listing_id",
         splits.train_or_test(F.col("split_name")).alias("split_name"),
         F.col("label").alias("log_price"),
-        *_named_features(preprocessing),
+        "features",
     )
+    return vector_to_columns(rows, "features", preprocessing.features)
 
 
 def transform_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised features of each distinct request, by what was learned from the listings."""
     preprocessing, _ = listing_examples(spark, data_dir)
     requests = read_table(spark, data_dir, "new_listings").distinct()
-    rows = _with_feature_values(preprocessing.transform(requests))
-    return rows.select("request_id", *_named_features(preprocessing))
+    rows = preprocessing.transform(requests).select("request_id", "features")
+    return vector_to_columns(rows, "features", preprocessing.features)
 
 
 def training_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +69,3 @@ def training_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(rows.select(F.lit("rows").alias("section"), "*"))
         .withColumnRenamed("count", "n_items")
     )
-
-
-def _with_feature_values(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("feature_values", vector_to_array(F.col("features")))
-
-
-def _named_features(preprocessing: ListingPreprocessing) -> list[Column]:
-    values = F.col("feature_values")
-    return [values[index].alias(name) for index, name in enumerate(preprocessing.features)]
