@@ -1,9 +1,10 @@
 """What all regressors have in common."""
 
-from typing import Protocol, Self
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Model(Protocol):
@@ -28,19 +29,26 @@ class Regressor(Protocol):
         """Learn `label` from the `features` vector."""
 
 
-def count_training_rows(rows: DataFrame) -> int:
-    n_rows = rows.count()
+class LabelStatistics(NamedTuple):
+    n_rows: int
+    mean: float
+    std: float
+
+
+def label_statistics(rows: DataFrame) -> LabelStatistics:
+    """The number of rows, and the mean and population standard deviation of their label."""
+    n_rows, mean, std = rows.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
     if n_rows == 0:
         raise ValueError("there are no rows to train on")
-    return n_rows
+    return LabelStatistics(n_rows, mean, std)
 
 
-def merge_small_partitions(rows: DataFrame, n_rows: int, min_rows: int) -> DataFrame:
+def merge_small_partitions(rows: DataFrame, min_rows: int) -> DataFrame:
     """Merge partitions up to about `min_rows` each; those of a large table stay as they are.
 
     Iterative fits run thousands of stages, so tasks too small to repay their launch add up.
     """
-    return rows.coalesce(max(1, round(n_rows / min_rows)))
+    return rows.coalesce(max(1, round(rows.count() / min_rows)))
 
 
 def fits_at_once(rows: DataFrame) -> int:

@@ -5,8 +5,9 @@ from dataclasses import dataclass, replace
 
 from hearthmark.models.base import Regressor
 from hearthmark.models.linear import Huber, Lasso, LeastSquares, Ridge
-from hearthmark.models.network import Network
-from hearthmark.models.schedule import Schedule
+from hearthmark.models.neural.network import Network
+from hearthmark.models.neural.objective import Objective
+from hearthmark.models.neural.schedule import Schedule
 from hearthmark.models.trees import GradientBoosting, RandomForest
 
 LINEAR = "Linear Regression"
@@ -49,11 +50,9 @@ FULL = Catalog(
         ),
         DEEP_LEARNING: Network(
             "residual",
-            l2=1e-4,
-            schedule=Schedule(max_epochs=150, patience=20, halving_patience=8),
+            Objective(l2=1e-4, huber_threshold=1.0, max_gradient_norm=1.0),
+            Schedule(max_epochs=150, patience=20, halving_patience=8),
             batch_size=128,
-            huber_threshold=1.0,
-            max_gradient_norm=1.0,
             validate_with_penalty=True,
         ),
     },
@@ -65,10 +64,10 @@ FULL = Catalog(
         BOOSTING: GradientBoosting(n_trees=200, max_depth=5, learning_rate=0.05, row_share=0.8),
         NEURAL_NETWORK: Network(
             "perceptron",
-            # A penalty of 0.01 against the summed squared errors of a batch of 200 rows.
-            l2=0.01 / (2 * 200),
-            schedule=Schedule(max_epochs=1000, patience=25),
-            batch_size=200,
+            # A penalty of 0.01 against the summed squared errors of 200 rows.
+            Objective(l2=0.01 / (2 * 200)),
+            Schedule(max_epochs=1000, patience=25),
+            batch_size=16,
             standardise_label=True,
         ),
     },
@@ -78,7 +77,7 @@ FULL = Catalog(
 def _shortened(regressor: Regressor) -> Regressor:
     match regressor:
         case RandomForest():
-            return replace(regressor, n_trees=10, max_depth=8, trees_per_grove=5)
+            return replace(regressor, n_trees=10, max_depth=8, n_groves=2)
         case GradientBoosting():
             return replace(regressor, n_trees=5, max_depth=5, learning_rate=0.3)
         case Network():

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.error_metrics import mean_huber_loss
+from hearthmark.models.base import label_statistics
 
 logger = logging.getLogger(__name__)
 
@@ -46,8 +47,7 @@ class LeastSquares:
     """Minimises the sum of squared errors. Features may be collinear."""
 
     def fit(self, rows: DataFrame) -> LinearModel:
-        _, label_std = _label_statistics(rows)
-        return _solve(rows, regParam=_VANISHING_PENALTY * label_std)
+        return _solve(rows, regParam=_VANISHING_PENALTY * label_statistics(rows).std)
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,8 @@ class Ridge:
 
     def fit(self, rows: DataFrame) -> LinearModel:
         # Spark ML averages the errors, and divides an L2 penalty by the label's deviation.
-        n_rows, label_std = _label_statistics(rows)
-        return _solve(rows, regParam=self.alpha * label_std / n_rows, standardization=False)
+        labels = label_statistics(rows)
+        return _solve(rows, regParam=self.alpha * labels.std / labels.n_rows, standardization=False)
 
 
 @dataclass(frozen=True)
@@ -91,13 +91,13 @@ class Huber:
     tolerance: float = 1e-5
 
     def fit(self, rows: DataFrame) -> LinearModel:
-        _, label_std = _label_statistics(rows)
+        penalty = _VANISHING_PENALTY * label_statistics(rows).std
         error = F.col("label") - F.col("prediction")
         weight = self.threshold / F.greatest(F.abs(error), F.lit(self.threshold))
 
         weighted, previous_loss = rows.withColumn("weight", F.lit(1.0)), float("inf")
         for _ in range(self.max_iterations):
-            model = _solve(weighted, regParam=_VANISHING_PENALTY * label_std, weightCol="weight")
+            model = _solve(weighted, regParam=penalty, weightCol="weight")
             scored = model.transform(rows)
             loss = scored.agg(mean_huber_loss(error, self.threshold)).first()[0]
             if loss >= previous_loss * (1 - self.tolerance):
@@ -107,13 +107,6 @@ class Huber:
         return model
 
 
-def _label_statistics(rows: DataFrame) -> tuple[int, float]:
-    n_rows, label_std = rows.agg(F.count("*"), F.stddev_pop("label")).first()
-    if n_rows == 0:
-        raise ValueError("there are no rows to train on")
-    return n_rows, label_std
-
-
 def _solve(rows: DataFrame, **settings: object) -> LinearModel:
     estimator = LinearRegression(solver="normal", tol=1e-12, maxIter=5000).setParams(**settings)
     return LinearModel(estimator.fit(rows))

@@ -1,9 +1,24 @@
 """The shapes of the two price networks. A saved network refers to its shape by name."""
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from hearthmark.models.layers import BatchNorm, Dense, Dropout, Layer, Relu, Residual, Sequential
+import numpy as np
+
+from hearthmark.models.neural.layers import (
+    BatchNorm,
+    Dense,
+    Dropout,
+    Layer,
+    Relu,
+    Residual,
+    Sequential,
+    Step,
+    Weights,
+)
+
+_SCORING_BATCH_SIZE = 1024
 
 
 @dataclass(frozen=True)
@@ -13,13 +28,19 @@ class Architecture:
     layers: Layer
     unpenalised: tuple[str, ...] = ()
 
+    def initial_weights(self, n_features: int, seed: int) -> Weights:
+        weights: Weights = {}
+        self.layers.initialise(weights, n_features, np.random.default_rng(seed))
+        return weights
+
     def penalised(self, weight_names: Iterable[str]) -> list[str]:
-        return [
-            name
-            for name in weight_names
-            if name.endswith(".kernel") and name.removesuffix(".kernel") not in self.unpenalised
-            and not name.startswith("adam.")
-        ]
+        exempt = {f"{layer}.kernel" for layer in self.unpenalised}
+        return [name for name in weight_names if name.endswith(".kernel") and name not in exempt]
+
+    def outputs(self, weights: Weights, features: np.ndarray) -> np.ndarray:
+        """The trained network's output for each row of `features`."""
+        batches = np.array_split(features, math.ceil(len(features) / _SCORING_BATCH_SIZE))
+        return np.concatenate([self.layers(batch, Step(weights))[0][:, 0] for batch in batches])
 
 
 def _normalised(name: str, units: int) -> Layer:

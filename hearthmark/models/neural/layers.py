@@ -138,4 +138,8 @@ class Residual(Layer):
     def __call__(self, x: np.ndarray, step: Step) -> Result:
         body, body_backward = self.body(x, step)
         shortcut, shortcut_backward = self.shortcut(x, step)
-        return body + shortcut, lambda gradient: body_backward(gradient) + shortcut_backward(gradient)
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            return body_backward(gradient) + shortcut_backward(gradient)
+
+        return body + shortcut, backward

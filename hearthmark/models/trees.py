@@ -1,5 +1,6 @@
 """Random forests and gradient-boosted trees, grown by Spark ML."""
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -17,11 +18,16 @@ from pyspark.sql import functions as F
 from hearthmark.concurrency import map_concurrently
 from hearthmark.functions.numeric import total
 from hearthmark.functions.splits import DEFAULT_SEED
-from hearthmark.models.base import count_training_rows, merge_small_partitions
+from hearthmark.models.base import fits_at_once, merge_small_partitions
 from hearthmark.sources.storage import StoragePath, shared_folder
 
 _MIN_ROWS_PER_TASK = 10_000
 
+# A limit over all forests in the process. More groves at once would only hold more memory, and
+# queue their long tasks ahead of the short ones of other fits.
+_MAX_GROWING_GROVES = 6
+_GROWING_GROVES = threading.BoundedSemaphore(_MAX_GROWING_GROVES)
+
 
 @dataclass(frozen=True)
 class ForestModel:
@@ -75,15 +81,15 @@ class RandomForest:
     features_per_split: str
     max_leaves: int = 2000
     max_bins: int = 32
-    trees_per_grove: int = 40
+    n_groves: int = _MAX_GROWING_GROVES
     seed: int = DEFAULT_SEED
 
     def fit(self, rows: DataFrame) -> ForestModel:
         rows = _prepared(rows)
-        n_groves = -(-self.n_trees // self.trees_per_grove)
+        n_groves = min(self.n_groves, self.n_trees)
 
         def grow(number: int) -> RandomForestRegressionModel:
-            return RandomForestRegressor(
+            estimator = RandomForestRegressor(
                 numTrees=len(range(number, self.n_trees, n_groves)),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_rows_per_leaf,
@@ -93,9 +99,12 @@ class RandomForest:
                 cacheNodeIds=True,
                 # Spark adds the partition number to the seed, so the groves' seeds lie far apart.
                 seed=self.seed + number * 1_000_000_007,
-            ).fit(rows)
+            )
+            with _GROWING_GROVES:
+                return estimator.fit(rows)
 
-        return ForestModel(map_concurrently(rows.sparkSession, grow, range(n_groves)))
+        spark = rows.sparkSession
+        return ForestModel(map_concurrently(spark, grow, range(n_groves), fits_at_once(rows)))
 
 
 @dataclass(frozen=True)
@@ -149,5 +158,4 @@ class GradientBoosting:
 def _prepared(rows: DataFrame) -> DataFrame:
     # Spark ML cuts its growing lineage only once the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
-    examples = rows.select("features", "label")
-    return merge_small_partitions(examples, count_training_rows(examples), _MIN_ROWS_PER_TASK)
+    return merge_small_partitions(rows.select("features", "label"), _MIN_ROWS_PER_TASK)

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 Block = tuple[np.ndarray, ...]
-Sums = dict[str, np.ndarray | float]
+Sums = dict[str, "np.ndarray | float | Sums"]
 
 # About how many partial results are added up in one place.
 _FAN_IN = 32
@@ -53,7 +53,17 @@ class CachedBlocks:
         return partials.treeAggregate({}, _add, _add, depth)
 
 
+def scaled(sums: Sums, factor: float) -> Sums:
+    return {
+        name: scaled(value, factor) if isinstance(value, dict) else value * factor
+        for name, value in sums.items()
+    }
+
+
 def _add(left: Sums, right: Sums) -> Sums:
-    return left | {
-        name: left[name] + value if name in left else value for name, value in right.items()
+    if not left or not right:
+        return left or right
+    return {
+        name: _add(value, right[name]) if isinstance(value, dict) else value + right[name]
+        for name, value in left.items()
     }

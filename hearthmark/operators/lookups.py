@@ -1,4 +1,4 @@
-"""Joins with small tables, broadcast only once their size has been measured."""
+"""Joins with small tables, which are broadcast only if their size is measured or bounded."""
 
 from collections.abc import Sequence
 
@@ -30,6 +30,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(measured) if measured.isLocal() else measured
 
 
+def broadcast_if_bounded(df: DataFrame, max_rows: int | None) -> DataFrame:
+    """Mark a join side for broadcast if, by its construction, it has few enough rows."""
+    return F.broadcast(df) if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS else df
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach the columns of a table with one row per key; they are null where nothing matches."""
     return rows.join(broadcast_if_small(dimension), list(keys), "left")

@@ -34,8 +34,7 @@ def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
 def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give a summary of stacked columns a row for each column, even if the input had no rows."""
     names = small_table(summary.sparkSession, {"column_name": columns}, "column_name string")
-    # The summary has at most one row per listed column.
-    return names.join(F.broadcast(summary), "column_name", "left")
+    return names.join(summary, "column_name", "left")
 
 
 def vector_to_columns(df: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:

@@ -148,13 +148,9 @@ def _with_terms(df: DataFrame, text_column: str, stop_words: Sequence[str]) -> D
 
 
 def _unit_length(vector: Column) -> Column:
-    # Dividing in the aggregate's last step keeps the sum from being computed for every element.
-    return F.aggregate(
-        vector,
-        F.lit(0.0),
-        lambda squares, value: squares + value * value,
-        lambda squares: F.transform(vector, lambda value: value / F.sqrt(squares)),
-    )
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x))
+    # Used inside the lambda, the length would be computed again for every element.
+    return F.zip_with(vector, F.array_repeat(length, F.size(vector)), lambda x, by: x / by)
 
 
 def _term_frequencies(documents: DataFrame) -> DataFrame:

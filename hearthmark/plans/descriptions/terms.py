@@ -25,15 +25,12 @@ def description_vocabulary(
 
 def description_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each distinct listing's description into a unit vector of TF-IDF weights."""
-    listings, vocabulary = _learn_vocabulary(spark, data_dir)
-    return _weights_once_per_key(vocabulary, listings, "listing_id")
+    return _term_weights(spark, data_dir, "listings", "listing_id")
 
 
 def new_listing_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the description of each distinct request with the vocabulary of the listings."""
-    _, vocabulary = _learn_vocabulary(spark, data_dir)
-    requests = read_table(spark, data_dir, "new_listings")
-    return _weights_once_per_key(vocabulary, requests, "request_id")
+    return _term_weights(spark, data_dir, "new_listings", "request_id")
 
 
 def description_topics(
@@ -68,7 +65,8 @@ def _learn_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Vo
     return listings, Vocabulary.fit(listings, "clean_text", stop_words)
 
 
-def _weights_once_per_key(vocabulary: Vocabulary, homes: DataFrame, key: str) -> DataFrame:
+def _term_weights(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
+    _, vocabulary = _learn_vocabulary(spark, data_dir)
     # Rows with the same key are copies, and each task drops its own before the shuffle.
-    texts = with_clean_text(homes.select(key, "description").distinct())
-    return vocabulary.term_weights(texts, key, "clean_text")
+    texts = read_table(spark, data_dir, table).select(key, "description").distinct()
+    return vocabulary.term_weights(with_clean_text(texts), key, "clean_text")

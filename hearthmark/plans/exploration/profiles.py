@@ -17,6 +17,9 @@ from hearthmark.sources.tables import read_table
 # The relative standard error of a distinct count; an error of 5% is five times as much.
 _DISTINCT_COUNT_ERROR = 0.01
 
+# Six age buckets, each with or without metro access, in a premium location or not.
+_N_SEGMENTS = 6 * 2 * 2
+
 
 def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, mean, deviation, range and exact quartiles of every numeric listing column."""
@@ -33,7 +36,7 @@ def segment_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("price_cr").alias("mean_price"),
         F.avg(rupees_per_sqft(F.col("price_cr"))).alias("mean_rate"),
     )
-    medians = exact_quantiles(listings, keys, F.col("price_cr"), {"median_price": 0.5})
+    medians = exact_quantiles(listings, keys, F.col("price_cr"), {"median_price": 0.5}, _N_SEGMENTS)
     profile = means.join(medians, keys)
     return profile.select(*keys, "n_rows", "mean_price", "median_price", "mean_rate")
 

@@ -1,7 +1,5 @@
 """Reading the input tables. Table NAME is the Parquet file or folder `NAME.parquet`."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.sources.schemas import SCHEMAS, check_schema
@@ -22,15 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan a table for work that is heavy per row, such as text processing.
 
-    A scan cannot split a row group, so a table with fewer row groups than the cluster has cores
-    is spread over the cores. Any larger table is left as it is scanned, without a shuffle.
+    A scan cannot split a row group, so a table with too few row groups to occupy half the cores
+    is spread over all of them. Any larger table is left as it is scanned, without a shuffle.
     """
     rows = read_table(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
+    if len(rows.inputFiles()) > cores / 2:
         return rows
     size = StoragePath(spark, table_path(data_dir, table)).size_in_bytes()
-    return rows.repartition(cores) if size < cores * _ROW_GROUP_BYTES else rows
+    return rows if size / _ROW_GROUP_BYTES > cores / 2 else rows.repartition(cores)
 
 
 def read_stream(
@@ -38,7 +36,7 @@ def read_stream(
 ) -> DataFrame:
     """Follow the files that arrive in a table, with its declared schema."""
     # The file source wants a folder or a pattern; a pattern also covers a single-file table.
-    pattern = re.sub(r"parquet$", "{parquet}", table_path(data_dir, table))
+    pattern = table_path(data_dir, "{" + table + "}")
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_batch)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hearthmark.session import build_session
+from hearthmark.sources.schemas import SCHEMAS
+from tests.made_up_tables import odd_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,19 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for table, rows in odd_tables().items():
+        write_table(folder / f"{table}.parquet", table, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        write_table(folder / f"{table}.parquet", table, [])
+    return str(folder)

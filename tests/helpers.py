@@ -4,11 +4,15 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 
+from hearthmark.models.base import Model
+from hearthmark.operators.reshaping import small_table
 from hearthmark.sources.schemas import SCHEMAS
 
 
@@ -41,6 +45,47 @@ def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame, rel: flo
         assert all(_same(row[name], expected_row[name], rel) for name in row), (row, expected_row)
 
 
+def assert_share(is_member: pd.Series, share: float) -> None:
+    """The share of true values lies within four standard errors of `share`."""
+    assert abs(is_member.mean() - share) <= 4 * math.sqrt(share * (1 - share) / len(is_member))
+
+
+def assert_halves_the_naive_error(predictions: pd.DataFrame) -> None:
+    """On test rows, the median error is at most half that of the mean training price."""
+    assert np.isfinite(predictions["predicted"]).all()
+    test = predictions.query("split_name == 'test'")
+    naive = predictions.query("split_name == 'train'")["actual"].mean()
+    error, naive_error = ((test["actual"] - price).abs() for price in (test["predicted"], naive))
+    assert error.median() <= naive_error.median() / 2
+
+
+def r2_of(actual: np.ndarray, predicted: np.ndarray) -> float:
+    return 1 - np.mean((actual - predicted) ** 2) / np.var(np.asarray(actual))
+
+
+def metrics_of(predictions: pd.DataFrame) -> dict[str, float]:
+    errors = (predictions["actual"] - predictions["predicted"]).abs()
+    return {
+        "r2": r2_of(predictions["actual"], predictions["predicted"]),
+        "mae": errors.mean(),
+        "rmse": math.sqrt((errors**2).mean()),
+        "mape": 100 * (errors / predictions["actual"]).mean(),
+    }
+
+
+def labelled_rows(spark: SparkSession, features: np.ndarray, labels: np.ndarray) -> DataFrame:
+    """Rows for a regressor, with the row number as `listing_id`."""
+    columns = {"listing_id": range(len(labels)), "features": list(features), "label": labels}
+    rows = small_table(spark, columns, "listing_id long, features array<double>, label double")
+    return rows.withColumn("features", array_to_vector(rows["features"]))
+
+
+def predictions_of(model: Model, rows: DataFrame) -> np.ndarray:
+    """The model's predictions in the order of `listing_id`."""
+    scored = to_pandas(model.transform(rows).select("listing_id", "prediction"))
+    return scored.sort_values("listing_id")["prediction"].to_numpy()
+
+
 def executed_plan(df: DataFrame) -> str:
     """The physical plan as adaptive execution leaves it after a run."""
     df.collect()
