@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How close to a half, in rounding steps, a value must be to count as one.
-_HALF_TOLERANCE = 1e-6
+# Snapping to this grid turns a value within a millionth of a rounding step of a half into a half.
+_GRID_POINTS_PER_STEP = 500_000
 
 
 def as_double(name: str) -> Column:
@@ -56,8 +56,7 @@ def round_half_even(value: Column, decimals: int) -> Column:
     """
     power = 10.0 ** abs(decimals)
     steps = value * power if decimals > 0 else value / power
-    nearest_half = F.rint(steps * 2) / 2
-    snapped = F.when(F.abs(steps - nearest_half) <= _HALF_TOLERANCE, nearest_half).otherwise(steps)
+    snapped = F.rint(steps * _GRID_POINTS_PER_STEP) / _GRID_POINTS_PER_STEP
     # Adding zero turns -0.0 into 0.0.
     whole = F.rint(snapped) + 0.0
     return whole / power if decimals > 0 else whole * power

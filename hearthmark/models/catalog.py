@@ -21,6 +21,11 @@ NEURAL_NETWORK = "Neural Network"
 DEEP_LEARNING = "Deep Learning"
 
 
+def slug(model_name: str) -> str:
+    """A model's name in the form used for folders and columns."""
+    return model_name.lower().replace(" ", "_").replace("-", "_")
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The regressors of the main market, and those of the usd and inr markets."""

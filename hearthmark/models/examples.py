@@ -26,7 +26,11 @@ class Examples:
         """Compute the features once, and keep them where the loss of an executor cannot hurt."""
         label = F.log1p(price) if log_label else F.col(price)
         rows = listings.select(
-            "listing_id", "split_name", F.col(price).alias("actual"), label.alias("label"), "features"
+            "listing_id",
+            "split_name",
+            F.col(price).alias("actual"),
+            label.alias("label"),
+            "features",
         )
         # A fixed random order makes bootstrap samples and mini-batches repeatable.
         shuffled = rows.sortWithinPartitions(uniform_draw(F.col("listing_id"), "order"))

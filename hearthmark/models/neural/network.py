@@ -121,7 +121,8 @@ class Network:
 
         labels = label_statistics(training)
         scale = labels.std if self.standardise_label and labels.std > 0 else 1.0
-        training, validation = (_inputs(part, labels.mean, scale) for part in (training, validation))
+        training = _inputs(training, labels.mean, scale)
+        validation = _inputs(validation, labels.mean, scale)
 
         history = []
         for epoch, weights, has_improved in self._epochs(training, validation, labels.n_rows):
@@ -144,7 +145,8 @@ class Network:
         weights = architecture.initial_weights(len(training.first()["features"]), self.seed)
         state = context.broadcast(adam.initial_state(weights))
         losses = []
-        with CachedBlocks(training, _block) as to_learn, CachedBlocks(validation, _block) as to_check:
+        to_learn, to_check = CachedBlocks(training, _block), CachedBlocks(validation, _block)
+        with to_learn, to_check:
             while not self.schedule.is_finished(losses):
                 number, rate = len(losses) + 1, self.schedule.next_rate(losses)
                 learned = _per_row(to_learn.sum(partial(task.learn, state, number, rate)))

@@ -9,7 +9,7 @@ class Schedule:
     """Decides from the validation losses so far. An epoch improves if its loss is the lowest yet.
 
     Training ends after `max_epochs`, or after `patience` epochs in a row without improvement. The
-    rate halves whenever `halving_patience` epochs have passed since the last improvement or halving.
+    rate halves whenever `halving_patience` epochs pass since the last improvement or halving.
     """
 
     max_epochs: int

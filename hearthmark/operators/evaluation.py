@@ -13,7 +13,9 @@ from hearthmark.operators.ranking import top_k_per_group, with_rank
 RESIDUAL_BINS = 50
 
 
-def evaluate(predictions: DataFrame, keys: Sequence[str], predicted: str = "predicted") -> DataFrame:
+def evaluate(
+    predictions: DataFrame, keys: Sequence[str], predicted: str = "predicted"
+) -> DataFrame:
     """`n_pairs`, `mae`, `rmse`, `r2` and `mape` of each group, measured against `actual`."""
     return predictions.groupBy(*keys).agg(*error_metrics(F.col("actual"), F.col(predicted)))
 

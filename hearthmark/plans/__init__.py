@@ -17,6 +17,7 @@ from hearthmark.plans.descriptions.wording import (
     description_keyword_flags,
     description_lexicon_scores,
     luxury_language_price_trend,
+    luxury_price_sample,
     text_feature_price_correlations,
     top_description_words,
 )
@@ -151,6 +152,7 @@ __all__ = [
     "listing_exploration_report",
     "listing_valuation_run",
     "luxury_language_price_trend",
+    "luxury_price_sample",
     "market_importance_shares",
     "market_linear_coefficients",
     "market_price_summary",

@@ -5,7 +5,7 @@ WITH counted AS (
             'luxury', 'premium', 'elegant', 'stunning', 'lavish', 'opulent', 'exclusive',
             'world-class', 'magnificent', 'breathtaking', 'prestigious', 'ultra', 'high-end',
             'sophisticated', 'palatial'
-        ], lambda entry: contains(lower(coalesce(description, '')), entry)))::INTEGER AS luxury_count
+        ], lambda word: contains(lower(coalesce(description, '')), word)))::INTEGER AS luxury_count
     FROM listings
     WHERE price_cr IS NOT NULL
 )

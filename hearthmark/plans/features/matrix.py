@@ -37,7 +37,7 @@ def split_listings(
 def prepare_training_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The split, label and standardised features of each priced listing; saves the preprocessing."""
+    """Each priced listing's split, label and standardised features. Saves the preprocessing."""
     preprocessing, examples = listing_examples(spark, data_dir)
     with job_output(spark, output_dir, "prepare_training_data") as folder:
         preprocessing.save(spark, f"{folder}/preprocessing")

@@ -8,7 +8,9 @@ WITH amounts AS (
             + 100000 * parking::DOUBLE / nullif(sqft, 0)
         )
             * sqft
-            * CASE furnishing WHEN 'Fully Furnished' THEN 1.12 WHEN 'Semi-Furnished' THEN 1.06 ELSE 1 END
+            * CASE furnishing
+                WHEN 'Fully Furnished' THEN 1.12 WHEN 'Semi-Furnished' THEN 1.06 ELSE 1
+            END
             * CASE property_type WHEN 'Villa' THEN 1.25 WHEN 'Builder Floor' THEN 1.10 ELSE 1 END
             AS amount
     FROM scenarios_inr LEFT JOIN market_areas ON area = sector AND market = 'inr'

@@ -9,8 +9,8 @@ WITH rated AS (
                 WHEN 'Fully Furnished' THEN 1.12
             END
             * (1 + 0.10 * floor_no::DOUBLE / nullif(total_floors, 0))
-            * CASE WHEN age_years IS NOT NULL THEN greatest(0.75, 1 - 0.012 * age_years::DOUBLE) END
-            * CASE WHEN dist_metro_km IS NOT NULL THEN greatest(0.90, 1.08 - 0.03 * dist_metro_km) END
+            * if(age_years IS NULL, NULL, greatest(0.75, 1 - 0.012 * age_years::DOUBLE))
+            * if(dist_metro_km IS NULL, NULL, greatest(0.90, 1.08 - 0.03 * dist_metro_km))
             * CASE builder_grade
                 WHEN 'A-Grade' THEN 1.10
                 WHEN 'Tier-1' THEN 1.08

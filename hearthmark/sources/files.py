@@ -43,9 +43,9 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table and return a scan of it, so that the rows are computed only once."""
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,8 +1,9 @@
 """Jobs that follow the files arriving in a table and keep a stored result current.
 
-Each run takes in what has arrived and ends; the next run with the same `output_dir` goes on from
-there. Rows count however late they come, so there are no watermarks. The stateful jobs use
-built-in aggregates, which reduce a hot key in every task before the shuffle.
+A run takes in what has arrived and ends, or with `every_seconds` keeps running; the next run with
+the same `output_dir` goes on from there. Rows count however late they come, so there are no
+watermarks. The stateful jobs use built-in aggregates, which reduce a hot key in every task before
+the shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,15 @@ from hearthmark.plans.estimates.errors import MODEL_KEYS, settled
 from hearthmark.plans.valuation.scoring import load_pricer
 from hearthmark.sources.tables import read_stream, read_table
 from hearthmark.sources.versions import job_folder
-from hearthmark.streaming.sinks import catch_up
+from hearthmark.streaming.sinks import maintain_table
 
 
 def stream_score_new_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pricer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pricer_dir: str | None = None,
+    every_seconds: int = 0,
 ) -> DataFrame:
     """Price submitted listings as they arrive, with the saved model of `score_new_listings`.
 
@@ -33,11 +38,11 @@ def stream_score_new_listings(
     priced = pricer.price(read_stream(spark, data_dir, "new_listings"))
     prices = priced.select("request_id", "draft_id", *PRICE_COLUMNS)
     folder = job_folder(spark, output_dir, "stream_score_new_listings")
-    return catch_up(prices, folder, ["request_id"], keep_first=True)
+    return maintain_table(prices, folder, ["request_id"], every_seconds, keep_first=True)
 
 
 def stream_latest_scenario_quotes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Keep each calculator session's request count and the quote of its latest request current."""
     areas = read_table(spark, data_dir, "market_areas")
@@ -56,11 +61,12 @@ def stream_latest_scenario_quotes(
         .agg(F.count("*").alias("n_requests"), F.max("request").alias("latest"))
         .select(*keys, "n_requests", "latest.scenario_id", "latest.base_quote")
     )
-    return catch_up(sessions, job_folder(spark, output_dir, "stream_latest_scenario_quotes"), keys)
+    folder = job_folder(spark, output_dir, "stream_latest_scenario_quotes")
+    return maintain_table(sessions, folder, keys, every_seconds)
 
 
 def stream_sector_price_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Keep each sector's listing count, price range and mean price current."""
     sectors = (
@@ -74,15 +80,15 @@ def stream_sector_price_summary(
         )
     )
     folder = job_folder(spark, output_dir, "stream_sector_price_summary")
-    return catch_up(sectors, folder, ["sector"])
+    return maintain_table(sectors, folder, ["sector"], every_seconds)
 
 
 def stream_estimate_error_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Keep each model's error metrics current for every calendar month of its estimates."""
     estimates = settled(read_stream(spark, data_dir, "estimate_log"))
     monthly = estimates.withColumn("estimate_month", F.date_format("estimated_at", "yyyy-MM"))
     keys = [*MODEL_KEYS, "estimate_month"]
     folder = job_folder(spark, output_dir, "stream_estimate_error_metrics")
-    return catch_up(evaluate(monthly, keys, "estimate"), folder, keys)
+    return maintain_table(evaluate(monthly, keys, "estimate"), folder, keys, every_seconds)

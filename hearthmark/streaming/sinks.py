@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from hearthmark.sources.keyed_table import KeyedTable
 
 
-def catch_up(
-    stream: DataFrame, folder: str, keys: Sequence[str], keep_first: bool = False
+def maintain_table(
+    stream: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    every_seconds: int = 0,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Merge all that has arrived since the last call into the table in `folder`, and return it.
 
+    With `every_seconds`, it goes on merging new arrivals at that pace until the query is stopped.
+
     A key's row from a later micro-batch replaces its earlier one, unless `keep_first` is set. The
     stream's progress is kept beside the table, and a micro-batch that is repeated after a stop
     merges the same rows again, so no row is lost or doubled.
@@ -24,11 +30,12 @@ def catch_up(
 
     schema = with_precedence(stream, 0).schema
     table = KeyedTable(stream.sparkSession, f"{folder}/table", schema, keys, ["precedence"])
+    pace = {"processingTime": f"{every_seconds} seconds"}
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, batch_id: table.merge(with_precedence(rows, batch_id)))
         .option("checkpointLocation", f"{folder}/progress")
-        .trigger(availableNow=True)
+        .trigger(**(pace if every_seconds else {"availableNow": True}))
         .start()
     )
     try:

@@ -93,7 +93,9 @@ def odd_tables() -> dict[str, list[dict]]:
         "listings_usd": houses,
         "listings_inr": [{**flat, "furnishing": n % 3} for n, flat in enumerate(flats)],
         "scenarios_usd": houses,
-        "scenarios_inr": [{**flat, "furnishing": furnishings[n % 5]} for n, flat in enumerate(flats)],
+        "scenarios_inr": [
+            {**flat, "furnishing": furnishings[n % 5]} for n, flat in enumerate(flats)
+        ],
         "estimate_log": _estimates(),
         "sectors": [
             {"sector": "Alder Park", "base_price": 10_000, "tier": "mid"},

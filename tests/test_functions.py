@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmark.functions import description_features as text_features
-from hearthmark.functions import display, error_metrics, listing_features, numeric, price_rules, text
+from hearthmark.functions import (
+    display,
+    error_metrics,
+    listing_features,
+    numeric,
+    price_rules,
+    text,
+)
 from hearthmark.markets import INR, USD
 from tests.made_up_tables import FLAT, HOME, HOUSE
 
@@ -46,13 +53,15 @@ def test_bounds_leave_null_alone(value_of):
 
 
 def test_age_buckets_are_closed_on_the_right(value_of):
-    ages = {-1: "nan", 0: "new", 3: "recent", 7: "established", 15: "mature", 100: "old", 101: "nan"}
+    ages = {0: "new", 3: "recent", 7: "established", 15: "mature", 100: "old"}
+    ages |= {-1: "nan", 101: "nan"}
     assert {age: value_of(listing_features.age_bucket(), age_years=age) for age in ages} == ages
 
 
 def test_engineered_features(value_of):
     features = listing_features.engineered_features()
-    assert {name: value_of(feature, **HOME) for name, feature in features.items()} == pytest.approx({
+    values = {name: value_of(feature, **HOME) for name, feature in features.items()}
+    assert values == pytest.approx({
         "area_ratio": 1000 / 1300,
         "floor_ratio": 5 / 11,
         "bath_per_bhk": 1.5,
@@ -85,7 +94,8 @@ def test_valuation_rules(value_of):
 
 def test_calculator_quotes(value_of):
     assert value_of(price_rules.usd_base_quote(F.lit(300_000.0)), **HOUSE) == 734_000
-    quote = value_of(price_rules.inr_base_quote(F.lit(8_000.0)), **FLAT, furnishing="Semi-Furnished")
+    flat = {**FLAT, "furnishing": "Semi-Furnished"}
+    quote = value_of(price_rules.inr_base_quote(F.lit(8_000.0)), **flat)
     assert quote == pytest.approx(1000 * 8_100 * 1.06 * 1.25)
 
 
@@ -132,7 +142,8 @@ def test_rating_thresholds_are_exclusive(value_of):
 
 def test_feature_themes(value_of):
     groups = {"nlp_lsa_3": "nlp", "tier_enc": "location", "bhk": "size", "area_ratio": "other"}
-    assert {name: value_of(listing_features.feature_group(F.lit(name))) for name in groups} == groups
+    for name, group in groups.items():
+        assert value_of(listing_features.feature_group(F.lit(name))) == group
 
 
 def test_error_metrics_skip_incomplete_pairs(spark):

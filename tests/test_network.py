@@ -36,7 +36,8 @@ def rows(spark):
 def test_gradients_match_finite_differences(name):
     architecture, objective = ARCHITECTURES[name], Objective(l2=1e-3, huber_threshold=1.0)
     features, labels = FEATURES[:16], 2 * FEATURES[16:32, 0]
-    weights = {key: array.astype(float) for key, array in architecture.initial_weights(3, 0).items()}
+    initial = architecture.initial_weights(n_features=3, seed=0)
+    weights = {key: array.astype(float) for key, array in initial.items()}
 
     def loss_and_gradients(at):
         step = Step(at, np.random.default_rng(5))
@@ -94,7 +95,8 @@ def test_averaged_partitions_learn_a_curved_surface(spark, rows, tmp_path):
     predictions = predictions_of(model, rows)
     errors = (predictions - LABELS)[:N_VALIDATION]
     assert r2_of(LABELS[:N_VALIDATION], predictions[:N_VALIDATION]) > 0.9
-    assert history[model.epoch - 1].val_mae == pytest.approx(np.abs(errors).mean() / model.scale, 1e-4)
+    recorded_error = history[model.epoch - 1].val_mae * model.scale
+    assert recorded_error == pytest.approx(np.abs(errors).mean(), rel=1e-4)
 
     save_model(spark, model, f"{tmp_path}/model")
     loaded = load_model(spark, f"{tmp_path}/model")

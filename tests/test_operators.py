@@ -71,7 +71,8 @@ def test_histograms_equal_numpy(samples):
     for name, group in bins.groupby("name"):
         counts, edges = np.histogram(SAMPLES[name], 6)
         assert group["n_rows"].tolist() == counts.tolist()
-        np.testing.assert_allclose([*group["bin_low"], group["bin_high"].iloc[-1]], edges, atol=1e-12)
+        np.testing.assert_allclose(group["bin_low"], edges[:-1], atol=1e-12)
+        np.testing.assert_allclose(group["bin_high"], edges[1:], atol=1e-12)
 
 
 def test_approximate_description_is_close_to_the_exact_one(spark):

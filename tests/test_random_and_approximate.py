@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from hearthmark import plans
+from hearthmark.functions.lexicons import LUXURY_WORDS
 from hearthmark.plans.sql_statements import sql_statement
 from tests.helpers import assert_share, read_pandas, run_duckdb, to_pandas
 
@@ -26,7 +27,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_sector_quartiles_are_within_a_percent_of_the_rows(spark, data_dir):
-    prices = read_pandas(data_dir, "listings").dropna(subset="price_cr").groupby("sector")["price_cr"]
+    priced = read_pandas(data_dir, "listings").dropna(subset="price_cr")
+    prices = priced.groupby("sector")["price_cr"]
     rows = plans.approx_sector_price_quantiles(spark, data_dir).collect()
     assert len(rows) == prices.ngroups
     for row in rows:
@@ -51,7 +53,7 @@ def test_sketched_top_words_are_close_to_the_true_ones(spark, data_dir):
 
 def test_the_plot_sample_is_representative(spark, medium_data):
     columns = ["listing_id", "carpet_area", "price_cr", "bhk"]
-    population = read_pandas(medium_data, "listings").dropna(subset=columns).drop_duplicates(columns)
+    population = read_pandas(medium_data, "listings").dropna(subset=columns).drop_duplicates()
     sample = to_pandas(plans.price_area_sample(spark, medium_data)).merge(population, on=columns)
     assert len(sample) == sample["listing_id"].nunique() == 1200
 
@@ -61,8 +63,17 @@ def test_the_plot_sample_is_representative(spark, medium_data):
     assert_share(sample["sector"] == largest, (population["sector"] == largest).mean())
 
 
+def test_the_luxury_sample_counts_words_in_the_uncleaned_text(spark, data_dir):
+    priced = read_pandas(data_dir, "listings").dropna(subset="price_cr").drop_duplicates()
+    sample = to_pandas(plans.luxury_price_sample(spark, data_dir)).merge(priced, validate="1:1")
+    assert len(sample) == min(1000, len(priced))
+    texts = [(description or "").lower() for description in sample["description"]]
+    expected = [sum(word in text for word in LUXURY_WORDS) for text in texts]
+    assert sample["luxury_count"].tolist() == expected
+
+
 def test_the_split_is_complete_proportioned_and_unrelated_to_the_data(spark, medium_data):
-    priced = read_pandas(medium_data, "listings").query("price_cr > 0").drop_duplicates("listing_id")
+    priced = read_pandas(medium_data, "listings").query("price_cr > 0").drop_duplicates()
     split = to_pandas(plans.split_listings(spark, medium_data))
     assert sorted(split["listing_id"]) == sorted(priced["listing_id"])
 

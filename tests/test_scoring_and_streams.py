@@ -1,5 +1,7 @@
 """Batch scoring, merging and streams agree, however the input is cut and the jobs are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +22,9 @@ def deliver(source_dir: str, target_dir: Path, table: str, part: int, n_parts: i
     folder = target_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     chosen = np.arange(part, rows.num_rows, n_parts)[::-1]
-    pq.write_table(rows.take(chosen), folder / f"part-{part}-of-{n_parts}.parquet")
+    # Streams ignore names with a leading underscore, and so never see a half-written file.
+    pq.write_table(rows.take(chosen), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{part}-of-{n_parts}.parquet")
 
 
 def run_and_stop_after_merging(monkeypatch, job, *arguments) -> None:
@@ -60,7 +64,8 @@ def test_most_requests_are_priced_near_their_sectors_rate(small_data, scored):
 def test_merging_keeps_each_drafts_latest_request(spark, odd_data, scored, tmp_path):
     prices = to_pandas(plans.score_new_listings(spark, odd_data, pricer_dir=scored[1]))
     requests = read_pandas(odd_data, "new_listings").sort_values(["submitted_at", "request_id"])
-    expected = requests.drop_duplicates("draft_id", keep="last").merge(prices).sort_values("draft_id")
+    latest = requests.drop_duplicates("draft_id", keep="last")
+    expected = latest.merge(prices).sort_values("draft_id")
 
     for n_batches in (4, 1):
         table = plans.merge_current_valuations(spark, odd_data, str(tmp_path), scored[1], n_batches)
@@ -103,3 +108,20 @@ def test_stream_resumes_without_losing_or_doubling(
     expected = run_duckdb(small_data, sql_statement(job.__name__))
     assert_same_rows(job(*arguments), expected)
     assert_same_rows(job(*arguments), expected)
+
+
+def test_a_running_stream_picks_up_new_files(spark, small_data, tmp_path):
+    deliver(small_data, tmp_path, "listings", 0)
+    with ThreadPoolExecutor(1) as pool:
+        job = streaming.stream_sector_price_summary
+        running = pool.submit(job, spark, str(tmp_path), every_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(small_data, tmp_path, "listings", 1)
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        assert_same_rows(running.result(), run_duckdb(small_data, sql_statement(job.__name__)))

@@ -45,7 +45,8 @@ def test_csv_lines_are_held_to_the_schema(spark):
     lines = spark.createDataFrame(rows, "expected string, line string")
     for row in parse_csv_lines(lines, "line", LISTING_RECORD).collect():
         assert row["status"] == row["expected"], row["line"]
-        assert (row["status"] == "ok") == any(row[name] is not None for name in LISTING_RECORD.names)
+        has_values = any(row[name] is not None for name in LISTING_RECORD.names)
+        assert has_values == (row["status"] == "ok")
 
 
 def test_csv_fields_are_unquoted_but_not_trimmed(spark):
@@ -59,7 +60,7 @@ def test_ingestion_quarantines_rejects_and_a_rerun_doubles_nothing(spark, odd_da
     for _ in range(2):
         plans.ingest_listing_lines(spark, odd_data, str(tmp_path))
     folder = current_output(spark, str(tmp_path), "ingest_listing_lines")
-    assert spark.read.parquet(f"{folder}/listings").count() == 3
+    assert spark.read.parquet(f"{folder}/parsed/status=ok").count() == 3
     rejected = read_table(spark, odd_data, "listing_lines").where("line_id NOT IN (0, 1, 2, 7)")
     assert_same_rows(spark.read.parquet(f"{folder}/quarantine"), rejected)
 

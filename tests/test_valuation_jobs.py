@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from hearthmark import plans
 from hearthmark.functions.splits import split_name
-from hearthmark.models.catalog import DEEP_LEARNING, QUICK
-from hearthmark.models.comparison import folder_name
+from hearthmark.models.catalog import DEEP_LEARNING, QUICK, slug
 from hearthmark.models.listing_preprocessing import (
     MODEL_FEATURES,
     ListingPreprocessing,
@@ -39,7 +38,8 @@ def valuation(spark, small_data, tmp_path_factory):
     """The result of a whole run by model name, and the folder of its outputs."""
     output_dir = str(tmp_path_factory.mktemp("valuation"))
     result = to_pandas(plans.listing_valuation_run(spark, small_data, output_dir, QUICK))
-    return result.set_index("model_name"), current_output(spark, output_dir, "listing_valuation_run")
+    folder = current_output(spark, output_dir, "listing_valuation_run")
+    return result.set_index("model_name"), folder
 
 
 def test_saved_preprocessing_rebuilds_the_training_features(spark, odd_data, tmp_path):
@@ -103,7 +103,7 @@ def test_training_data_summary(spark, small_data, priced):
 def test_model_predicts_every_priced_listing_well(spark, small_data, priced, job):
     predictions = to_pandas(job(spark, small_data, catalog=QUICK))
     assert sorted(predictions["listing_id"]) == sorted(priced["listing_id"])
-    assert (predictions.groupby("listing_id")[["split_name", "predicted"]].nunique() == 1).all(axis=None)
+    assert len(predictions.drop_duplicates()) == priced["listing_id"].nunique()
     assert_share(predictions["split_name"] == "test", 0.2)
     assert_halves_the_naive_error(predictions)
 
@@ -147,7 +147,7 @@ def test_run_metrics_follow_from_the_written_predictions(spark, valuation, price
     saved = to_pandas(spark.read.json(f"{folder}/metrics")).set_index("model_name")
     assert (saved["fit_seconds"] > 0).all()
     for name in result.index:
-        written = to_pandas(spark.read.parquet(f"{folder}/test_predictions/{folder_name(name)}"))
+        written = to_pandas(spark.read.parquet(f"{folder}/test_predictions/{slug(name)}"))
         for metric, value in metrics_of(written).items():
             assert result[metric][name] == saved[metric][name] == pytest.approx(value)
 
