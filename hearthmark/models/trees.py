@@ -21,7 +21,9 @@ from hearthmark.functions.splits import DEFAULT_SEED
 from hearthmark.models.base import fits_at_once, merge_small_partitions
 from hearthmark.sources.storage import StoragePath, shared_folder
 
-_MIN_ROWS_PER_TASK = 10_000
+# Every task ships statistics for every open node, and deep trees have many more of those.
+_MIN_ROWS_PER_BOOSTING_TASK = 10_000
+_MIN_ROWS_PER_FOREST_TASK = 40_000
 
 # A limit over all forests in the process. More groves at once would only hold more memory, and
 # queue their long tasks ahead of the short ones of other fits.
@@ -85,7 +87,8 @@ class RandomForest:
     seed: int = DEFAULT_SEED
 
     def fit(self, rows: DataFrame) -> ForestModel:
-        rows = _prepared(rows)
+        at_once = fits_at_once(rows)
+        rows = _prepared(rows, _MIN_ROWS_PER_FOREST_TASK)
         n_groves = min(self.n_groves, self.n_trees)
 
         def grow(number: int) -> RandomForestRegressionModel:
@@ -103,8 +106,7 @@ class RandomForest:
             with _GROWING_GROVES:
                 return estimator.fit(rows)
 
-        spark = rows.sparkSession
-        return ForestModel(map_concurrently(spark, grow, range(n_groves), fits_at_once(rows)))
+        return ForestModel(map_concurrently(rows.sparkSession, grow, range(n_groves), at_once))
 
 
 @dataclass(frozen=True)
@@ -152,10 +154,10 @@ class GradientBoosting:
             maxBins=self.max_bins,
             seed=self.seed,
         )
-        return BoostedModel(estimator.fit(_prepared(rows)))
+        return BoostedModel(estimator.fit(_prepared(rows, _MIN_ROWS_PER_BOOSTING_TASK)))
 
 
-def _prepared(rows: DataFrame) -> DataFrame:
+def _prepared(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
     # Spark ML cuts its growing lineage only once the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
-    return merge_small_partitions(rows.select("features", "label"), _MIN_ROWS_PER_TASK)
+    return merge_small_partitions(rows.select("features", "label"), min_rows_per_task)

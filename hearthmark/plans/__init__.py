@@ -59,10 +59,10 @@ from hearthmark.plans.features.columns import (
     unseen_category_report,
 )
 from hearthmark.plans.features.matrix import (
-    prepare_training_data,
+    listing_feature_matrix,
+    new_listing_feature_matrix,
     split_listings,
     training_data_summary,
-    transform_new_listings,
 )
 from hearthmark.plans.intake.jobs import (
     audit_listing_domains,
@@ -150,6 +150,7 @@ __all__ = [
     "lasso_price_model",
     "linear_price_model",
     "listing_exploration_report",
+    "listing_feature_matrix",
     "listing_valuation_run",
     "luxury_language_price_trend",
     "luxury_price_sample",
@@ -162,10 +163,10 @@ __all__ = [
     "model_leaderboard",
     "network_training_history",
     "neural_usd_price_model",
+    "new_listing_feature_matrix",
     "new_listing_term_weights",
     "numeric_column_profile",
     "prepare_inr_features",
-    "prepare_training_data",
     "prepare_usd_features",
     "price_area_sample",
     "price_histogram_by_bhk",
@@ -188,7 +189,6 @@ __all__ = [
     "top_description_words",
     "top_sectors_by_price",
     "training_data_summary",
-    "transform_new_listings",
     "underpriced_listings_by_sector",
     "unseen_category_report",
     "usd_market_run",

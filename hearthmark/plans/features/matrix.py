@@ -34,12 +34,12 @@ def split_listings(
     )
 
 
-def prepare_training_data(
+def listing_feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each priced listing's split, label and standardised features. Saves the preprocessing."""
     preprocessing, examples = listing_examples(spark, data_dir)
-    with job_output(spark, output_dir, "prepare_training_data") as folder:
+    with job_output(spark, output_dir, "listing_feature_matrix") as folder:
         preprocessing.save(spark, f"{folder}/preprocessing")
     rows = examples.rows.select(
         "listing_id",
@@ -50,7 +50,7 @@ def prepare_training_data(
     return vector_to_columns(rows, "features", preprocessing.features)
 
 
-def transform_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_listing_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised features of each distinct request, by what was learned from the listings."""
     preprocessing, _ = listing_examples(spark, data_dir)
     requests = read_table(spark, data_dir, "new_listings").distinct()

@@ -43,10 +43,10 @@ def valuation(spark, small_data, tmp_path_factory):
 
 
 def test_saved_preprocessing_rebuilds_the_training_features(spark, odd_data, tmp_path):
-    matrix = plans.prepare_training_data(spark, odd_data, str(tmp_path))
+    matrix = plans.listing_feature_matrix(spark, odd_data, str(tmp_path))
     assert matrix.columns == ["listing_id", "split_name", "log_price", *MODEL_FEATURES]
 
-    folder = current_output(spark, str(tmp_path), "prepare_training_data")
+    folder = current_output(spark, str(tmp_path), "listing_feature_matrix")
     preprocessing = ListingPreprocessing.load(spark, f"{folder}/preprocessing")
     listings = read_table(spark, odd_data, "listings")
     vectors = preprocessing.transform(listings).select("listing_id", "price_cr", "features")
@@ -74,7 +74,7 @@ def test_preprocessing_can_leave_out_the_test_rows_and_add_the_leaky_feature(spa
 
 
 def test_every_request_gets_finite_features(spark, odd_data):
-    features = to_pandas(plans.transform_new_listings(spark, odd_data))
+    features = to_pandas(plans.new_listing_feature_matrix(spark, odd_data))
     requests = read_pandas(odd_data, "new_listings")["request_id"]
     assert sorted(features["request_id"]) == sorted(requests.unique())
     assert np.isfinite(features[list(MODEL_FEATURES)]).all(axis=None)
