@@ -13,7 +13,7 @@ class Model(Protocol):
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `prediction` to rows with a `features` vector. `df` may be a stream."""
 
-    def importances(self) -> np.ndarray | None:
+    def importances(self, spark: SparkSession) -> np.ndarray | None:
         """How much each feature matters, or None if the model cannot tell."""
 
     def save(self, spark: SparkSession, path: str) -> None: ...

@@ -30,7 +30,7 @@ class LinearModel:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.fitted.transform(df)
 
-    def importances(self) -> np.ndarray:
+    def importances(self, spark: SparkSession) -> np.ndarray:
         """The absolute coefficients, which are comparable if the features are standardised."""
         return np.abs(self.fitted.coefficients.toArray())
 

@@ -72,7 +72,7 @@ class NetworkModel:
         output = output_of(vector_to_array(F.col("features"))).cast("double")
         return df.withColumn("prediction", output * self.scale + self.offset)
 
-    def importances(self) -> None:
+    def importances(self, spark: SparkSession) -> None:
         return None
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -19,7 +19,7 @@ from hearthmark.concurrency import map_concurrently
 from hearthmark.functions.numeric import total
 from hearthmark.functions.splits import DEFAULT_SEED
 from hearthmark.models.base import fits_at_once, merge_small_partitions
-from hearthmark.sources.storage import StoragePath, shared_folder
+from hearthmark.sources.storage import OwnFolder, StoragePath, shared_folder
 
 # Every task ships statistics for every open node, and deep trees have many more of those.
 _MIN_ROWS_PER_BOOSTING_TASK = 10_000
@@ -44,7 +44,7 @@ class ForestModel:
         mean = total(F.col(vote) * share for vote, share in zip(votes, self._shares(), strict=True))
         return df.withColumn("prediction", mean).drop(*votes)
 
-    def importances(self) -> np.ndarray:
+    def importances(self, spark: SparkSession) -> np.ndarray:
         """Each feature's share of the error reduction by splits."""
         by_grove = [grove.featureImportances.toArray() for grove in self.groves]
         return np.average(by_grove, axis=0, weights=self._shares())
@@ -116,9 +116,28 @@ class BoostedModel:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.fitted.transform(df)
 
-    def importances(self) -> np.ndarray:
-        """Each feature's share of the error reduction by splits."""
-        return self.fitted.featureImportances.toArray()
+    def importances(self, spark: SparkSession) -> np.ndarray:
+        """Each feature's share of the error reduction by splits.
+
+        Spark ML's own figures count all trees alike. But the first tree removes all the error
+        that its splits gain, and a later one with weight w only the share w * (1 - w). The gains
+        are read from the model's saved nodes, the only place where Python can see them.
+        """
+        step = self.fitted.getStepSize()
+        share = F.when(F.col("treeID") == 0, 1.0).otherwise(step * (1 - step))
+        scratch = OwnFolder(spark, shared_folder(spark), "boosted-trees")
+        try:
+            self.fitted.save(f"{scratch.path}/model")
+            by_feature = dict(
+                spark.read.parquet(f"{scratch.path}/model/data")
+                .groupBy("nodeData.split.featureIndex")
+                .agg(F.sum(share * F.col("nodeData.gain") * F.col("nodeData.rawCount")))
+                .collect()
+            )
+        finally:
+            scratch.remove()
+        reductions = np.array([by_feature.get(i, 0.0) for i in range(self.fitted.numFeatures)])
+        return reductions / (reductions.sum() or 1.0)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.fitted.save(path)
@@ -130,7 +149,7 @@ class BoostedModel:
 
 @dataclass(frozen=True)
 class GradientBoosting:
-    """Adds up shallow trees, each fitted to the squared-loss gradient of those before it.
+    """Adds up shallow trees, each taking `learning_rate` of the residual left by those before it.
 
     Each tree sees `row_share` of the rows, and each split `feature_share` of the features. The
     default `max_bins` is high enough to tell location codes apart.
@@ -148,7 +167,8 @@ class GradientBoosting:
         estimator = GBTRegressor(
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
+            # Spark ML fits the trees to the gradient of the squared error: twice the residual.
+            stepSize=self.learning_rate / 2,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             maxBins=self.max_bins,

@@ -27,7 +27,8 @@ class CategoryCodes:
     """Numbers each column's values from 0 in code point order, with null as the text `nan`.
 
     Sellers type these values, so there may be any number of them: the codes are a table, with
-    `column_name`, `category`, `code` and `n_rows`, and are applied by joins.
+    `column_name`, `category`, `code` and `n_rows`, and are applied by joins. The table is held in
+    memory only if it has been measured and found small enough to broadcast.
     """
 
     columns: Sequence[str]
@@ -44,11 +45,12 @@ class CategoryCodes:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add each column's code, and `n_unseen`: how many fell back to 0 for lack of one."""
-        table = broadcast_if_small(self.table)
         for column in self.columns:
-            codes = table.where(F.col("column_name") == column).select(
+            codes = self.table.where(F.col("column_name") == column).select(
                 F.col("category").alias("_category"), F.col("code").alias(code_column(column))
             )
+            # One column with very many values must not cost the others their broadcast.
+            codes = F.broadcast(codes) if self.table.isLocal() else broadcast_if_small(codes)
             df = df.join(codes, _category(column) == F.col("_category"), "left").drop("_category")
         names = [code_column(column) for column in self.columns]
         return df.withColumns({

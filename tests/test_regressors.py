@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from hearthmark.functions.price_rules import USD_RULE_WEIGHTS
 from hearthmark.models.comparison import cross_validate
 from hearthmark.models.linear import Huber, Lasso, LeastSquares, Ridge
 from hearthmark.models.persistence import load_model, save_model
@@ -29,6 +30,13 @@ def test_least_squares_copes_with_collinear_and_constant_features(rows):
     np.testing.assert_allclose(predictions_of(LeastSquares().fit(rows), rows), expected, atol=1e-7)
 
 
+def test_least_squares_recovers_the_weights_of_the_usd_price_rule(spark):
+    weights = np.array(list(USD_RULE_WEIGHTS.values()))
+    houses = RANDOM.random((200, len(weights))) * [4000, 7, 5, 60, 10, 30, 1, 4]
+    fitted = LeastSquares().fit(labelled_rows(spark, houses, 300_000 + houses @ weights)).fitted
+    np.testing.assert_allclose([*fitted.coefficients, fitted.intercept], [*weights, 300_000])
+
+
 def test_ridge_penalises_against_the_sum_of_squares(rows):
     centred = FEATURES - FEATURES.mean(axis=0)
     expected = np.linalg.solve(centred.T @ centred + 50 * np.eye(6), centred.T @ LABELS)
@@ -73,14 +81,24 @@ def test_trees_learn_steps_and_survive_saving(spark, tmp_path, regressor):
     model = regressor.fit(rows.where("listing_id >= 100"))
     predictions = predictions_of(model, rows)
     assert r2_of(STEPPED_LABELS[:100], predictions[:100]) > 0.9
-    assert model.importances().sum() == pytest.approx(1)
-    assert model.importances().argmax() == 2
+    assert model.importances(spark).sum() == pytest.approx(1)
+    assert model.importances(spark).argmax() == 2
 
     save_model(spark, model, f"{tmp_path}/model")
     loaded = load_model(spark, f"{tmp_path}/model")
     np.testing.assert_array_equal(predictions_of(loaded, rows), predictions)
 
 
+def test_boosting_steps_by_its_rate_and_credits_the_error_each_feature_removes(spark):
+    features = np.array([[0.0, 0.0], [0.0, 1.0], [1.0, 0.0], [1.0, 1.0]])
+    rows = labelled_rows(spark, features, features @ [3, 1])
+    model = GradientBoosting(n_trees=2, max_depth=1, learning_rate=0.1, row_share=1.0).fit(rows)
+    # The first tree splits on the first feature, and leaves residuals of 0.5 to the second.
+    np.testing.assert_allclose(predictions_of(model, rows), [0.45, 0.55, 3.45, 3.55])
+    removed = np.array([1.5**2, 0.5**2 - 0.45**2])
+    np.testing.assert_allclose(model.importances(spark), removed / removed.sum())
+
+
 def test_a_forest_of_groves_is_the_mean_of_distinct_bounded_trees(rows):
     forest = RandomForest(
         n_trees=7, max_depth=15, min_rows_per_leaf=2, features_per_split="sqrt",

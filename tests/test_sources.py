@@ -80,6 +80,8 @@ def test_enriched_and_quarantined_listings_make_up_the_input(spark, odd_data, tm
     columns = ["listing_id", "sector"]
     together = enriched.select(columns).union(spark.read.parquet(f"{folder}/quarantine")[columns])
     assert_same_rows(together, read_table(spark, odd_data, "listings").select(columns))
+    report = spark.read.json(f"{folder}/report").first()
+    assert report["n_quarantined"] == together.count() - enriched.count()
 
 
 def test_audit_names_every_schema_difference(spark, odd_data, tmp_path):
