@@ -103,7 +103,7 @@ class Huber:
             if loss >= previous_loss * (1 - self.tolerance):
                 return model
             weighted, previous_loss = scored.withColumn("weight", weight).drop("prediction"), loss
-        logger.warning("the Huber loss was still falling after %d rounds", self.max_iterations)
+        logger.warning("the Huber loss was still falling after %d refits", self.max_iterations)
         return model
 
 

@@ -40,7 +40,11 @@ _MAX_STEPS_PER_EPOCH = 256
 
 
 class Epoch(NamedTuple):
-    """One point of the learning curve. The losses include the penalty."""
+    """One point of the learning curve. The losses include the penalty.
+
+    The training figures are means over the epoch's batches, with dropout on; the validation
+    figures are those of the weights at the epoch's end.
+    """
 
     epoch: int
     learning_rate: float

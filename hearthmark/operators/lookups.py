@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -35,6 +35,11 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int | None) -> DataFrame:
     return F.broadcast(df) if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS else df
 
 
+def group_key(keys: Sequence[str]) -> Column:
+    """The keys as one value, on which groups join even if a key is null or there are no keys."""
+    return F.struct(F.lit(True).alias("_any"), *keys)
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach the columns of a table with one row per key; they are null where nothing matches."""
     return rows.join(broadcast_if_small(dimension), list(keys), "left")

@@ -145,7 +145,7 @@ def _leading_eigenvectors(
 
 def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Orthonormal rows that span what `candidates` add to the orthonormal rows of `basis`."""
-    # The second round removes what rounding left of the basis after the first.
+    # The second pass removes what rounding left of the basis after the first.
     for _ in range(2):
         rest = candidates - candidates @ basis.T @ basis
         squares, rotation = np.linalg.eigh(rest @ rest.T)

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from hearthmark.functions import splits
 from hearthmark.functions.listing_features import feature_kind
 from hearthmark.models.examples import Examples
-from hearthmark.models.listing_preprocessing import ListingPreprocessing, prepare_listings
+from hearthmark.models.listing_preprocessing import (
+    MODEL_FEATURES,
+    ListingPreprocessing,
+    prepare_listings,
+)
 from hearthmark.operators.reshaping import small_table, vector_to_columns
 from hearthmark.sources.tables import read_spread, read_table
 from hearthmark.sources.versions import job_output
@@ -60,10 +64,10 @@ def new_listing_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the feature matrix: its features by kind, and its rows by split."""
-    preprocessing, examples = listing_examples(spark, data_dir)
-    names = small_table(spark, {"name": preprocessing.features}, "name string")
+    names = small_table(spark, {"name": MODEL_FEATURES}, "name string")
     features = names.groupBy(feature_kind(F.col("name")).alias("item")).count()
-    rows = examples.rows.groupBy(F.col("split_name").alias("item")).count()
+    priced = read_table(spark, data_dir, "listings").where(F.col("price_cr") > 0)
+    rows = priced.groupBy(splits.split_name(F.col("listing_id")).alias("item")).count()
     return (
         features.select(F.lit("features").alias("section"), "*")
         .unionByName(rows.select(F.lit("rows").alias("section"), "*"))

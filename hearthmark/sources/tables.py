@@ -25,10 +25,10 @@ def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) > cores / 2:
-        return rows
     size = StoragePath(spark, table_path(data_dir, table)).size_in_bytes()
-    return rows if size / _ROW_GROUP_BYTES > cores / 2 else rows.repartition(cores)
+    if size / _ROW_GROUP_BYTES > cores / 2 or len(rows.inputFiles()) > cores / 2:
+        return rows
+    return rows.repartition(cores)
 
 
 def read_stream(
