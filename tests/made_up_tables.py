@@ -36,7 +36,7 @@ AWKWARD_TEXTS = [
     None, "", "   ", " outer blanks ", 'a "quoted", word', '"', '""', "back\\slash\\", '\\"',
     "line\nbreak", "windows\r\nbreak", "lone\rreturn", "ends in a break\n", "\ttabbed\t", "#hash",
     "null", "Café naïve 房子 घर 🏠 villa_x villa2 villa", "READY-TO-MOVE!! Under\n\tconstruction",
-    "world-class high-end well-maintained", "every small gold parking spans",
+    "world-class high-end well-maintained", "every small gold parking spans", 'nul\0"',
     "pool the pool of a pool " * 900 + "palatial",
 ]
 
