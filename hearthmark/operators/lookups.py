@@ -1,4 +1,4 @@
-"""Joins with small tables, which are broadcast only if their size is measured or bounded."""
+"""Lookup joins. A table is broadcast only if its size is measured or bounded."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_MAX_SALTED_KEYS = 10_000
+_MAX_SALTS = 65_536
+_ROWS_PER_SALT = 256
+
 
 def localize_if_small(df: DataFrame) -> DataFrame:
     """The same rows as an in-memory relation if they fit the broadcast limits, else `df` itself."""
@@ -45,6 +49,31 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(broadcast_if_small(dimension), list(keys), "left")
 
 
+def salted_lookup(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], count: str, spread_by: Column
+) -> DataFrame:
+    """`lookup` by a shuffle, for a table of any size whose `count` column says how hot a key is.
+
+    The rows of the 10,000 most frequent keys are dealt out by a hash of `spread_by`; any other
+    key holds under a ten-thousandth of the rows. `dimension` is read twice, so store it first.
+    """
+    n_salts = F.least(F.ceil(F.col(count) / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
+    hot_keys = F.broadcast(
+        dimension.where(F.col(count) > _ROWS_PER_SALT)
+        .orderBy(F.desc(count), *keys)
+        .limit(_MAX_SALTED_KEYS)
+        .select(*keys, n_salts.alias("_n_salts"))
+    )
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(hot_keys, list(keys), "left").withColumn("_salt", salt).drop("_n_salts")
+
+    salts = F.coalesce("_n_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    copies = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def with_sector_details(rows: DataFrame, sectors: DataFrame, key: str = "sector") -> DataFrame:
     """Attach `base_price` and `sector_tier` of the sector that `key` names exactly."""
     details = sectors.select(

@@ -33,6 +33,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stash(df: DataFrame) -> DataFrame:
+    """Write the rows as a table in the shared folder, and return a scan of it.
+
+    Like a checkpoint, the table outlives any executor. It is also columnar and of known size, so
+    later steps read only what they need and are planned well. It is removed when Spark exits.
+    """
+    spark = df.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "stash")
+    folder.remove_on_exit()
+    df.write.parquet(f"{folder.path}/rows", compression="zstd")
+    return spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
+
+
 class StoragePath:
     """A path on whatever Hadoop file system its scheme names."""
 
@@ -43,6 +56,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._file_system.getFileStatus(self._path).isFile()
+
     def child_names(self) -> list[str]:
         if not self.exists():
             return []
@@ -77,3 +93,6 @@ class OwnFolder(StoragePath):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)

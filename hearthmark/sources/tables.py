@@ -1,6 +1,10 @@
-"""Reading the input tables. Table NAME is the Parquet file or folder `NAME.parquet`."""
+"""Reading the input tables. Table NAME is the Parquet file or folder `NAME.parquet`.
+
+A folder may be partitioned, as in `day=3/`. A partition column is returned only if it is declared.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hearthmark.sources.schemas import SCHEMAS, check_schema
 from hearthmark.sources.storage import StoragePath
@@ -12,37 +16,50 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan exactly the columns of `schema`."""
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
-def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan a table for work that is heavy per row, such as text processing.
+def scan_spread(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan for work that is heavy per row, such as text processing.
 
     A scan cannot split a row group, so a table with too few row groups to occupy half the cores
     is spread over all of them. Any larger table is left as it is scanned, without a shuffle.
     """
-    rows = read_table(spark, data_dir, table)
+    rows = scan(spark, path, schema)
     cores = spark.sparkContext.defaultParallelism
-    size = StoragePath(spark, table_path(data_dir, table)).size_in_bytes()
+    size = StoragePath(spark, path).size_in_bytes()
     if size / _ROW_GROUP_BYTES > cores / 2 or len(rows.inputFiles()) > cores / 2:
         return rows
     return rows.repartition(cores)
 
 
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Scan a table with its declared schema."""
+    return scan(spark, table_path(data_dir, table), SCHEMAS[table])
+
+
+def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Scan a table with its declared schema, in enough partitions to occupy the cores."""
+    return scan_spread(spark, table_path(data_dir, table), SCHEMAS[table])
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow the files that arrive in a table, with its declared schema."""
-    # The file source wants a folder or a pattern; a pattern also covers a single-file table.
-    pattern = table_path(data_dir, "{" + table + "}")
+    path = table_path(data_dir, table)
+    if StoragePath(spark, path).is_file():
+        # The file source takes only a folder or a pattern.
+        path = table_path(data_dir, "{" + table + "}")
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_batch)
         # By default, a file that is a week older than the newest one would be skipped.
         .option("maxFileAge", "36500d")
-        .parquet(pattern)
+        .parquet(path)
+        .selectExpr(*SCHEMAS[table].names)
     )
 
 
