@@ -60,12 +60,13 @@ def fit_non_negative(
     positives: BinaryRows,
     unlabelled: BinaryRows,
     prior: float,
-    steps: int = 400,
-    learning_rate: float = 0.3,
-    penalty: float = 0.03,
+    steps: int = 300,
+    learning_rate: float = 0.2,
+    penalty: float = 0.1,
 ) -> np.ndarray:
     """Minimise the non-negative risk by RMSprop; returns the weights, then the bias.
 
+    Columns are evidence for the positive class, so no weight but the bias goes below zero.
     `penalty` is the cost of a squared weight, measured against the summed loss of the positives.
     """
     weights = np.append(np.zeros(positives.n_columns), np.log(prior / (1 - prior)))
@@ -81,4 +82,5 @@ def fit_non_negative(
             gradient = -negative.gradient + decay * weights
         mean_square += (gradient**2 - mean_square) / min(step, 50)
         weights -= learning_rate * (1 - step / steps) * gradient / (np.sqrt(mean_square) + 1e-12)
+        weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
