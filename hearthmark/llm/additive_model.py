@@ -126,14 +126,27 @@ def _gain(sums: np.ndarray, l2: float) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + l2)
 
 
+def _quadrant_gains(sums: np.ndarray, l2: float) -> tuple[np.ndarray, np.ndarray]:
+    """For a cut after each row and column: the gain of the quadrants above, and of those below."""
+    corner = sums.cumsum(axis=1).cumsum(axis=2)
+    top, left, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
+    above = _gain(corner, l2) + _gain(top - corner, l2)
+    below = _gain(left - corner, l2) + _gain(total - top - left + corner, l2)
+    return above, below
+
+
 def _grow_tree(sums: np.ndarray, depth: int, l2: float) -> np.ndarray:
-    """A greedy regression tree over a histogram, as the Newton step of each cell."""
+    """A regression tree over a histogram, as the Newton step of each cell.
+
+    A cut of a pair is judged with the best cross cuts that could follow it, since a pure
+    interaction gains nothing from its first cut alone.
+    """
     shape = sums.shape[1:]
     total = sums.reshape(2, -1).sum(axis=1, keepdims=True)
     best_gain, best_split = _gain(total, l2)[0], None
     for axis in np.flatnonzero(np.array(shape) > 1) if depth else ():
-        left = sums.swapaxes(1, axis + 1).reshape(2, shape[axis], -1).sum(axis=2).cumsum(axis=1)
-        gains = (_gain(left, l2) + _gain(total - left, l2))[:-1]
+        sides = _quadrant_gains(sums.swapaxes(1, axis + 1).reshape(2, shape[axis], -1), l2)
+        gains = sum(side.max(axis=1) if depth > 1 else side[:, -1] for side in sides)[:-1]
         if gains.max() > best_gain:
             best_gain, best_split = gains.max(), (axis, gains.argmax() + 1)
     if best_split is None:
@@ -153,10 +166,8 @@ def _strongest_pairs(
 
     def strength(term: Term) -> float:
         cells = np.ravel_multi_index([bins[feature] for feature in term.features], term.table.shape)
-        corner = _histogram(cells, term.table.shape, derivatives).cumsum(axis=1).cumsum(axis=2)
-        top, left, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-        quadrants = (corner, top - corner, left - corner, total - top - left + corner)
-        return sum(_gain(quadrant, settings.l2) for quadrant in quadrants).max()
+        sums = _histogram(cells, term.table.shape, derivatives)
+        return sum(_quadrant_gains(sums, settings.l2)).max()
 
     pairs = [_empty_term(pair, edges) for pair in combinations(range(rows.shape[1]), 2)]
     return sorted(pairs, key=strength, reverse=True)[: settings.n_pairs]
