@@ -99,7 +99,7 @@ class Lexicon:
         )
         return (
             terms.groupBy(*keys, "_text_hash")
-            .agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+            .agg(F.sort_array(F.collect_set(entry)).alias("_entries"))
             .select(*keys, F.lower(F.concat_ws(":", *signatures)).alias("fingerprint"))
         )
 
