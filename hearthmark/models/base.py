@@ -1,11 +1,14 @@
 """What all regressors have in common."""
 
+import math
 from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmark.functions.splits import uniform_draw
+
 
 class Model(Protocol):
     """A fitted regressor."""
@@ -26,7 +29,7 @@ class Regressor(Protocol):
     """The settings of a model."""
 
     def fit(self, rows: DataFrame) -> Model:
-        """Learn `label` from the `features` vector."""
+        """Learn `label` from the `features` vector; `listing_id` decides how rows are laid out."""
 
 
 class LabelStatistics(NamedTuple):
@@ -43,12 +46,14 @@ def label_statistics(rows: DataFrame) -> LabelStatistics:
     return LabelStatistics(n_rows, mean, std)
 
 
-def merge_small_partitions(rows: DataFrame, min_rows: int) -> DataFrame:
-    """Merge partitions up to about `min_rows` each; those of a large table stay as they are.
+def hash_shards(rows: DataFrame, n_shards: float) -> DataFrame:
+    """Deal the rows into partitions, and order them there, by a hash of `listing_id`.
 
-    Iterative fits run thousands of stages, so tasks too small to repay their launch add up.
+    Bootstrap samples and mini-batches follow the partitions. With these, the same rows and seed
+    give the same model whatever the files, the number of cores, or the tasks that were retried.
     """
-    return rows.coalesce(max(1, round(rows.count() / min_rows)))
+    draw = uniform_draw(F.col("listing_id"), "order")
+    return rows.repartition(max(1, math.ceil(n_shards)), draw).sortWithinPartitions(draw)
 
 
 def fits_at_once(rows: DataFrame) -> int:

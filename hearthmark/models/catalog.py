@@ -74,6 +74,7 @@ FULL = Catalog(
             Schedule(max_epochs=1000, patience=25),
             batch_size=16,
             standardise_label=True,
+            momentum=0.85,
         ),
     },
 )

@@ -1,12 +1,14 @@
 """The labelled feature vectors of one market, which all of its models share."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.functions.splits import TEST, uniform_draw
+from hearthmark.functions.splits import TEST
 from hearthmark.models.base import Model
 from hearthmark.sources.storage import checkpoint
 
@@ -32,9 +34,16 @@ class Examples:
             label.alias("label"),
             "features",
         )
-        # A fixed random order makes bootstrap samples and mini-batches repeatable.
-        shuffled = rows.sortWithinPartitions(uniform_draw(F.col("listing_id"), "order"))
-        return cls(checkpoint(shuffled), log_label)
+        return cls(checkpoint(rows), log_label)
+
+    @contextmanager
+    def cached(self) -> Iterator[Self]:
+        """The same examples, held on the executors for a block that reads them many times."""
+        rows = self.rows.select("*").persist()
+        try:
+            yield replace(self, rows=rows)
+        finally:
+            rows.unpersist()
 
     @property
     def training(self) -> DataFrame:

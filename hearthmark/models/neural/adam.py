@@ -1,6 +1,6 @@
 """The Adam optimiser (Kingma and Ba, 2015).
 
-Its state is plain nested dictionaries, so the states of several partitions can be averaged.
+Its state is plain nested dictionaries, so the states of several replicas can be averaged.
 """
 
 import math
@@ -13,6 +13,7 @@ from hearthmark.models.neural.layers import Weights
 _FIRST_DECAY = 0.9
 _SECOND_DECAY = 0.999
 _EPSILON = 1e-7
+_NEGLIGIBLE = 1e-15
 
 
 class AdamState(TypedDict):
@@ -39,3 +40,11 @@ def update(state: AdamState, gradients: Weights, rate: float) -> None:
         first += (1 - _FIRST_DECAY) * (gradient - first)
         second += (1 - _SECOND_DECAY) * (gradient * gradient - second)
         state["weights"][name] -= size * first / (np.sqrt(second) + _EPSILON)
+
+
+def flush_negligible(state: AdamState) -> None:
+    """Zero what has decayed to nearly nothing, before it turns into slow subnormal numbers."""
+    for part in ("weights", "first_moments", "second_moments"):
+        limit = _NEGLIGIBLE**2 if part == "second_moments" else _NEGLIGIBLE
+        for values in state[part].values():
+            values[np.abs(values) < limit] = 0

@@ -39,7 +39,7 @@ class Dense(Layer):
         limit = np.sqrt(6 / (n_inputs + self.units))
         kernel = random.uniform(-limit, limit, (n_inputs, self.units))
         weights[self.kernel] = kernel.astype(np.float32)
-        weights[self.bias] = np.zeros(self.units, np.float32)
+        weights[self.bias] = random.uniform(-limit, limit, self.units).astype(np.float32)
         return self.units
 
     def __call__(self, x: np.ndarray, step: Step) -> Result:

@@ -1,16 +1,20 @@
 """Training a network on the cluster, and scoring with it.
 
-In every epoch each partition starts from the same broadcast state and runs mini-batch Adam over
-its own rows. The states they reach are then averaged by row count (local SGD; McMahan et al.,
-2017). No row leaves its executor, and a retried task repeats its work exactly. The size of the
-state is fixed by the architecture, at a few megabytes.
+The rows are dealt once, by a hash of their ids, into shards of about `local_steps` batches. A fixed
+number of replicas each run Adam over one shard from the same broadcast state. Their states are then
+averaged, and momentum on the average makes up for the steps that ran side by side (Chen and Huo,
+"Scalable training of deep learning machines by incremental block training", 2016). More rows mean
+more averagings per epoch, never larger batches, and the input's layout plays no part. A retried
+task repeats its work exactly. The state's size is fixed by the architecture, at a few megabytes.
 """
 
 import copy
 import io
 import logging
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.splits import DEFAULT_SEED, VALIDATION
-from hearthmark.models.base import label_statistics, merge_small_partitions
+from hearthmark.models.base import hash_shards, label_statistics
 from hearthmark.models.neural import adam
 from hearthmark.models.neural.architectures import ARCHITECTURES, Architecture
 from hearthmark.models.neural.layers import Step, Weights
@@ -34,9 +38,8 @@ from hearthmark.sources.storage import StoragePath
 
 logger = logging.getLogger(__name__)
 
-_MIN_ROWS_PER_TASK = 1500
-# Partitions drift apart with every step they take alone, so large ones take larger batches.
-_MAX_STEPS_PER_EPOCH = 256
+# Averages of what batch normalisation has seen; momentum could drive a variance below zero.
+_RUNNING_STATISTICS = (".mean", ".variance")
 
 
 class Epoch(NamedTuple):
@@ -99,7 +102,11 @@ class Network:
     """The settings of a network's training.
 
     Rows whose `split_name` is `validation` are not learned from. Their loss, with or without the
-    penalty, steers the schedule and chooses the weights that are kept.
+    penalty, steers the schedule and chooses the weights that are kept. Without such rows, training
+    fails unless `may_validate_on_training` lets the training rows take their place.
+
+    `n_replicas` tasks train at a time, so raise it on a large cluster; `momentum` should then be
+    about 1 - 1 / `n_replicas` or a little more.
     """
 
     architecture: str
@@ -108,6 +115,10 @@ class Network:
     batch_size: int
     standardise_label: bool = False
     validate_with_penalty: bool = False
+    may_validate_on_training: bool = False
+    n_replicas: int = 4
+    local_steps: int = 256
+    momentum: float = 0.75
     seed: int = DEFAULT_SEED
 
     def fit(self, rows: DataFrame) -> NetworkModel:
@@ -120,51 +131,70 @@ class Network:
         is_validation = F.col("split_name") == VALIDATION
         training, validation = rows.where(~is_validation), rows.where(is_validation)
         if validation.isEmpty():
-            logger.warning("there are no validation rows; the training rows take their place")
+            if not self.may_validate_on_training:
+                raise ValueError("there are no validation rows")
             validation = training
 
         labels = label_statistics(training)
-        scale = labels.std if self.standardise_label and labels.std > 0 else 1.0
-        training = _inputs(training, labels.mean, scale)
-        validation = _inputs(validation, labels.mean, scale)
+        spread = labels.std if self.standardise_label and labels.std > 0 else 1.0
+        # Single precision drops the last bits, which depend on the order of summation.
+        offset, scale = np.float32([labels.mean, spread]).tolist()
+        rows_per_averaging = self.n_replicas * self.local_steps * self.batch_size
+        n_shards = self.n_replicas * math.ceil(labels.n_rows / rows_per_averaging)
+        n_features = len(training.first()["features"])
+        training = _inputs(hash_shards(training, n_shards), offset, scale)
+        validation = _inputs(hash_shards(validation, n_shards / 4), offset, scale)
 
         history = []
-        for epoch, weights, has_improved in self._epochs(training, validation, labels.n_rows):
+        for epoch, weights, is_best in self._epochs(training, validation, n_shards, n_features):
             logger.debug("%s", epoch)
             history.append(epoch)
-            if has_improved:
-                best = NetworkModel(self.architecture, weights, labels.mean, scale, epoch.epoch)
+            if is_best:
+                best = NetworkModel(self.architecture, weights, offset, scale, epoch.epoch)
                 on_improvement(best)
         return best, history
 
     def _epochs(
-        self, training: DataFrame, validation: DataFrame, n_training: int
+        self, training: DataFrame, validation: DataFrame, n_shards: int, n_features: int
     ) -> Iterator[tuple[Epoch, Weights, bool]]:
         architecture = ARCHITECTURES[self.architecture]
-        rows_per_task = n_training / training.rdd.getNumPartitions()
-        batch_size = max(self.batch_size, math.ceil(rows_per_task / _MAX_STEPS_PER_EPOCH))
-        task = _PartitionTask(architecture, self.objective, batch_size, self.seed)
-
-        context = training.sparkSession.sparkContext
-        weights = architecture.initial_weights(len(training.first()["features"]), self.seed)
-        state = context.broadcast(adam.initial_state(weights))
+        task = _PartitionTask(architecture, self.objective, self.batch_size, self.seed)
+        spark = training.sparkSession
+        weights = architecture.initial_weights(n_features, self.seed)
+        state = adam.initial_state(weights)
         losses = []
         to_learn, to_check = CachedBlocks(training, _block), CachedBlocks(validation, _block)
         with to_learn, to_check:
             while not self.schedule.is_finished(losses):
                 number, rate = len(losses) + 1, self.schedule.next_rate(losses)
-                learned = _per_row(to_learn.sum(partial(task.learn, state, number, rate)))
-                state.destroy()
-                state = context.broadcast(learned["state"])
-                checked = _per_row(to_check.sum(partial(task.check, state)))
-
-                weights = learned["state"]["weights"]
+                order = np.random.default_rng([self.seed, number]).permutation(n_shards)
+                errors = Counter()
+                for shards in order.reshape(-1, self.n_replicas).tolist():
+                    with _broadcast(spark, state) as shared:
+                        sums = to_learn.sum_over(shards, partial(task.learn, shared, number, rate))
+                    if sums["n_rows"]:
+                        state = scaled(sums.pop("state"), 1 / sums["n_rows"])
+                        previous, weights = weights, state["weights"]
+                        state["weights"] = self._carried_on(previous, weights)
+                        errors.update(sums)
+                with _broadcast(spark, weights) as shared:
+                    checked = _per_row(to_check.sum(partial(task.check, shared)))
+
+                learned = _per_row(errors)
                 penalty = self.objective.penalty(architecture, weights)
                 train_loss, val_loss = learned["loss"] + penalty, checked["loss"] + penalty
                 losses.append(val_loss if self.validate_with_penalty else checked["loss"])
                 epoch = Epoch(number, rate, train_loss, val_loss, learned["mae"], checked["mae"])
                 yield epoch, weights, best_epoch(losses) == number
-        state.destroy()
+
+    def _carried_on(self, previous: Weights, averaged: Weights) -> Weights:
+        """Where the replicas start next: further along the way that the average has just come."""
+        return {
+            name: values
+            if name.endswith(_RUNNING_STATISTICS)
+            else values + self.momentum * (values - previous[name])
+            for name, values in averaged.items()
+        }
 
 
 @dataclass(frozen=True)
@@ -192,11 +222,12 @@ class _PartitionTask:
                     )
                 )
                 adam.update(state, step.gradients, rate)
+        adam.flush_negligible(state)
         sums = self._error_sums(errors)
         return {**sums, "state": scaled(state, sums["n_rows"])}
 
     def check(self, shared: Broadcast, _: int, blocks: Iterator[Block]) -> Sums:
-        weights = shared.value["weights"]
+        weights = shared.value
         return self._error_sums(
             self.architecture.outputs(weights, features) - labels for features, labels in blocks
         )
@@ -210,12 +241,20 @@ class _PartitionTask:
         }
 
 
+@contextmanager
+def _broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _inputs(rows: DataFrame, offset: float, scale: float) -> DataFrame:
-    inputs = rows.select(
+    return rows.select(
         vector_to_array(F.col("features"), "float32").alias("features"),
         ((F.col("label") - offset) / scale).cast("float").alias("label"),
     )
-    return merge_small_partitions(inputs, _MIN_ROWS_PER_TASK)
 
 
 def _matrix(features: pa.Array) -> np.ndarray:

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from hearthmark.concurrency import map_concurrently
 from hearthmark.functions.numeric import total
 from hearthmark.functions.splits import DEFAULT_SEED
-from hearthmark.models.base import fits_at_once, merge_small_partitions
+from hearthmark.models.base import fits_at_once, hash_shards
 from hearthmark.sources.storage import OwnFolder, StoragePath, shared_folder
 
 # Every task ships statistics for every open node, and deep trees have many more of those.
-_MIN_ROWS_PER_BOOSTING_TASK = 10_000
-_MIN_ROWS_PER_FOREST_TASK = 40_000
+_ROWS_PER_BOOSTING_TASK = 10_000
+_ROWS_PER_FOREST_TASK = 40_000
+
+# Split points are quantiles, so any code that 1% of the rows share can be split off on its own.
+_MAX_BINS = 128
 
 # A limit over all forests in the process. More groves at once would only hold more memory, and
 # queue their long tasks ahead of the short ones of other fits.
@@ -72,23 +75,20 @@ class RandomForest:
 
     Spark ML sends every unfinished tree to every task at every level, which for hundreds of deep
     trees outgrows the data. The trees are independent, so they are grown in groves, side by side.
-
-    `max_leaves` stops a leaf from holding less than that share of the rows. It bounds the size of
-    the model, which is broadcast for scoring, however many rows there are.
+    `max_depth` bounds the size of the model, however many rows there are.
     """
 
     n_trees: int
     max_depth: int
     min_rows_per_leaf: int
     features_per_split: str
-    max_leaves: int = 2000
-    max_bins: int = 32
+    max_bins: int = _MAX_BINS
     n_groves: int = _MAX_GROWING_GROVES
     seed: int = DEFAULT_SEED
 
     def fit(self, rows: DataFrame) -> ForestModel:
         at_once = fits_at_once(rows)
-        rows = _prepared(rows, _MIN_ROWS_PER_FOREST_TASK)
+        rows = _prepared(rows, _ROWS_PER_FOREST_TASK)
         n_groves = min(self.n_groves, self.n_trees)
 
         def grow(number: int) -> RandomForestRegressionModel:
@@ -96,7 +96,6 @@ class RandomForest:
                 numTrees=len(range(number, self.n_trees, n_groves)),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_rows_per_leaf,
-                minWeightFractionPerNode=1 / self.max_leaves,
                 featureSubsetStrategy=self.features_per_split,
                 maxBins=self.max_bins,
                 cacheNodeIds=True,
@@ -151,8 +150,7 @@ class BoostedModel:
 class GradientBoosting:
     """Adds up shallow trees, each taking `learning_rate` of the residual left by those before it.
 
-    Each tree sees `row_share` of the rows, and each split `feature_share` of the features. The
-    default `max_bins` is high enough to tell location codes apart.
+    Each tree sees `row_share` of the rows, and each split `feature_share` of the features.
     """
 
     n_trees: int
@@ -160,7 +158,7 @@ class GradientBoosting:
     learning_rate: float
     row_share: float
     feature_share: float = 1.0
-    max_bins: int = 128
+    max_bins: int = _MAX_BINS
     seed: int = DEFAULT_SEED
 
     def fit(self, rows: DataFrame) -> BoostedModel:
@@ -174,10 +172,10 @@ class GradientBoosting:
             maxBins=self.max_bins,
             seed=self.seed,
         )
-        return BoostedModel(estimator.fit(_prepared(rows, _MIN_ROWS_PER_BOOSTING_TASK)))
+        return BoostedModel(estimator.fit(_prepared(rows, _ROWS_PER_BOOSTING_TASK)))
 
 
-def _prepared(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
+def _prepared(rows: DataFrame, rows_per_task: int) -> DataFrame:
     # Spark ML cuts its growing lineage only once the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
-    return merge_small_partitions(rows.select("features", "label"), min_rows_per_task)
+    return hash_shards(rows.select("listing_id", "features", "label"), rows.count() / rows_per_task)

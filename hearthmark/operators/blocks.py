@@ -2,12 +2,13 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 
 Block = tuple[np.ndarray, ...]
@@ -52,6 +53,16 @@ class CachedBlocks:
         depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), _FAN_IN))
         return partials.treeAggregate({}, _add, _add, depth)
 
+    def sum_over(
+        self, partitions: Sequence[int], summarise: Callable[[int, Iterator[Block]], Sums]
+    ) -> Sums:
+        """`sum` over a few of the partitions, whose results are added up in the given order."""
+
+        def summarise_own(blocks: Iterator[Block]) -> list[Sums]:
+            return [summarise(TaskContext.get().partitionId(), blocks)]
+
+        return reduce(_add, self._blocks.context.runJob(self._blocks, summarise_own, partitions))
+
 
 def scaled(sums: Sums, factor: float) -> Sums:
     return {

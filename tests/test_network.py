@@ -112,6 +112,32 @@ def test_training_is_unchanged_by_losing_every_cached_block(spark, rows):
     assert network.train(rows, lose_cached_blocks)[1] == network.train(rows)[1]
 
 
-def test_training_without_validation_rows_judges_by_the_training_rows(rows):
+def test_training_rows_stand_in_for_validation_rows_only_on_request(rows):
     network = replace(NETWORK, schedule=Schedule(max_epochs=2, patience=2))
-    assert len(network.train(rows.where("listing_id >= 5999"))[1]) == 2
+    only_training = rows.where("listing_id >= 5999")
+    with pytest.raises(ValueError, match="no validation rows"):
+        network.train(only_training)
+    assert len(replace(network, may_validate_on_training=True).train(only_training)[1]) == 2
+
+
+def test_the_model_does_not_depend_on_how_the_rows_are_partitioned(rows):
+    network = replace(NETWORK, schedule=Schedule(max_epochs=2, patience=2), local_steps=16)
+    one, *others = (predictions_of(network.fit(rows.repartition(n)), rows) for n in (1, 4, 16))
+    for predictions in others:
+        np.testing.assert_array_equal(predictions, one)
+
+
+def test_every_row_is_learned_in_batches_of_the_configured_size(spark, rows):
+    n_batches, n_rows, n_too_large = (spark.sparkContext.accumulator(0) for _ in range(3))
+
+    class Counting(Objective):
+        def backpropagate(self, architecture, features, labels, step):
+            n_batches.add(1)
+            n_rows.add(len(labels))
+            n_too_large.add(len(labels) > 4)
+            return super().backpropagate(architecture, features, labels, step)
+
+    one_epoch = Schedule(max_epochs=1, patience=1)
+    replace(NETWORK, objective=Counting(l2=0), schedule=one_epoch, batch_size=4).fit(rows)
+    assert (n_rows.value, n_too_large.value) == (5000, 0)
+    assert n_batches.value == pytest.approx(5000 / 4, abs=8)
