@@ -63,8 +63,17 @@ def round_half_even(value: Column, decimals: int) -> Column:
 
 
 def without_float_noise(value: Column) -> Column:
-    """A sort key under which aggregates tie if they differ only by their order of summation."""
-    return F.round(value, 12)
+    """A sort key under which aggregates tie if they differ only by their order of summation.
+
+    It keeps 11 significant digits, and 10 decimals of values below 1.
+    """
+    scale = F.pow(10.0, F.floor(F.log10(F.greatest(F.abs(value), F.lit(1.0)))))
+    return F.round(value / scale, 10) * scale
+
+
+def nearly_equal(value: Column, other: Column) -> Column:
+    """Whether two aggregates differ by no more than their order of summation explains."""
+    return F.abs(value - other) <= 1e-11 * F.greatest(F.abs(value), F.abs(other), F.lit(1.0))
 
 
 def mapped(key: Column, values: Mapping[str, object], default: object = None) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmark.functions.error_metrics import error_metrics
-from hearthmark.functions.numeric import without_float_noise
+from hearthmark.functions.numeric import nearly_equal, without_float_noise
 from hearthmark.operators.histograms import histogram
 from hearthmark.operators.ranking import top_k_per_group, with_rank
 
@@ -36,10 +36,10 @@ def best_per_metric(metrics: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each group's winning model by `metric`: the highest `r2`, the lowest `mae` and `mape`."""
     values = metrics.unpivot([*keys, "model_name"], ["r2", "mae", "mape"], "metric", "metric_value")
     value = F.col("metric_value")
-    badness = without_float_noise(F.when(F.col("metric") == "r2", -value).otherwise(value))
-    winners = top_k_per_group(
-        values.where(value.isNotNull()), [*keys, "metric"], [badness, "model_name"], 1, "place"
-    )
+    badness = F.when(F.col("metric") == "r2", -value).otherwise(value)
+    is_best = nearly_equal(badness, F.min(badness).over(Window.partitionBy(*keys, "metric")))
+    tied = values.withColumn("is_best", is_best).where("is_best")
+    winners = top_k_per_group(tied, [*keys, "metric"], ["model_name"], 1, "place")
     return winners.select(*keys, "metric", "model_name", "metric_value")
 
 
