@@ -6,11 +6,13 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from hearthmark.functions.listing_features import MISSING_CATEGORY
 from hearthmark.functions.numeric import flag, total
-from hearthmark.operators.lookups import broadcast_if_small, localize_if_small
+from hearthmark.operators.lookups import broadcast_if_small, localize_if_small, salted_lookup
 from hearthmark.operators.ranking import with_position
+from hearthmark.sources.storage import stash
 
 FALLBACK_CODE = 0
 
@@ -45,13 +47,21 @@ class CategoryCodes:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add each column's code, and `n_unseen`: how many fell back to 0 for lack of one."""
+        numbers = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
         for column in self.columns:
             codes = self.table.where(F.col("column_name") == column).select(
-                F.col("category").alias("_category"), F.col("code").alias(code_column(column))
+                F.col("category").alias("_category"),
+                F.col("code").alias(code_column(column)),
+                F.col("n_rows").alias("_n_rows"),
             )
+            rows = df.withColumn("_category", _category(column))
             # One column with very many values must not cost the others their broadcast.
-            codes = F.broadcast(codes) if self.table.isLocal() else broadcast_if_small(codes)
-            df = df.join(codes, _category(column) == F.col("_category"), "left").drop("_category")
+            if self.table.isLocal() or (codes := localize_if_small(codes)).isLocal():
+                rows = rows.join(F.broadcast(codes), "_category", "left")
+            else:
+                spread_by = F.struct("_category", *numbers)
+                rows = salted_lookup(rows, stash(codes), ["_category"], "_n_rows", spread_by)
+            df = rows.drop("_category", "_n_rows")
         names = [code_column(column) for column in self.columns]
         return df.withColumns({
             **{name: F.coalesce(name, F.lit(FALLBACK_CODE)) for name in names},

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmark.functions.numeric import total
+
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -14,13 +17,28 @@ _ROWS_PER_SALT = 256
 
 
 def localize_if_small(df: DataFrame) -> DataFrame:
-    """The same rows as an in-memory relation if they fit the broadcast limits, else `df` itself."""
+    """The same rows as an in-memory relation if they fit the broadcast limits, else `df` itself.
+
+    An executor measures the rows, and hands them over only if they fit.
+    """
     if df.isLocal():
         return df
-    rows = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_BROADCAST_ROWS or rows.nbytes > MAX_BROADCAST_BYTES:
+    sizes = (_size_in_bytes(df[name], kind) for name, kind in df.dtypes)
+    n_bytes = F.coalesce(F.sum(total(sizes)), F.lit(0))
+    fits = (F.count("*") <= MAX_BROADCAST_ROWS) & (n_bytes <= MAX_BROADCAST_BYTES)
+    packed = df.limit(MAX_BROADCAST_ROWS + 1).agg(F.when(fits, F.collect_list(F.struct("*"))))
+    rows = packed.toArrow()[0][0]
+    if not rows.is_valid:
         return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return df.sparkSession.createDataFrame(pa.Table.from_struct_array(rows.values), df.schema)
+
+
+def _size_in_bytes(value: Column, kind: str) -> Column:
+    if kind.startswith(("array", "map", "struct")):
+        value = F.to_json(value)
+    elif kind not in ("string", "binary"):
+        return F.lit(8)
+    return F.coalesce(F.octet_length(value).cast("bigint"), F.lit(0)) + 8
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.functions.error_metrics import varies
-from hearthmark.functions.numeric import zero_if_missing
-from hearthmark.operators.reshaping import for_every_column, small_table, stack_numbers
+from hearthmark.operators.reshaping import for_every_column, small_table
 
 _SCHEMA = "position int, feature_name string, mean_value double, scale_value double"
 
@@ -24,16 +23,29 @@ def scaling_statistics(df: DataFrame, features: Sequence[str]) -> DataFrame:
     Missing values count as 0, and `n_filled` says how many there were. A constant feature has
     scale 1.
     """
-    raw = F.col("value")
-    filled = zero_if_missing(raw)
-    statistics = (
-        stack_numbers(df, features)
-        .groupBy("column_name")
-        .agg(
-            F.count_if(raw.isNull() | F.isnan(raw)).alias("n_filled"),
-            F.when(varies(filled), F.avg(filled)).otherwise(F.min(filled)).alias("mean_value"),
-            F.when(varies(filled), F.stddev_pop(filled)).otherwise(1.0).alias("scale_value"),
-        )
+    filled = [_filled(name) for name in features]
+    missing = [f"double(`{name}` IS NULL OR isnan(`{name}`))" for name in features]
+    vector = array_to_vector(F.expr(f"array({', '.join(filled + missing)})"))
+    summary = Summarizer.metrics("count", "sum", "mean", "variance", "min", "max").summary(vector)
+    # Grouping leaves no row for an empty table, where a summary of nothing would fail.
+    summaries = df.groupBy(F.lit("all")).agg(summary.alias("summary"))
+
+    def per_feature(metric: str, start: int = 0) -> Column:
+        values = vector_to_array(F.col("summary")[metric])
+        return F.slice(values, start + 1, len(features)).alias(metric)
+
+    cells = F.arrays_zip(
+        F.lit(list(features)).alias("column_name"),
+        per_feature("sum", len(features)),
+        *map(per_feature, ("mean", "variance", "min", "max")),
+    )
+    n_rows, varies = F.col("count"), F.col("min") < F.col("max")
+    deviation = F.sqrt(F.col("variance") * (n_rows - 1) / n_rows)
+    statistics = summaries.select("summary.count", F.inline(cells)).select(
+        "column_name",
+        F.round("sum").cast("bigint").alias("n_filled"),
+        F.when(varies, F.col("mean")).otherwise(F.col("min")).alias("mean_value"),
+        F.when(varies, deviation).otherwise(1.0).alias("scale_value"),
     )
     return (
         for_every_column(statistics, features)
@@ -42,6 +54,11 @@ def scaling_statistics(df: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def _filled(name: str) -> str:
+    # One SQL expression is built many times faster than the same from Column operators.
+    return f"coalesce(nanvl(double(`{name}`), 0D), 0D)"
+
+
 @dataclass(frozen=True)
 class Scaling:
     """The learned mean and scale of each feature, in the order that models see the features."""
@@ -61,9 +78,8 @@ class Scaling:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vector `features`, on the learned scale; a missing value is scaled as a 0."""
-        # One SQL expression is built many times faster than the same from Column operators.
         scores = ", ".join(
-            f"(coalesce(nanvl(double(`{name}`), 0D), 0D) - {mean:.17e}) / {scale:.17e}"
+            f"({_filled(name)} - {mean:.17e}) / {scale:.17e}"
             for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
         )
         return df.withColumn("features", array_to_vector(F.expr(f"array({scores})")))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.markets import CRORE, MARKETS
+from hearthmark.operators.lookups import localize_if_small
 from hearthmark.operators.quantiles import quantiles_of_counts, value_counts
 from hearthmark.operators.reshaping import union_all
 from hearthmark.operators.statistics import price_range
@@ -42,13 +43,15 @@ def market_rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("area").isNotNull() & (F.col("price") > 0) & (F.col("sqft") > 0))
 
     keys = ["market", "area"]
-    areas = homes.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"), F.avg("price").alias("mean_price")
+    areas = localize_if_small(
+        homes.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.avg("price").alias("mean_price"))
     )
+    n_areas = areas.count() if areas.isLocal() else None
     rates = value_counts(homes, keys, F.col("price") / F.col("sqft"))
+    of_markets = quantiles_of_counts(rates, ["market"], {"market_rate": 0.5}, len(MARKETS))
     return (
-        areas.join(quantiles_of_counts(rates, keys, {"median_rate": 0.5}), keys)
-        .join(quantiles_of_counts(rates, ["market"], {"market_rate": 0.5}), "market")
+        areas.join(quantiles_of_counts(rates, keys, {"median_rate": 0.5}, n_areas), keys)
+        .join(F.broadcast(of_markets), "market")
         .withColumn("rate_index", F.try_divide(100 * F.col("median_rate"), F.col("market_rate")))
         .drop("market_rate")
     )

@@ -8,8 +8,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmark.models.base import Model
 from hearthmark.operators.reshaping import small_table
@@ -92,6 +94,18 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counting_rows(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them are ever computed."""
+    n_rows = df.sparkSession.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def count(values: pa.Array) -> pa.Array:
+        n_rows.add(len(values))
+        return pa.repeat(True, len(values))
+
+    return df.where(count.asNondeterministic()(df.columns[0])), n_rows
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()

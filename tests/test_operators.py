@@ -155,8 +155,8 @@ def test_a_sample_ignores_copies_order_and_the_shortcut(spark, monkeypatch):
     assert sample(ids, seed=1) != expected
     hot_copies = spark.range(2500).select(F.lit(expected[0]).cast("long").alias("id"))
     assert sample(union_all([hot_copies, ids]).repartition(7)) == expected
-    monkeypatch.setattr(sampling, "_OVERSAMPLING", 0.1)
-    assert sample(ids) == expected
+    monkeypatch.setattr(sampling, "_OVERSAMPLING", 1)
+    assert sample(ids.union(ids)) == expected
     assert sample(spark.range(3)) == [0, 1, 2]
 
 

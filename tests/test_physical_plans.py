@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthmark import plans
+from hearthmark.operators.lookups import localize_if_small, salted_lookup
+from hearthmark.operators.sampling import sample_rows
+from hearthmark.operators.scaling import scaling_statistics
 from hearthmark.sources.tables import read_spread, read_table
-from tests.helpers import executed_plan
+from tests.helpers import counting_rows, executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +62,39 @@ def test_term_weights_clean_each_text_once_and_stay_in_the_jvm(spark, many_files
     plan = weights._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace") == plan.count("aggregate(") == 1
     assert "Python" not in executed_plan(weights)
+
+
+def test_rate_medians_share_one_scan_of_each_market(spark, small_data):
+    assert executed_plan(plans.market_rate_comparison(spark, small_data)).count("FileScan") == 2
+
+
+def test_scaling_summarises_rows_without_multiplying_them(spark, many_files):
+    listings = read_table(spark, many_files, "listings")
+    plan = executed_plan(scaling_statistics(listings, ["bhk", "parking"]))
+    assert not re.search("Expand|Generate", plan[plan.rindex("Aggregate(") :])
+
+
+def test_a_sample_takes_one_scan(spark):
+    rows, n_read = counting_rows(spark.range(5000))
+    assert sample_rows(rows, "id", 100).count() == 100
+    assert n_read.value == 5000
+
+
+def test_a_salted_lookup_spreads_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    counts = rows.groupBy("key").count().where("key != 1")
+    joined = salted_lookup(rows, counts, ["key"], "count", F.col("id"))
+    assert dict(joined.groupBy("count").agg(F.count("*")).collect()) == {
+        None: 1, 1: 29_999, 30_000: 30_000,
+    }
+    sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
+    assert max(size for _, size in sizes) < 12_000
+
+
+def test_wide_rows_are_not_brought_into_memory(spark):
+    wide = spark.range(40).withColumn("text", F.repeat(F.col("id").cast("string"), 1 << 20))
+    assert localize_if_small(wide) is wide
+    assert localize_if_small(wide.where("id < 0")).isLocal()
