@@ -4,10 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from hearthmark import plans, streaming
+from hearthmark.functions.splits import DEFAULT_SEED, TEST_SHARE, FitScope
 from hearthmark.models.catalog import FULL, QUICK
 from hearthmark.session import build_session
 
@@ -60,6 +62,17 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
                 default=FULL,
                 help="train with few trees and epochs",
             )
+        elif name == "options":
+            parser.add_argument(
+                "--test-share", type=float, default=TEST_SHARE, help="default: %(default)s"
+            )
+            parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="of the split")
+            parser.add_argument(
+                "--fit-on",
+                choices=get_args(FitScope),
+                default="all",
+                help="the rows that the preprocessing learns from",
+            )
         elif isinstance(parameter.default, int):
             parser.add_argument(
                 option, type=int, default=parameter.default, help="default: %(default)s"

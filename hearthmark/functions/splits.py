@@ -4,6 +4,8 @@ They need no shuffle, keep all copies of a row together, and depend neither on t
 partitioning of the rows nor on tasks being retried.
 """
 
+from typing import Literal, TypedDict
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,20 @@ TRAIN = "train"
 VALIDATION = "validation"
 TEST = "test"
 
+FitScope = Literal["all", "train"]
+
+
+class TrainingOptions(TypedDict, total=False):
+    """What every training job accepts.
+
+    `test_share` of the listings are held out, drawn with `seed`. `fit_on="train"` keeps them out
+    of the preprocessing too; by default it sees them, without their prices.
+    """
+
+    test_share: float
+    seed: int
+    fit_on: FitScope
+
 
 def uniform_draw(key: Column, purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """A number in [0, 1) for each key. Draws for different purposes are independent."""
@@ -36,6 +52,13 @@ def split_name(
     )
 
 
+def in_scope(fit_on: FitScope) -> Column:
+    """Whether preprocessing may learn from a row, by its `split_name`."""
+    if fit_on not in ("all", TRAIN):
+        raise ValueError(f"fit_on must be 'all' or 'train', not {fit_on!r}")
+    return F.lit(True) if fit_on == "all" else F.col("split_name") != TEST
+
+
 def train_or_test(split: Column) -> Column:
     """The split as models without early stopping see it: they also learn from validation rows."""
     return F.when(split == TEST, TEST).otherwise(TRAIN)

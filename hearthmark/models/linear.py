@@ -1,82 +1,116 @@
 """Linear models with an unpenalised intercept.
 
-All use Spark ML's normal equation solver: the executors sum the products of the features in one
-pass, and the solver works on that small matrix.
+The executors sum the products of the features in one pass, and the model is solved from that small
+matrix. The sums of several folds add up, so a whole cross-validation also takes one pass.
 """
 
+import json
 import logging
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.error_metrics import mean_huber_loss
-from hearthmark.models.base import label_statistics
+from hearthmark.operators.moments import Moments, moments_of
+from hearthmark.sources.storage import StoragePath
 
 logger = logging.getLogger(__name__)
 
-# A penalty too small to move a unique solution. Among the many solutions that collinear features
-# allow, it picks the one with the smallest coefficients.
-_VANISHING_PENALTY = 1e-11
+# Directions with less than this share of the greatest variance count as collinear.
+_COLLINEAR = 1e-12
+_LASSO_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    fitted: LinearRegressionModel
+    coefficients: np.ndarray
+    intercept: float
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return self.fitted.transform(df)
+        values = df.withColumn("_values", vector_to_array(F.col("features")))
+        return values.withColumn("prediction", F.expr(self.formula("_values"))).drop("_values")
+
+    def formula(self, array: str) -> str:
+        """The prediction as a SQL expression over an array column of the features."""
+        terms = (f"{array}[{i}] * {weight:.17e}" for i, weight in enumerate(self.coefficients))
+        return " + ".join([f"{self.intercept:.17e}", *terms])
 
     def importances(self, spark: SparkSession) -> np.ndarray:
         """The absolute coefficients, which are comparable if the features are standardised."""
-        return np.abs(self.fitted.coefficients.toArray())
+        return np.abs(self.coefficients)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.fitted.save(path)
+        saved = {"coefficients": self.coefficients.tolist(), "intercept": self.intercept}
+        StoragePath(spark, f"{path}/linear.json").write_bytes(json.dumps(saved).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(LinearRegressionModel.load(path))
+        saved = json.loads(StoragePath(spark, f"{path}/linear.json").read_bytes())
+        return cls(np.array(saved["coefficients"]), saved["intercept"])
 
 
-@dataclass(frozen=True)
-class LeastSquares:
-    """Minimises the sum of squared errors. Features may be collinear."""
+class MomentRegressor(ABC):
+    """A regressor that needs nothing of the rows but their moments."""
 
     def fit(self, rows: DataFrame) -> LinearModel:
-        return _solve(rows, regParam=_VANISHING_PENALTY * label_statistics(rows).std)
+        return self.solve(moments_of(rows))
+
+    def solve(self, moments: Moments) -> LinearModel:
+        covariance, means = moments.covariance, moments.means
+        coefficients = self._coefficients(covariance[:-1, :-1], covariance[-1, :-1], moments.weight)
+        return LinearModel(coefficients, float(means[-1] - means[:-1] @ coefficients))
+
+    @abstractmethod
+    def _coefficients(self, among: np.ndarray, with_label: np.ndarray, n_rows: float) -> np.ndarray:
+        """Solve from the covariances among the features, and those with the label."""
 
 
 @dataclass(frozen=True)
-class Ridge:
+class LeastSquares(MomentRegressor):
+    """Minimises the sum of squared errors.
+
+    Of the many solutions that collinear features allow, it takes the one with the smallest
+    standardised coefficients.
+    """
+
+    def _coefficients(self, among: np.ndarray, with_label: np.ndarray, n_rows: float) -> np.ndarray:
+        scales = np.sqrt(np.where(among.diagonal() > 0, among.diagonal(), 1))
+        correlations = among / np.outer(scales, scales)
+        return np.linalg.lstsq(correlations, with_label / scales, rcond=_COLLINEAR)[0] / scales
+
+
+@dataclass(frozen=True)
+class Ridge(MomentRegressor):
     """Minimises the sum of squared errors plus `alpha` times the sum of squared coefficients."""
 
     alpha: float
 
-    def fit(self, rows: DataFrame) -> LinearModel:
-        # Spark ML averages the errors, and divides an L2 penalty by the label's deviation.
-        labels = label_statistics(rows)
-        return _solve(rows, regParam=self.alpha * labels.std / labels.n_rows, standardization=False)
+    def _coefficients(self, among: np.ndarray, with_label: np.ndarray, n_rows: float) -> np.ndarray:
+        return np.linalg.solve(among + self.alpha / n_rows * np.eye(len(among)), with_label)
 
 
 @dataclass(frozen=True)
-class Lasso:
+class Lasso(MomentRegressor):
     """Minimises half the mean squared error plus `alpha` times the sum of absolute coefficients."""
 
     alpha: float
     max_iterations: int
 
-    def fit(self, rows: DataFrame) -> LinearModel:
-        return _solve(
-            rows,
-            regParam=self.alpha,
-            elasticNetParam=1.0,
-            standardization=False,
-            maxIter=self.max_iterations,
-        )
+    def _coefficients(self, among: np.ndarray, with_label: np.ndarray, n_rows: float) -> np.ndarray:
+        coefficients = np.zeros(len(among))
+        for _ in range(self.max_iterations):
+            before = coefficients.copy()
+            for i in np.flatnonzero(among.diagonal() > 0):
+                pull = with_label[i] - among[i] @ coefficients + among[i, i] * coefficients[i]
+                coefficients[i] = (pull - min(max(pull, -self.alpha), self.alpha)) / among[i, i]
+            if np.abs(coefficients - before).max() <= _LASSO_TOLERANCE * np.abs(before).max():
+                break
+        return coefficients
 
 
 @dataclass(frozen=True)
@@ -91,22 +125,15 @@ class Huber:
     tolerance: float = 1e-5
 
     def fit(self, rows: DataFrame) -> LinearModel:
-        penalty = _VANISHING_PENALTY * label_statistics(rows).std
         error = F.col("label") - F.col("prediction")
         weight = self.threshold / F.greatest(F.abs(error), F.lit(self.threshold))
 
-        weighted, previous_loss = rows.withColumn("weight", F.lit(1.0)), float("inf")
+        model, previous_loss = LeastSquares().fit(rows), float("inf")
         for _ in range(self.max_iterations):
-            model = _solve(weighted, regParam=penalty, weightCol="weight")
             scored = model.transform(rows)
             loss = scored.agg(mean_huber_loss(error, self.threshold)).first()[0]
             if loss >= previous_loss * (1 - self.tolerance):
                 return model
-            weighted, previous_loss = scored.withColumn("weight", weight).drop("prediction"), loss
+            model, previous_loss = LeastSquares().solve(moments_of(scored, weight)), loss
         logger.warning("the Huber loss was still falling after %d refits", self.max_iterations)
         return model
-
-
-def _solve(rows: DataFrame, **settings: object) -> LinearModel:
-    estimator = LinearRegression(solver="normal", tol=1e-12, maxIter=5000).setParams(**settings)
-    return LinearModel(estimator.fit(rows))

@@ -1,9 +1,11 @@
 """From main-market listings to the standardised feature vectors that the models learn from."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal, Self
+from typing import Self, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,10 +98,8 @@ class ListingPreprocessing:
 def prepare_listings(
     listings: DataFrame,
     stop_words: DataFrame,
-    fit_on: Literal["all", "train"] = "all",
     include_leaky: bool = False,
-    test_share: float = splits.TEST_SHARE,
-    seed: int = splits.DEFAULT_SEED,
+    **options: Unpack[splits.TrainingOptions],
 ) -> tuple[ListingPreprocessing, Examples]:
     """Fit the preprocessing, and build and split the examples of the listings with a price.
 
@@ -107,8 +107,31 @@ def prepare_listings(
     listings, so that scoring knows every listed category; `fit_on="train"` leaves out the test
     rows. `include_leaky` adds the one feature that is derived from the price.
     """
+    with _fitted(listings, stop_words, include_leaky, **options) as (preprocessing, unscaled):
+        priced = preprocessing.scaling.transform(unscaled.where(F.col("price_cr") > 0))
+        return preprocessing, Examples.store(priced, "price_cr", log_label=True)
+
+
+def fit_preprocessing(
+    listings: DataFrame, stop_words: DataFrame, **options: Unpack[splits.TrainingOptions]
+) -> ListingPreprocessing:
+    """The preprocessing of `prepare_listings` alone."""
+    with _fitted(listings, stop_words, include_leaky=False, **options) as (preprocessing, _):
+        return preprocessing
+
+
+@contextmanager
+def _fitted(
+    listings: DataFrame,
+    stop_words: DataFrame,
+    include_leaky: bool,
+    test_share: float = splits.TEST_SHARE,
+    seed: int = splits.DEFAULT_SEED,
+    fit_on: splits.FitScope = "all",
+) -> Iterator[tuple[ListingPreprocessing, DataFrame]]:
+    """The preprocessing and the unscaled features, which are cached until the block ends."""
     split = splits.split_name(F.col("listing_id"), test_share, seed=seed)
-    teaches = F.lit(True) if fit_on == "all" else F.col("split_name") != splits.TEST
+    teaches = splits.in_scope(fit_on)
     extra = (LEAKY_FEATURE,) if include_leaky else ()
 
     rows = with_row_features(listings).withColumn("split_name", split)
@@ -127,14 +150,11 @@ def prepare_listings(
         topics = Topics.fit(weighted.where(teaches), len(vocabulary))
         unscaled = topics.transform(weighted)
         scaling = Scaling.fit(unscaled.where(teaches), (*MODEL_FEATURES, *extra))
-        priced = scaling.transform(unscaled.where(F.col("price_cr") > 0))
-        examples = Examples.store(priced, "price_cr", log_label=True)
+        logger.info("built %d features from %d terms", len(scaling.features), len(vocabulary))
+        yield ListingPreprocessing(codes, vocabulary, topics, scaling), unscaled
     finally:
         weighted.unpersist()
 
-    logger.info("built %d features from %d terms", len(scaling.features), len(vocabulary))
-    return ListingPreprocessing(codes, vocabulary, topics, scaling), examples
-
 
 def _weighted(rows: DataFrame, codes: CategoryCodes, vocabulary: Vocabulary) -> DataFrame:
     return codes.transform(vocabulary.transform(rows, "clean_text"))

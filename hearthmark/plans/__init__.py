@@ -70,6 +70,7 @@ from hearthmark.plans.intake.jobs import (
     export_listings_csv,
     ingest_listing_lines,
 )
+from hearthmark.plans.markets.dashboard_run import market_dashboard_run
 from hearthmark.plans.markets.overview import market_price_summary, market_rate_comparison
 from hearthmark.plans.markets.scenarios import score_inr_scenarios, score_usd_scenarios
 from hearthmark.plans.markets.training import (
@@ -97,6 +98,10 @@ from hearthmark.plans.rules.valuation_rules import (
 from hearthmark.plans.valuation.deep_network import network_training_history, residual_network_model
 from hearthmark.plans.valuation.full_run import listing_valuation_run
 from hearthmark.plans.valuation.leaderboard import best_model_feature_importance, model_leaderboard
+from hearthmark.plans.valuation.releases import (
+    best_model_release_run,
+    retrain_with_ingested_listings,
+)
 from hearthmark.plans.valuation.scoring import merge_current_valuations, score_new_listings
 from hearthmark.plans.valuation.single_models import (
     boosted_price_model,
@@ -118,6 +123,7 @@ __all__ = [
     "best_model_actual_vs_estimate",
     "best_model_feature_importance",
     "best_model_per_metric",
+    "best_model_release_run",
     "best_model_residual_histogram",
     "boosted_price_model",
     "category_codes",
@@ -154,6 +160,7 @@ __all__ = [
     "listing_valuation_run",
     "luxury_language_price_trend",
     "luxury_price_sample",
+    "market_dashboard_run",
     "market_importance_shares",
     "market_linear_coefficients",
     "market_price_summary",
@@ -172,6 +179,7 @@ __all__ = [
     "price_histogram_by_bhk",
     "price_histograms",
     "residual_network_model",
+    "retrain_with_ingested_listings",
     "ridge_cross_validation",
     "ridge_price_model",
     "rule_price_accuracy",

@@ -1,14 +1,18 @@
 """Jobs that show the feature matrix and the split just as the main-market models get them."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions import splits
 from hearthmark.functions.listing_features import feature_kind
+from hearthmark.functions.splits import TrainingOptions
 from hearthmark.models.examples import Examples
 from hearthmark.models.listing_preprocessing import (
     MODEL_FEATURES,
     ListingPreprocessing,
+    fit_preprocessing,
     prepare_listings,
 )
 from hearthmark.operators.reshaping import small_table, vector_to_columns
@@ -16,10 +20,12 @@ from hearthmark.sources.tables import read_spread, read_table
 from hearthmark.sources.versions import job_output
 
 
-def listing_examples(spark: SparkSession, data_dir: str) -> tuple[ListingPreprocessing, Examples]:
+def listing_examples(
+    spark: SparkSession, data_dir: str, **options: Unpack[TrainingOptions]
+) -> tuple[ListingPreprocessing, Examples]:
     """The fitted preprocessing and the examples that every main-market model starts from."""
     listings = read_spread(spark, data_dir, "listings")
-    return prepare_listings(listings, read_table(spark, data_dir, "stop_words"))
+    return prepare_listings(listings, read_table(spark, data_dir, "stop_words"), **options)
 
 
 def split_listings(
@@ -39,10 +45,13 @@ def split_listings(
 
 
 def listing_feature_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    **options: Unpack[TrainingOptions],
 ) -> DataFrame:
     """Each priced listing's split, label and standardised features. Saves the preprocessing."""
-    preprocessing, examples = listing_examples(spark, data_dir)
+    preprocessing, examples = listing_examples(spark, data_dir, **options)
     with job_output(spark, output_dir, "listing_feature_matrix") as folder:
         preprocessing.save(spark, f"{folder}/preprocessing")
     rows = examples.rows.select(
@@ -54,10 +63,14 @@ def listing_feature_matrix(
     return vector_to_columns(rows, "features", preprocessing.features)
 
 
-def new_listing_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_listing_feature_matrix(
+    spark: SparkSession, data_dir: str, **options: Unpack[TrainingOptions]
+) -> DataFrame:
     """The standardised features of each distinct request, by what was learned from the listings."""
-    preprocessing, _ = listing_examples(spark, data_dir)
-    requests = read_table(spark, data_dir, "new_listings").distinct()
+    listings = read_spread(spark, data_dir, "listings")
+    stop_words = read_table(spark, data_dir, "stop_words")
+    preprocessing = fit_preprocessing(listings, stop_words, **options)
+    requests = read_table(spark, data_dir, "new_listings").dropDuplicates(["request_id"])
     rows = preprocessing.transform(requests).select("request_id", "features")
     return vector_to_columns(rows, "features", preprocessing.features)
 

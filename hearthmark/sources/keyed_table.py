@@ -1,22 +1,33 @@
 """A stored Parquet table that takes upserts."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmark.operators.ranking import latest_per_key
+from hearthmark.sources.storage import StoragePath
 from hearthmark.sources.versions import VersionedFolder
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+IDS_PER_RANGE = 1 << 22
+
+# For each key range, the names of the versions that hold its rows, oldest first.
+_Manifest = dict[str, list[str]]
+
+
+def id_range(column: str) -> Column:
+    """Key ranges for ids that are handed out in rising order."""
+    return F.floor(F.col(column) / IDS_PER_RANGE)
 
 
 class KeyedTable:
     """Holds, for every key, the merged row that is greatest in the `recency` columns.
 
-    A merge writes only its own rows, so its cost does not grow with the table; reading lays the
-    changes over the last snapshot, and every `max_changes` merges fold them into a new one. Since
+    The table is divided by `key_range`, an expression of the keys. A merge adds a layer to each
+    range that it touches. A range with over `max_layers` is rewritten as one layer, and all others
+    are left alone, so the cost of a merge follows the ranges it touches and not the table. Since
     recency alone decides, batches may come in any order and more than once. A merge that stops
     halfway publishes nothing. There must be one writer at a time.
     """
@@ -28,45 +39,68 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         recency: Sequence[str],
-        max_changes: int = 16,
+        key_range: Column | None = None,
+        max_layers: int = 16,
     ) -> None:
         self._spark = spark
+        self._path = path
         self._versions = VersionedFolder(spark, path)
         self._schema = schema
         self._keys = keys
         self._recency = recency
-        self._max_changes = max_changes
+        self._key_range = F.lit(0) if key_range is None else key_range
+        self._max_layers = max_layers
 
     def read(self) -> DataFrame:
-        """The current rows, one per key."""
-        paths = self._live_paths()
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return self._latest(rows) if len(paths) > 1 else rows
+        """The current rows, one per key. Only ranges with several layers are shuffled."""
+        manifest = self._manifest()
+        layered = [name for name, layers in manifest.items() if len(layers) > 1]
+        rows = self._scan(manifest, manifest.keys() - layered)
+        return rows.union(self._latest(self._scan(manifest, layered))) if layered else rows
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys, and update those for which it has a more recent row."""
-        self._publish(self._latest(batch.select(self._schema.names)), _CHANGES)
-        if len(self._live_paths()) > self._max_changes:
-            self.compact()
+        self._add_layer(self._latest(batch.select(self._schema.names)), self._manifest(), "changes")
+        self.compact(self._max_layers)
+
+    def compact(self, max_layers: int = 1) -> None:
+        """Rewrite each range that has more than `max_layers` layers as one."""
+        manifest = self._manifest()
+        others = {name: layers for name, layers in manifest.items() if len(layers) <= max_layers}
+        if crowded := manifest.keys() - others:
+            self._add_layer(self._latest(self._scan(manifest, crowded)), others, "folded")
+            # The layers just folded stay for one more cycle, for the reads that are under way.
+            self._versions.discard_own_versions(keep=1, needed=self._folders(manifest))
 
-    def compact(self) -> None:
-        """Fold all changes into one snapshot, which is a plain Parquet table."""
-        n_folded = len(self._live_paths())
-        self._publish(self.read(), _SNAPSHOT)
-        # The versions just folded stay for one more cycle, for the reads that are under way.
-        self._versions.discard_own_versions(keep=n_folded + 1)
+    def superseded_folders(self) -> list[str]:
+        """Folders that no current row lies in. A writer removes only those it wrote itself."""
+        needed = self._folders(self._manifest())
+        older = [version.path for version in self._versions.newest_first()][1:]
+        return [folder for folder in older if folder not in needed]
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, self._recency)
 
-    def _publish(self, rows: DataFrame, kind: str) -> None:
+    def _add_layer(self, rows: DataFrame, below: _Manifest, kind: str) -> None:
         with self._versions.publishing(kind) as folder:
-            rows.write.parquet(f"{folder}/rows")
-
-    def _live_paths(self) -> list[str]:
-        paths = []
-        for version in self._versions.newest_first():
-            paths.append(f"{version.path}/rows")
-            if version.kind == _SNAPSHOT:
-                break
-        return paths
+            ranged = rows.withColumn("key_range", self._key_range).hint("rebalance", "key_range")
+            ranged.write.parquet(f"{folder}/rows", partitionBy="key_range")
+            added = {
+                name: [*below.get(name, []), folder.rpartition("/")[2]]
+                for name in StoragePath(self._spark, f"{folder}/rows").child_names()
+                if name.startswith("key_range=")
+            }
+            manifest = StoragePath(self._spark, f"{folder}/manifest.json")
+            manifest.write_bytes(json.dumps(below | added).encode())
+
+    def _manifest(self) -> _Manifest:
+        for newest in self._versions.newest_first():
+            return json.loads(StoragePath(self._spark, f"{newest.path}/manifest.json").read_bytes())
+        return {}
+
+    def _folders(self, manifest: _Manifest) -> set[str]:
+        return {f"{self._path}/{layer}" for layers in manifest.values() for layer in layers}
+
+    def _scan(self, manifest: _Manifest, ranges: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{layer}/rows/{name}" for name in ranges for layer in manifest[name]]
+        return self._spark.read.schema(self._schema).parquet(*paths)

@@ -50,6 +50,7 @@ class StoragePath:
     """A path on whatever Hadoop file system its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -94,5 +95,11 @@ class OwnFolder(StoragePath):
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
 
+    def publish_as(self, path: str) -> None:
+        """Give the finished folder its final name, which must be free."""
+        target = StoragePath(self._spark, path)
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise FileExistsError(f"could not publish {self.path} as {path}")
+
     def remove_on_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)

@@ -66,4 +66,8 @@ def read_stream(
 def check_tables(spark: SparkSession, data_dir: str, *tables: str) -> None:
     """Raise `SchemaMismatchError` if a stored table differs from its declared schema."""
     for table in tables:
-        check_schema(table, spark.read.parquet(table_path(data_dir, table)).schema)
+        path = table_path(data_dir, table)
+        in_files = spark.read.parquet(path, recursiveFileLookup=True).columns
+        relevant = {*in_files, *SCHEMAS[table].names}
+        found = [field for field in spark.read.parquet(path).schema if field.name in relevant]
+        check_schema(table, StructType(found))

@@ -4,8 +4,9 @@ A result is written to a new version folder and becomes the current one when its
 appears. A run that stops halfway therefore leaves the earlier result current and readable.
 """
 
+import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
@@ -13,6 +14,10 @@ from pyspark.sql import SparkSession
 
 from hearthmark.sources.storage import OwnFolder, StoragePath, scratch_folder
 
+logger = logging.getLogger(__name__)
+
+OUTPUT_DIR_SETTING = "spark.hearthmark.outputDir"
+
 _MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"(\d+)-([a-z]+)-[0-9a-f]+")
 
@@ -52,10 +57,11 @@ class VersionedFolder:
             return version.path
         raise FileNotFoundError(f"nothing has been published in {self._root}")
 
-    def discard_own_versions(self, keep: int) -> None:
-        """Remove all but the newest `keep` of the versions that this very object published."""
+    def discard_own_versions(self, keep: int, needed: Container[str] = ()) -> None:
+        """Remove versions that this very object published, but the newest `keep` and `needed`."""
         for number in sorted(self._published_here)[:-keep]:
-            self._published_here.pop(number).remove()
+            if self._published_here[number].path not in needed:
+                self._published_here.pop(number).remove()
 
     def _started(self) -> list[Version]:
         names = StoragePath(self._spark, self._root).child_names()
@@ -66,9 +72,18 @@ class VersionedFolder:
         ]
 
 
+def resolve_output_dir(spark: SparkSession, output_dir: str | None) -> str:
+    """`output_dir`, else the session's setting, else a new part of the shared folder."""
+    output_dir = output_dir or spark.conf.get(OUTPUT_DIR_SETTING, None)
+    if not output_dir:
+        output_dir = scratch_folder(spark)
+        logger.warning("no output_dir or %s given; writing to %s", OUTPUT_DIR_SETTING, output_dir)
+    return output_dir
+
+
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """Where a job keeps its files: in `output_dir`, or else in a new part of the shared folder."""
-    return f"{output_dir or scratch_folder(spark)}/{job}"
+    """Where a job keeps its files."""
+    return f"{resolve_output_dir(spark, output_dir)}/{job}"
 
 
 def job_output(

@@ -16,10 +16,11 @@ from hearthmark.operators.pricing import with_base_quote
 from hearthmark.operators.reshaping import union_all
 from hearthmark.operators.statistics import price_range
 from hearthmark.plans.estimates.errors import MODEL_KEYS, settled
-from hearthmark.plans.valuation.scoring import load_pricer
+from hearthmark.plans.valuation.publishing import pinned_pricer
+from hearthmark.sources.keyed_table import id_range
 from hearthmark.sources.tables import read_stream, read_table
-from hearthmark.sources.versions import job_folder
-from hearthmark.streaming.sinks import maintain_table
+from hearthmark.sources.versions import job_folder, resolve_output_dir
+from hearthmark.streaming.sinks import append_new_keys, maintain_table
 
 
 def stream_score_new_listings(
@@ -31,14 +32,16 @@ def stream_score_new_listings(
 ) -> DataFrame:
     """Price submitted listings as they arrive, with the saved model of `score_new_listings`.
 
-    The table keeps a request's first price. Redeliveries may come months later, and leaving them
-    to the table's key spares the stream a state that would hold every request ever seen.
+    Each request is stored once. Redeliveries may come months later, and looking them up in the
+    table spares the stream a state that would hold every request ever seen. A resumed stream keeps
+    the model that it began with.
     """
-    pricer = load_pricer(spark, data_dir, output_dir, pricer_dir)
+    output_dir = resolve_output_dir(spark, output_dir)
+    folder = job_folder(spark, output_dir, "stream_score_new_listings")
+    pricer = pinned_pricer(spark, data_dir, output_dir, pricer_dir, f"{folder}/pricer")
     priced = pricer.price(read_stream(spark, data_dir, "new_listings"))
     prices = priced.select("request_id", "draft_id", *PRICE_COLUMNS)
-    folder = job_folder(spark, output_dir, "stream_score_new_listings")
-    return maintain_table(prices, folder, ["request_id"], every_seconds, keep_first=True)
+    return append_new_keys(prices, folder, "request_id", every_seconds)
 
 
 def stream_latest_scenario_quotes(
@@ -62,7 +65,7 @@ def stream_latest_scenario_quotes(
         .select(*keys, "n_requests", "latest.scenario_id", "latest.base_quote")
     )
     folder = job_folder(spark, output_dir, "stream_latest_scenario_quotes")
-    return maintain_table(sessions, folder, keys, every_seconds)
+    return maintain_table(sessions, folder, keys, every_seconds, id_range("session_id"))
 
 
 def stream_sector_price_summary(

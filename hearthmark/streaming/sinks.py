@@ -1,10 +1,16 @@
-"""Keeping a stored table current from a stream."""
+"""Keeping a stored table current from a stream.
 
-from collections.abc import Sequence
+Both sinks take in all that has arrived since the last call, and return the table in `folder`. With
+`every_seconds`, they go on at that pace until the query is stopped. The stream's progress is kept
+beside the table, and a micro-batch that is repeated after a stop neither loses nor doubles a row.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmark.sources.append_only_table import AppendOnlyTable
 from hearthmark.sources.keyed_table import KeyedTable
 
 
@@ -13,27 +19,33 @@ def maintain_table(
     folder: str,
     keys: Sequence[str],
     every_seconds: int = 0,
-    keep_first: bool = False,
+    key_range: Column | None = None,
 ) -> DataFrame:
-    """Merge all that has arrived since the last call into the table in `folder`, and return it.
+    """Upsert: a key's row from a later micro-batch replaces its earlier one."""
+
+    def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+    spark, schema = stream.sparkSession, with_batch_id(stream, 0).schema
+    table = KeyedTable(spark, f"{folder}/table", schema, keys, ["batch_id"], key_range)
+    _run(stream, folder, every_seconds, lambda *batch: table.merge(with_batch_id(*batch)))
+    return table.read().drop("batch_id")
 
-    With `every_seconds`, it goes on merging new arrivals at that pace until the query is stopped.
 
-    A key's row from a later micro-batch replaces its earlier one, unless `keep_first` is set. The
-    stream's progress is kept beside the table, and a micro-batch that is repeated after a stop
-    merges the same rows again, so no row is lost or doubled.
-    """
+def append_new_keys(stream: DataFrame, folder: str, key: str, every_seconds: int = 0) -> DataFrame:
+    """Append: a key's first row is stored, and its later ones are dropped."""
+    table = AppendOnlyTable(stream.sparkSession, f"{folder}/table", stream.schema, key)
+    _run(stream, folder, every_seconds, lambda rows, _: table.append(rows))
+    return table.read()
 
-    def with_precedence(rows: DataFrame, batch_id: int) -> DataFrame:
-        precedence = F.lit(-batch_id if keep_first else batch_id).cast("long")
-        return rows.withColumn("precedence", precedence)
 
-    schema = with_precedence(stream, 0).schema
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", schema, keys, ["precedence"])
+def _run(
+    stream: DataFrame, folder: str, every_seconds: int, write: Callable[[DataFrame, int], None]
+) -> None:
     pace = {"processingTime": f"{every_seconds} seconds"}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch_id: table.merge(with_precedence(rows, batch_id)))
+        .foreachBatch(write)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**(pace if every_seconds else {"availableNow": True}))
         .start()
@@ -42,4 +54,3 @@ def maintain_table(
         query.awaitTermination()
     finally:
         query.stop()
-    return table.read().drop("precedence")

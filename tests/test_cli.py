@@ -27,3 +27,9 @@ def test_training_jobs_use_the_full_settings_unless_told_otherwise():
 def test_jobs_that_write_files_need_an_output_folder():
     with pytest.raises(SystemExit):
         build_parser().parse_args(["export_listings_csv", "--data-dir", "in"])
+
+
+def test_training_jobs_take_the_split_options():
+    split = ["--test-share", "0.3", "--seed", "7", "--fit-on", "train"]
+    options = build_parser().parse_args(["ridge_price_model", "--data-dir", "in", *split])
+    assert (options.test_share, options.seed, options.fit_on) == (0.3, 7, "train")

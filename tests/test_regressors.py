@@ -1,5 +1,7 @@
 """Linear and tree models on made-up rows, against closed forms and optimality conditions."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from hearthmark.models.comparison import cross_validate
 from hearthmark.models.linear import Huber, Lasso, LeastSquares, Ridge
 from hearthmark.models.persistence import load_model, save_model
 from hearthmark.models.trees import GradientBoosting, RandomForest
-from tests.helpers import labelled_rows, predictions_of, r2_of, to_pandas
+from tests.helpers import counting_rows, labelled_rows, predictions_of, r2_of, to_pandas
 
 RANDOM = np.random.default_rng(1)
 N_ROWS = 600
@@ -33,7 +35,7 @@ def test_least_squares_copes_with_collinear_and_constant_features(rows):
 def test_least_squares_recovers_the_weights_of_the_usd_price_rule(spark):
     weights = np.array(list(USD_RULE_WEIGHTS.values()))
     houses = RANDOM.random((200, len(weights))) * [4000, 7, 5, 60, 10, 30, 1, 4]
-    fitted = LeastSquares().fit(labelled_rows(spark, houses, 300_000 + houses @ weights)).fitted
+    fitted = LeastSquares().fit(labelled_rows(spark, houses, 300_000 + houses @ weights))
     np.testing.assert_allclose([*fitted.coefficients, fitted.intercept], [*weights, 300_000])
 
 
@@ -41,13 +43,13 @@ def test_ridge_penalises_against_the_sum_of_squares(rows):
     centred = FEATURES - FEATURES.mean(axis=0)
     expected = np.linalg.solve(centred.T @ centred + 50 * np.eye(6), centred.T @ LABELS)
     model = Ridge(alpha=50).fit(rows)
-    np.testing.assert_allclose(model.fitted.coefficients.toArray(), expected, atol=1e-5)
+    np.testing.assert_allclose(model.coefficients, expected, atol=1e-5)
     assert (LABELS - predictions_of(model, rows)).mean() == pytest.approx(0, abs=1e-9)
 
 
 def test_lasso_meets_the_optimality_conditions(rows):
     model = Lasso(alpha=0.1, max_iterations=5000).fit(rows)
-    coefficients = model.fitted.coefficients.toArray()
+    coefficients = model.coefficients
     pull = FEATURES.T @ (LABELS - predictions_of(model, rows)) / N_ROWS
     is_kept = coefficients != 0
     assert not is_kept[3]
@@ -99,18 +101,46 @@ def test_boosting_steps_by_its_rate_and_credits_the_error_each_feature_removes(s
     np.testing.assert_allclose(model.importances(spark), removed / removed.sum())
 
 
-def test_a_forest_of_groves_is_the_mean_of_distinct_bounded_trees(rows):
+def test_a_forest_of_groves_is_the_mean_of_distinct_trees(rows):
     forest = RandomForest(
-        n_trees=7, max_depth=15, min_rows_per_leaf=2, features_per_split="sqrt",
-        max_leaves=20, n_groves=3,
+        n_trees=7, max_depth=15, min_rows_per_leaf=2, features_per_split="sqrt", n_groves=3
     ).fit(rows)
     trees = [tree for grove in forest.groves for tree in grove.trees]
     by_tree = np.array([predictions_of(tree, rows) for tree in trees])
     assert len(np.unique(by_tree, axis=0)) == 7
-    assert max(tree.numNodes for tree in trees) < 2 * 20
     np.testing.assert_allclose(predictions_of(forest, rows), by_tree.mean(axis=0))
 
 
+def test_leaves_stay_small_on_many_rows(spark, tmp_path):
+    features = np.random.default_rng(0).random((24_000, 3))
+    rows = labelled_rows(spark, features, features.sum(axis=1))
+    forest = RandomForest(n_trees=2, max_depth=15, min_rows_per_leaf=2, features_per_split="all")
+    tree = replace(forest, n_groves=1).fit(rows).groves[0].trees[0]
+    tree.save(f"{tmp_path}/tree")
+    leaves = to_pandas(spark.read.parquet(f"{tmp_path}/tree/data").where("leftChild < 0"))
+    assert len(leaves) > 2000
+    assert leaves["rawCount"].min() == 2
+
+
+@pytest.mark.parametrize(
+    "regressor",
+    [
+        RandomForest(4, max_depth=4, min_rows_per_leaf=2, features_per_split="sqrt", n_groves=2),
+        GradientBoosting(n_trees=2, max_depth=3, learning_rate=0.3, row_share=0.5),
+    ],
+)
+def test_trees_do_not_depend_on_how_the_rows_are_partitioned(rows, regressor):
+    one, many = (predictions_of(regressor.fit(rows.repartition(n)), rows) for n in (1, 7))
+    np.testing.assert_array_equal(one, many)
+
+
+@pytest.mark.parametrize("regressor", [LeastSquares(), Ridge(1.0), Lasso(0.01, 100)])
+def test_linear_cross_validation_takes_one_pass_to_fit_and_one_to_score(rows, tmp_path, regressor):
+    counted, n_read = counting_rows(rows.repartition(8))
+    cross_validate(regressor, counted, f"{tmp_path}/folds")
+    assert 2 * N_ROWS <= n_read.value < 2.5 * N_ROWS
+
+
 def test_cross_validation_predicts_each_fold_from_the_others(spark, rows, tmp_path):
     scores = cross_validate(LeastSquares(), rows, f"{tmp_path}/folds").collect()
     written = to_pandas(spark.read.parquet(f"{tmp_path}/folds")).sort_values("listing_id")

@@ -10,16 +10,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hearthmark import plans, streaming
+from hearthmark.models.listing_pricer import ListingPricer
 from hearthmark.plans.sql_statements import sql_statement
+from hearthmark.plans.valuation.publishing import Release, publish
+from hearthmark.sources.append_only_table import AppendOnlyTable
 from hearthmark.sources.keyed_table import KeyedTable
 from hearthmark.sources.versions import current_output
 from tests.helpers import assert_same_rows, read_pandas, run_duckdb, to_pandas
 
 
-def deliver(source_dir: str, target_dir: Path, table: str, part: int, n_parts: int = 2) -> None:
+def deliver(
+    source_dir: str, target: Path, table: str, part: int, n_parts: int = 2, day: int | None = None
+) -> None:
     """Let every `n_parts`-th row of a table arrive as one file, the last row first."""
     rows = pq.read_table(f"{source_dir}/{table}.parquet")
-    folder = target_dir / f"{table}.parquet"
+    folder = target / f"{table}.parquet" / ("" if day is None else f"day={day}")
     folder.mkdir(parents=True, exist_ok=True)
     chosen = np.arange(part, rows.num_rows, n_parts)[::-1]
     # Streams ignore names with a leading underscore, and so never see a half-written file.
@@ -29,14 +34,17 @@ def deliver(source_dir: str, target_dir: Path, table: str, part: int, n_parts: i
 
 def run_and_stop_after_merging(monkeypatch, job, *arguments) -> None:
     """Stop a stream when a micro-batch is in the table but not yet recorded as done."""
-    merge = KeyedTable.merge
 
-    def merge_and_stop(table, batch):
-        merge(table, batch)
-        raise RuntimeError("stopped for the test")
+    def and_stop(write):
+        def write_and_stop(table, batch):
+            write(table, batch)
+            raise RuntimeError("stopped for the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "merge", merge_and_stop)
+        return write_and_stop
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(KeyedTable, "merge", and_stop(KeyedTable.merge))
+        patch.setattr(AppendOnlyTable, "append", and_stop(AppendOnlyTable.append))
         job(*arguments)
 
 
@@ -68,17 +76,40 @@ def test_merging_keeps_each_drafts_latest_request(spark, odd_data, scored, tmp_p
     expected = latest.merge(prices).sort_values("draft_id")
 
     for n_batches in (4, 1):
-        table = plans.merge_current_valuations(spark, odd_data, str(tmp_path), scored[1], n_batches)
+        output_dir = f"{tmp_path}/{n_batches}"
+        table = plans.merge_current_valuations(spark, odd_data, output_dir, scored[1], n_batches)
         assert_same_rows(table, spark.createDataFrame(expected[table.columns], table.schema))
 
 
+def test_merging_prices_only_what_is_new(spark, small_data, scored, tmp_path, monkeypatch):
+    price, n_priced = ListingPricer.price, []
+
+    def count_and_price(pricer, homes):
+        n_priced.append(homes.count())
+        return price(pricer, homes)
+
+    arguments = (spark, str(tmp_path / "in"), str(tmp_path / "out"), scored[1], 1)
+    expected = plans.merge_current_valuations(spark, small_data, None, scored[1], 1)
+    monkeypatch.setattr(ListingPricer, "price", count_and_price)
+    for day in (0, 1):
+        deliver(small_data, tmp_path / "in", "new_listings", day, day=day)
+        plans.merge_current_valuations(*arguments)
+    assert_same_rows(plans.merge_current_valuations(*arguments), expected)
+    drafts = read_pandas(small_data, "new_listings")["draft_id"]
+    assert n_priced == [drafts[day::2].nunique() for day in (0, 1)]
+
+
 def test_streamed_prices_equal_batch_prices(spark, small_data, scored, tmp_path, monkeypatch):
-    arguments = (spark, str(tmp_path / "in"), str(tmp_path / "out"), scored[1])
-    deliver(small_data, tmp_path / "in", "new_listings", 0)
-    run_and_stop_after_merging(monkeypatch, streaming.stream_score_new_listings, *arguments)
-    # All requests arrive now, half of them for the second time.
-    deliver(small_data, tmp_path / "in", "new_listings", 0, n_parts=1)
-    assert_same_rows(streaming.stream_score_new_listings(*arguments), scored[0])
+    arguments = (spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    job = streaming.stream_score_new_listings
+    deliver(small_data, tmp_path / "in", "new_listings", 0, day=0)
+    run_and_stop_after_merging(monkeypatch, job, *arguments, scored[1])
+    # All requests arrive now, half of them for the second time, and the stream keeps its model.
+    deliver(small_data, tmp_path / "in", "new_listings", 0, n_parts=1, day=1)
+    publish(spark, str(tmp_path / "out"), Release("A newer model", f"{tmp_path}/elsewhere"))
+    assert_same_rows(job(*arguments), scored[0])
+    stored = pq.read_table(tmp_path / "out" / job.__name__ / "table")["request_id"].to_pylist()
+    assert sorted(stored) == sorted(to_pandas(scored[0])["request_id"])
 
 
 @pytest.mark.parametrize(
@@ -98,7 +129,7 @@ def test_stream_resumes_without_losing_or_doubling(
 
     def deliver_third(part):
         for table in tables:
-            deliver(small_data, arrivals, table, part, n_parts=3)
+            deliver(small_data, arrivals, table, part, n_parts=3, day=part)
 
     deliver_third(2)
     job(*arguments)

@@ -8,13 +8,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hearthmark import plans
+from hearthmark.sources.append_only_table import AppendOnlyTable
 from hearthmark.sources.csv_lines import parse_csv_lines
 from hearthmark.sources.files import read_csv
 from hearthmark.sources.keyed_table import KeyedTable
 from hearthmark.sources.schemas import LISTING_RECORD, SCHEMAS, SchemaMismatchError
 from hearthmark.sources.storage import scratch_folder, shared_folder
-from hearthmark.sources.tables import read_spread, read_table
-from hearthmark.sources.versions import VersionedFolder, current_output
+from hearthmark.sources.tables import check_tables, read_spread, read_table
+from hearthmark.sources.versions import (
+    OUTPUT_DIR_SETTING,
+    VersionedFolder,
+    current_output,
+    resolve_output_dir,
+)
 from tests.helpers import assert_same_rows, executed_plan
 from tests.made_up_tables import csv_line
 
@@ -148,10 +154,10 @@ class TestKeyedTable:
         schema = spark.createDataFrame([], self.SCHEMA).schema
         return KeyedTable(spark, str(path), schema, ["key"], ["time"], **settings)
 
-    @pytest.mark.parametrize("max_changes", [1, 16])
+    @pytest.mark.parametrize("max_layers", [1, 16])
     @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
-    def test_recency_alone_decides(self, spark, tmp_path, order, max_changes):
-        table = self.open(spark, tmp_path, max_changes=max_changes)
+    def test_recency_alone_decides(self, spark, tmp_path, order, max_layers):
+        table = self.open(spark, tmp_path, max_layers=max_layers)
         assert table.read().count() == 0
         for number in order:
             table.merge(spark.createDataFrame(self.BATCHES[number], self.SCHEMA))
@@ -166,3 +172,53 @@ class TestKeyedTable:
         assert sorted(table.read().collect()) == self.CURRENT[:2]
         self.open(spark, tmp_path).merge(batch)
         assert sorted(table.read().collect()) == self.CURRENT
+
+    def test_compaction_leaves_untouched_key_ranges_alone(self, spark, tmp_path):
+        def merge_in_a_new_run(rows):
+            table = self.open(spark, tmp_path, key_range=F.floor(F.col("key") / 100), max_layers=2)
+            table.merge(spark.createDataFrame(rows, self.SCHEMA))
+            return table
+
+        settled = [(key, 0, "settled") for key in range(100)]
+        first_files = set(merge_in_a_new_run(settled).read().inputFiles())
+        for time in range(3):
+            table = merge_in_a_new_run([(100, time, "busy")])
+
+        assert sorted(table.read().collect()) == [*settled, (100, 2, "busy")]
+        assert first_files < set(table.read().inputFiles())
+        assert len(list(tmp_path.glob("*/rows/key_range=0"))) == 1
+        assert "Exchange" not in executed_plan(table.read())
+        assert len(table.superseded_folders()) == 3
+
+
+def test_an_append_only_table_keeps_first_rows_and_no_half_batch(spark, tmp_path):
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), "key int, note string")
+
+    table = AppendOnlyTable(spark, f"{tmp_path}/table", batch().schema, "key")
+    assert table.read().isEmpty()
+    table.append(batch((1, "first"), (1, "first"), (5, "first")))
+    with pytest.raises(PySparkException):
+        table.append(batch((3, "lost")).withColumn("note", F.raise_error("stop").cast("string")))
+    table.append(batch())
+    table.append(batch((5, "again"), (3, "first")))
+    stored = spark.read.parquet(f"{tmp_path}/table").drop("batch")
+    assert sorted(stored.collect()) == [(1, "first"), (3, "first"), (5, "first")]
+    assert "GreaterThanOrEqual(key,4)" in executed_plan(table.unseen(batch((4, ""), (9, ""))))
+
+
+def test_partition_columns_are_not_taken_for_data(spark, odd_data, tmp_path):
+    listings = read_table(spark, odd_data, "listings").withColumn("day", F.col("listing_id") % 2)
+    listings.write.parquet(f"{tmp_path}/listings.parquet", partitionBy="day")
+    check_tables(spark, str(tmp_path), "listings")
+    report = plans.export_listings_csv(spark, str(tmp_path))
+    assert report.first()["n_columns"] == 26
+    assert_same_rows(report, plans.export_listings_csv(spark, odd_data))
+
+
+def test_a_default_output_folder_is_configured_or_logged(spark, tmp_path, caplog):
+    assert resolve_output_dir(spark, None) in caplog.text
+    session = spark.newSession()
+    session.conf.set(OUTPUT_DIR_SETTING, str(tmp_path))
+    assert resolve_output_dir(session, None) == str(tmp_path)
+    assert resolve_output_dir(session, "given") == "given"
