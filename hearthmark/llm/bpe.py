@@ -120,8 +120,8 @@ def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["ids"], _SLICE_BYTES):
-                packed = batch["ids"][rows].to_pylist()
-                decoded = [shared.value.decode(np.frombuffer(ids or b"", TOKEN_ID)) for ids in packed]
+                packed = batch["ids"][rows].fill_null(b"").to_pylist()
+                decoded = [shared.value.decode(np.frombuffer(ids, TOKEN_ID)) for ids in packed]
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "decoded": decoded})
 
     rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "ids")

@@ -33,10 +33,13 @@ def prose(rng: random.Random, n_words: int, language: str = "north") -> str:
     return "".join(words).capitalize().rstrip(" ,.\n") + "."
 
 
-def table(spark: SparkSession, rows: Iterable[tuple], schema: str, partitions: int = 3) -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[tuple], schema: str, partitions: int = 3
+) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema)).repartition(partitions)
+    in_memory = spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+    return in_memory.repartition(partitions)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
@@ -44,7 +47,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
-    return df.withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in df.columns})
+    unused = [name for name in CLASHING_NAMES if name not in df.columns]
+    return df.withColumns(dict.fromkeys(unused, F.lit("extra")))
 
 
 def tuples(df: DataFrame) -> list[tuple]:

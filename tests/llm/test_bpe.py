@@ -76,7 +76,8 @@ def test_a_blank_stretch_too_long_for_the_library_round_trips(finely_cutting):
 
 def test_odd_rows_round_trip(spark, bpe, whole_text_ids):
     long_text = prose(random.Random(1), 60_000, "south")
-    rows = [(1, None), (2, ""), (3, "a <|endoftext|>"), (None, "é"), (4, long_text), *[(5, "x")] * 2]
+    rows = [(1, None), (2, ""), (3, "a <|endoftext|>"), (None, "é"), (4, long_text)]
+    rows += [(5, "x")] * 2
     encoded = encode_documents(with_clashing_columns(documents(spark, rows)), bpe)
     assert tuples(encoded) == in_order((i, whole_text_ids(text)) for i, text in rows)
     decoded = decode_documents(encoded, bpe)
