@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# 2^64 divided by the golden ratio, the usual multiplier for spreading bits.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
     """Each text as UTF-8, one at a time; null counts as empty."""
@@ -46,6 +49,17 @@ def text_slices(texts: pa.Array, target_bytes: int) -> Iterator[slice]:
         yield slice(start, end)
 
 
+def hash_rows(rows: np.ndarray) -> np.ndarray:
+    """A signed 64-bit hash of each row of a byte matrix."""
+    words = np.zeros((len(rows), -(-rows.shape[1] // 8)), "<u8")
+    words.view(np.uint8)[:, : rows.shape[1]] = rows
+    hashes = np.zeros(len(rows), np.uint64)
+    for word in words.T:
+        hashes = (hashes ^ word) * MIXER
+        hashes ^= hashes >> 29
+    return hashes.view(np.int64)
+
+
 def is_run_start(*keys: np.ndarray) -> np.ndarray:
     """Marks the first element, and each one that differs from the one before in some key."""
     starts = np.ones(len(keys[0]), bool)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from hearthmark.llm.arrays import is_run_start, offsets_of
+from hearthmark.llm.arrays import MIXER, is_run_start, offsets_of
 
 # The windows of an anchor cover `before` bytes ahead of its `position` and `after` bytes from it.
 ANCHOR = np.dtype([
@@ -24,7 +24,6 @@ ANCHOR = np.dtype([
 ])
 
 _CHUNK_BYTES = 1 << 16
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -78,17 +77,6 @@ def anchored_chunks(docs: Iterable[tuple[int, int, bytes]], windows: Windows) ->
         yield _anchor(parts, windows)
 
 
-def hash_rows(rows: np.ndarray) -> np.ndarray:
-    """A signed 64-bit hash of each row of a byte matrix."""
-    words = np.zeros((len(rows), -(-rows.shape[1] // 8)), "<u8")
-    words.view(np.uint8)[:, : rows.shape[1]] = rows
-    hashes = np.zeros(len(rows), np.uint64)
-    for word in words.T:
-        hashes = (hashes ^ word) * _MIXER
-        hashes ^= hashes >> 29
-    return hashes.view(np.int64)
-
-
 def _anchor(parts: list[tuple[int, int, int, bytes]], windows: Windows) -> Chunk:
     doc_ids, doc_keys, starts, texts = zip(*parts)
     margin = bytes(windows.min_bytes + 8)
@@ -119,7 +107,7 @@ def _lowest_places(data: np.ndarray, n_windows: int, windows: Windows) -> np.nda
     n_places = n_windows + windows.reach
     grams = np.ndarray(n_places, "<u8", data, strides=1)
     # The multiplier's trailing zeros push out the bytes beyond a short seed.
-    keys = grams * (_MIXER << 8 * max(0, 8 - windows.seed_bytes))
+    keys = grams * (MIXER << 8 * max(0, 8 - windows.seed_bytes))
     keys &= ~_LOW_HALF
     keys |= np.arange(n_places, dtype=np.uint64)
     covered = 1

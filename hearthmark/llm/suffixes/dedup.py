@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthmark.llm.arrays import is_run_start, text_slices, utf8_texts
+from hearthmark.llm.arrays import hash_rows, is_run_start, text_slices, utf8_texts
 from hearthmark.llm.broadcasting import broadcast_object
-from hearthmark.llm.suffixes.anchors import Windows, anchored_chunks, hash_rows
+from hearthmark.llm.suffixes.anchors import Windows, anchored_chunks
 from hearthmark.llm.suffixes.repeats import SPAN, covered_spans, merge_intervals, repeated_spans
 from hearthmark.llm.suffixes.runs import SuffixArray, Suffixes
 from hearthmark.llm.suffixes.seeds import Router, documents_of, recurring_seeds

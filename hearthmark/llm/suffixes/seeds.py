@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmark.llm.arrays import is_run_start, utf8_texts
-from hearthmark.llm.suffixes.anchors import Windows, anchored_chunks, hash_rows
+from hearthmark.llm.arrays import hash_rows, is_run_start, utf8_texts
+from hearthmark.llm.suffixes.anchors import Windows, anchored_chunks
 from hearthmark.llm.suffixes.runs import as_strings
 
 _CHUNKS_PER_TALLY = 16

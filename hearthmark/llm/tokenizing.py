@@ -8,12 +8,22 @@ import string
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer, pre_tokenizers
 
-from hearthmark.llm.arrays import binary_array, concatenated_ranges, offsets_of, text_bytes
+from hearthmark.llm.arrays import (
+    binary_array,
+    concatenated_ranges,
+    hash_rows,
+    offsets_of,
+    text_bytes,
+)
 from hearthmark.llm.bpe import TOKEN_ID
 
-_MAX_REMEMBERED_BYTES = 24 * 1024 * 1024
+# About two million pieces; with the slots, 150 MB in a worker.
+_MAX_REMEMBERED_IDS = 10_000_000
+_SLOTS = 1 << 23
+_KEY_BYTES = 24
 _PIECES_PER_CALL = 256
 
 _OTHER, _SPACE, _ALPHANUMERIC, _PUNCTUATION, _LETTER_LEAD, _BREAK = range(6)
@@ -45,7 +55,7 @@ class BulkTokenizer:
 
         data, text_offsets = text_bytes(texts)
         cuts = _safe_cuts(data, text_offsets)
-        numbers = self._remember(binary_array(data, cuts))
+        numbers = self._remember(data, cuts)
         starts = self._id_offsets[numbers]
         lengths = self._id_offsets[numbers + 1] - starts
         ids = self._piece_ids[concatenated_ranges(starts, lengths)]
@@ -62,27 +72,40 @@ class BulkTokenizer:
         )
 
     def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
+        """Start again with the empty piece alone, which is number 0 and fills every slot."""
+        self._number_in_slot = np.zeros(_SLOTS, np.int32)
+        self._keys = np.zeros((1, _KEY_BYTES // 8), np.uint64)
         self._piece_ids = np.empty(0, TOKEN_ID)
-        self._id_offsets = np.zeros(1, np.int64)
+        self._id_offsets = np.zeros(2, np.int64)
 
-    def _remember(self, pieces: pa.Array) -> np.ndarray:
-        """Encode the pieces that are new, and return every piece's number among the known ones."""
-        if self._pieces.nbytes > _MAX_REMEMBERED_BYTES:
+    def _remember(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Every piece's number among the known ones, after encoding those that are not known.
+
+        A piece is known if the slot that its hash names holds a piece with the same key.
+        """
+        if len(self._piece_ids) > _MAX_REMEMBERED_IDS:
             self._forget()
-        n_known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = numbered.dictionary
-        new = self._pieces[n_known:].cast(pa.large_string())
-        if len(new):
-            calls = range(0, len(new), _PIECES_PER_CALL)
-            ids = np.concatenate(
-                [self._ids(new.slice(start, _PIECES_PER_CALL).to_pylist()) for start in calls]
-            )
-            ends = np.searchsorted(offsets_of(self._token_bytes[ids]), text_bytes(new)[1][1:])
-            self._id_offsets = np.concatenate([self._id_offsets, len(self._piece_ids) + ends])
-            self._piece_ids = np.concatenate([self._piece_ids, ids])
-        return numbered.indices.to_numpy()[n_known:]
+        keys = _piece_keys(data, cuts)
+        slots = hash_rows(keys.view(np.uint8)) & (_SLOTS - 1)
+        numbers = self._number_in_slot.take(slots)
+        differs = np.bitwise_or.reduce(list((self._keys.take(numbers, axis=0) ^ keys).T))
+        missed = np.flatnonzero((differs != 0) | (np.diff(cuts) >= _KEY_BYTES))
+        if missed.size:
+            new = binary_array(data, cuts).take(missed).dictionary_encode()
+            numbers[missed] = len(self._keys) + new.indices.to_numpy()
+            self._number_in_slot[slots[missed]] = numbers[missed]
+            self._keys.resize(len(self._keys) + len(new.dictionary), keys.shape[1], refcheck=False)
+            self._keys[numbers[missed]] = keys[missed]
+            self._encode_pieces(new.dictionary.cast(pa.large_string()))
+        return numbers
+
+    def _encode_pieces(self, pieces: pa.Array) -> None:
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        calls = range(0, len(texts), _PIECES_PER_CALL)
+        ids = np.concatenate([self._ids(texts[at : at + _PIECES_PER_CALL]) for at in calls])
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), text_bytes(pieces)[1][1:])
+        self._id_offsets = np.concatenate([self._id_offsets, len(self._piece_ids) + ends])
+        self._piece_ids = np.concatenate([self._piece_ids, ids])
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast(
@@ -91,6 +114,16 @@ class BulkTokenizer:
         return np.array(encoding.ids, TOKEN_ID)
 
 
+def _piece_keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each piece's first bytes, padded with zeros and followed by its length, as 64-bit words."""
+    lengths = np.minimum(np.diff(cuts), _KEY_BYTES)
+    masks = np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 0xFF
+    keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[cuts[:-1]]
+    keys &= masks.take(lengths, axis=0)
+    keys[:, -1] = lengths
+    return keys.view(np.uint64)
+
+
 def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """The edges of the texts, and the places in them where a match of the split pattern ends."""
     kind_of_byte = np.full(256, _OTHER, np.uint8)
