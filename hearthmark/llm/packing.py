@@ -49,7 +49,7 @@ class PackingPolicy:
     sequence_length: int = 1024
     open_windows: int = 64
     max_padding: int = 8
-    merge_fan_in: int = 256
+    merge_fan_in: int = 16
 
     def __post_init__(self) -> None:
         if min(self.sequence_length, self.open_windows, self.merge_fan_in - 1) < 1:
