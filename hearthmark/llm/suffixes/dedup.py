@@ -1,5 +1,6 @@
 """The Spark job that removes every passage which also occurs earlier in the corpus."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,10 +20,11 @@ from hearthmark.llm.suffixes.seeds import Router, documents_of, recurring_seeds
 from hearthmark.sources.storage import stash
 
 _SUFFIXES_PER_RUN = 65_536
+_PARTS_PER_TASK = 3
 _SLICE_BYTES = 1 << 22
 
 # A message holds either a front-coded block, or spans that its sender has settled already.
-_MESSAGE = pa.schema({"part": pa.int64(), "block": pa.binary(), "settled": pa.binary()})
+_MESSAGE = pa.schema({"part": pa.int32(), "block": pa.binary(), "settled": pa.binary()})
 _REMOVED = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
@@ -73,15 +75,15 @@ def _cut_repeats(
     docs = docs.select(doc_id, doc_key, "text", _other_columns(docs))
 
     seeds = stash(recurring_seeds(docs.drop("row"), windows))
-    router = broadcast_object(docs.sparkSession, Router.fit(seeds, windows, suffixes_per_part))
+    router = Router.fit(seeds, windows, suffixes_per_part)
+    send_runs = partial(_send_runs, windows, broadcast_object(docs.sparkSession, router))
     seeds_of_doc = seeds.groupBy("doc_key").agg(F.collect_list("seed").alias("seeds"))
     # Both joins take the same columns of the documents, so the texts are shuffled only once.
     spans = (
         docs.join(seeds_of_doc, "doc_key")
         .sortWithinPartitions("doc_key")
-        .mapInArrow(
-            partial(_send_runs, windows, router), "part bigint, block binary, settled binary"
-        )
+        .mapInArrow(send_runs, "part int, block binary, settled binary")
+        .repartitionById(math.ceil(router.n_parts / _PARTS_PER_TASK), "part")
         .groupBy("part")
         .applyInArrow(
             lambda messages: _merge_part(windows, messages),
