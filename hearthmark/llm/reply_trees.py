@@ -16,7 +16,9 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     `tree_id`, `path_rank` from 1, `path_score`, `position` from 0 at the root, `role` and `text`.
 
     Each self-join doubles how far a message sees towards its root, so depth d takes log2(d) joins
-    up and as many down, with a constant number of values per message and no text.
+    up and as many down, with a constant number of values per message and no text. Only
+    messages that have not reached their root go on. The joins are plain sort-merge joins, which
+    adaptive execution splits where one message has very many replies.
 
     A message whose parent is null or absent is a root. Null scores are left out of the mean, and
     paths without any rank last. Of rows with the same ids, the least in (parent, score, role,
@@ -41,31 +43,28 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each message's totals from its root, and per level k its `ancestor` 2^k steps up."""
-    sums = {"n_messages": F.lit(1), "n_scores": F.col("score").isNotNull().cast("int")}
-    sums = {name: value.cast("bigint") for name, value in sums.items()}
-    sums["score_sum"] = F.coalesce("score", F.lit(0.0))
+    sums = {
+        "n_messages": F.lit(1).cast("bigint"),
+        "n_scores": F.col("score").isNotNull().cast("bigint"),
+        "score_sum": F.coalesce("score", F.lit(0.0)),
+    }
     reach = messages.withColumns({"ancestor": F.col("parent_id"), **sums})
     reach = reach.select(*_MESSAGE, "ancestor", *sums)
+    at_root = F.col("ancestor").isNull()
+    arrived, climbing = reach.where(at_root), reach.where(~at_root)
 
     jumps, n_before = [], None
     # While any message can still reach a root, each join brings one there; the rest are cycles.
-    while (n_climbing := reach.where(F.col("ancestor").isNotNull()).count()) not in (0, n_before):
-        jumps.append(reach)
+    while (n_climbing := climbing.count()) not in (0, n_before):
+        jumps.append(climbing)
         n_before = n_climbing
-        # A message that has arrived looks itself up, so that the arrived ones share no key.
-        below = reach.withColumn("target", F.coalesce("ancestor", "message_id"))
-        above = reach.select(
-            "tree_id", F.col("message_id").alias("target"), F.struct("*").alias("above")
-        )
-        step = F.when(F.col("ancestor").isNotNull(), F.col("above"))
-        reach = stash(
-            below.join(above.hint("merge"), ["tree_id", "target"], "left").select(
-                *_MESSAGE,
-                step["ancestor"].alias("ancestor"),
-                *((F.col(name) + F.coalesce(step[name], F.lit(0))).alias(name) for name in sums),
-            )
-        )
-    return reach.where(F.col("ancestor").isNull()), jumps
+        up = F.struct("ancestor", *sums).alias("up")
+        above = arrived.union(climbing).select("tree_id", F.col("message_id").alias("ancestor"), up)
+        added = [(F.col(name) + F.coalesce(f"up.{name}", F.lit(0))).alias(name) for name in sums]
+        joined = climbing.join(above.hint("merge"), ["tree_id", "ancestor"], "left")
+        reach = stash(joined.select(*_MESSAGE, "up.ancestor", *added))
+        arrived, climbing = arrived.union(reach.where(at_root)), reach.where(~at_root)
+    return arrived, jumps
 
 
 def _ranked_leaves(messages: DataFrame, totals: DataFrame, paths_per_tree: int | None) -> DataFrame:
@@ -88,7 +87,7 @@ def _ranked_leaves(messages: DataFrame, totals: DataFrame, paths_per_tree: int |
 def _with_ancestors(steps: DataFrame, jumps: DataFrame, distance: int) -> DataFrame:
     """Add to each step of a path the one that lies `distance` nearer to the root."""
     return (
-        steps.join(jumps.select(*_MESSAGE, "ancestor").hint("merge"), _MESSAGE)
+        steps.join(jumps.select(*_MESSAGE, "ancestor").hint("merge"), _MESSAGE, "left")
         .select(
             "tree_id",
             "path_rank",
