@@ -12,14 +12,16 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.llm.arrays import is_run_start, letter_points, text_slices
+from hearthmark.operators.ranking import top_k_per_group
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
+_HEATS = 31
 _SLICE_CHARS = 1 << 16
 _SLICES_PER_TALLY = 64
 _MIXER = np.uint32(0x9E3779B1)
@@ -50,19 +52,17 @@ class LanguageProfiles:
         each time. More than 1000 languages raise an error, which bounds the model.
         """
         labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-        by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
-        entries = (
-            labelled.mapInArrow(
-                partial(_count_by_language, longest_gram), "lang string, gram bigint, count bigint"
-            )
+        tally = partial(_count_by_language, longest_gram)
+        counts = (
+            labelled.mapInArrow(tally, "lang string, gram bigint, count bigint")
             .groupBy("lang", "gram")
             .agg(F.sum("count").alias("count"))
-            .withColumn("place", F.row_number().over(by_frequency))
-            .where(F.col("place") <= profile_size)
-            .limit(MAX_LANGUAGES * profile_size + 1)
-            .toArrow()
-            .sort_by("gram")
+            .withColumn("heat", F.col("gram") % _HEATS)
         )
+        # The n-grams of a language compete in heats first, so no task ranks all tasks' best.
+        for keys in (["lang", "heat"], ["lang"]):
+            counts = top_k_per_group(counts, keys, [F.desc("count"), "gram"], profile_size, "place")
+        entries = counts.limit(MAX_LANGUAGES * profile_size + 1).toArrow().sort_by("gram")
         languages, numbers = np.unique(entries["lang"].to_numpy(), return_inverse=True)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
