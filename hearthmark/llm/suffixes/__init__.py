@@ -1,5 +1,6 @@
 """Exact removal of repeated passages with a sparse suffix array, built by distributed merge sort.
 
-`anchors` chooses the suffixes, `runs` sorts and front-codes them, `loser_tree` merges the runs,
-`repeats` reads the repeated spans off the merged array, and `dedup` is the Spark job.
+`anchors` chooses the suffixes, and `seeds` finds those that can match at all. `runs` sorts and
+front-codes them, `loser_tree` merges runs, and `exchange` moves them across the cluster. `repeats`
+reads the repeated spans off the merged array, and `dedup` cuts them out of the texts.
 """

@@ -15,12 +15,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from hearthmark.llm.arrays import MIXER, is_run_start, offsets_of
 
 # The windows of an anchor cover `before` bytes ahead of its `position` and `after` bytes from it.
+# `part` is the part of the suffix array that it is bound for, once it has been routed.
 ANCHOR = np.dtype([
     ("doc_id", "<i8"),
     ("doc_key", "<i8"),
     ("position", "<i4"),
     ("before", "<i2"),
     ("after", "<i2"),
+    ("part", "<i4"),
 ])
 
 _CHUNK_BYTES = 1 << 16
@@ -93,7 +95,7 @@ def _anchor(parts: list[tuple[int, int, int, bytes]], windows: Windows) -> Chunk
     first = np.maximum(first, edges[part])
     last = np.minimum(last, edges[part + 1] - windows.min_bytes)
 
-    anchors = np.empty(len(places), ANCHOR)
+    anchors = np.zeros(len(places), ANCHOR)
     anchors["doc_id"] = np.array(doc_ids)[part]
     anchors["doc_key"] = np.array(doc_keys)[part]
     anchors["position"] = places - edges[part] + np.array(starts)[part]

@@ -1,30 +1,22 @@
 """The Spark job that removes every passage which also occurs earlier in the corpus."""
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthmark.llm.arrays import hash_rows, is_run_start, text_slices, utf8_texts
-from hearthmark.llm.broadcasting import broadcast_object
-from hearthmark.llm.suffixes.anchors import Windows, anchored_chunks
-from hearthmark.llm.suffixes.repeats import SPAN, covered_spans, merge_intervals, repeated_spans
-from hearthmark.llm.suffixes.runs import SuffixArray, Suffixes
-from hearthmark.llm.suffixes.seeds import Router, documents_of, recurring_seeds
+from hearthmark.llm.arrays import text_slices, utf8_texts
+from hearthmark.llm.suffixes.anchors import Windows
+from hearthmark.llm.suffixes.exchange import find_repeats
+from hearthmark.llm.suffixes.repeats import merge_intervals
+from hearthmark.llm.suffixes.seeds import Router, recurring_seeds
 from hearthmark.sources.storage import stash
 
-_SUFFIXES_PER_RUN = 65_536
-_PARTS_PER_TASK = 3
 _SLICE_BYTES = 1 << 22
-
-# A message holds either a front-coded block, or spans that its sender has settled already.
-_MESSAGE = pa.schema({"part": pa.int32(), "block": pa.binary(), "settled": pa.binary()})
 _REMOVED = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
@@ -76,19 +68,10 @@ def _cut_repeats(
 
     seeds = stash(recurring_seeds(docs.drop("row"), windows))
     router = Router.fit(seeds, windows, suffixes_per_part)
-    send_runs = partial(_send_runs, windows, broadcast_object(docs.sparkSession, router))
     seeds_of_doc = seeds.groupBy("doc_key").agg(F.collect_list("seed").alias("seeds"))
     # Both joins take the same columns of the documents, so the texts are shuffled only once.
     spans = (
-        docs.join(seeds_of_doc, "doc_key")
-        .sortWithinPartitions("doc_key")
-        .mapInArrow(send_runs, "part int, block binary, settled binary")
-        .repartitionById(math.ceil(router.n_parts / _PARTS_PER_TASK), "part")
-        .groupBy("part")
-        .applyInArrow(
-            lambda messages: _merge_part(windows, messages),
-            "doc_key bigint, doc_id bigint, start int, end int",
-        )
+        find_repeats(docs.join(seeds_of_doc, "doc_key"), windows, router)
         .groupBy("doc_key")
         .agg(F.collect_list(F.struct("doc_id", "start", "end")).alias("spans"))
     )
@@ -98,60 +81,6 @@ def _cut_repeats(
     )
 
 
-def _candidate_runs(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
-    """The suffixes with recurring seeds, unsorted, a bounded number at a time."""
-    parts, size = [], 0
-    for batch in batches:
-        recurring = np.sort(batch["seeds"].flatten().to_numpy())
-        for chunk in anchored_chunks(documents_of([batch]), windows):
-            seeds = hash_rows(chunk.bytes_at(0, windows.seed_bytes))
-            recurs = recurring.take(np.searchsorted(recurring, seeds), mode="clip") == seeds
-            parts.append(Suffixes.of_chunk(chunk.select(recurs), windows))
-            size += len(parts[-1])
-            if size >= _SUFFIXES_PER_RUN:
-                yield Suffixes.concatenate(parts)
-                parts, size = [], 0
-    if size:
-        yield Suffixes.concatenate(parts)
-
-
-def _send_runs(
-    windows: Windows, shared_router: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    router = shared_router.value
-    for suffixes in _candidate_runs(windows, batches):
-        run, copies = suffixes.sorted_distinct()
-        seeds = run.texts[:, : windows.seed_bytes]
-        is_crowded = router.is_crowded(seeds)
-        yield _messages(run[~is_crowded], router.parts_of_seeds(seeds[~is_crowded]), copies, router)
-
-        crowded, step = run[is_crowded], 2 * _SUFFIXES_PER_RUN // (windows.reach + 1)
-        for start in range(0, len(crowded), step):
-            run, copies = crowded[start : start + step].one_per_window().sorted_distinct()
-            yield _messages(run, router.parts_of_windows(run.texts), copies, router)
-
-
-def _messages(
-    run: Suffixes, parts: np.ndarray, copies: np.ndarray, router: Router
-) -> pa.RecordBatch:
-    order = np.argsort(parts, kind="stable")
-    messages = [
-        {"part": parts[rows[0]], "block": run[rows].front_coded()}
-        for rows in np.split(order, np.flatnonzero(is_run_start(parts[order])))[1:]
-    ]
-    if len(copies):
-        any_part = copies["doc_key"][0] % router.n_parts
-        messages.append({"part": any_part, "settled": covered_spans(copies).tobytes()})
-    return pa.RecordBatch.from_pylist(messages, _MESSAGE)
-
-
-def _merge_part(windows: Windows, messages: pa.Table) -> pa.Table:
-    spans = np.frombuffer(b"".join(messages["settled"].drop_null().to_pylist()), SPAN)
-    if blocks := messages["block"].drop_null().to_pylist():
-        spans = np.concatenate([spans, repeated_spans(SuffixArray.merge(blocks, windows), windows)])
-    return pa.table({name: np.ascontiguousarray(spans[name]) for name in SPAN.names})
-
-
 def _cut(whole_characters: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in map(batch.__getitem__, text_slices(batch["text"], _SLICE_BYTES)):

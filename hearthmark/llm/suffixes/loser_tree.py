@@ -8,8 +8,8 @@ from collections.abc import Iterator, Sequence
 _EXHAUSTED = (-1, b"")
 
 
-def merge_runs(runs: Sequence[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int]]:
-    """Yield, in sorted order, each string's run and its common prefix with the string before.
+def merge_runs(runs: Sequence[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int, bytes]]:
+    """Yield (run number, length of the prefix shared with the string before, string) in order.
 
     A run yields (length of the prefix shared with its previous string, string), all strings being
     equally long. Every node keeps the loser of its game, and how much the loser shares with that
@@ -37,7 +37,7 @@ def merge_runs(runs: Sequence[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[in
 
     winner = winners[1]
     while shared[winner] >= 0:
-        yield winner, shared[winner]
+        yield winner, shared[winner], heads[winner]
         shared[winner], heads[winner] = next(runs[winner], _EXHAUSTED)
         node = (n_runs + winner) // 2
         while node:

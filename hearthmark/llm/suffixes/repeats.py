@@ -3,29 +3,29 @@
 import numpy as np
 
 from hearthmark.llm.arrays import is_run_start
-from hearthmark.llm.suffixes.anchors import Windows
-from hearthmark.llm.suffixes.runs import SuffixArray, as_strings, common_prefixes, position_ranks
+from hearthmark.llm.suffixes.runs import Run, as_strings, common_prefixes, position_ranks
 
 SPAN = np.dtype([("doc_key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
 
-def repeated_spans(array: SuffixArray, windows: Windows) -> np.ndarray:
+def repeated_spans(run: Run) -> np.ndarray:
     """The spans covered by windows that also occur earlier.
 
     The windows that start `lead` bytes before two anchors are equal if the contexts share `lead`
     bytes and the suffixes share the rest. Each condition is an interval of one sorted order.
     """
-    anchors = array.anchors.copy()
+    windows, contexts = run.suffixes.windows, run.suffixes.contexts
+    anchors = run.suffixes.anchors.copy()
     ranks = position_ranks(anchors)
-    by_context = np.argsort(as_strings(array.contexts))
-    context_shared = common_prefixes(array.contexts[by_context])
+    by_context = np.argsort(as_strings(contexts))
+    context_shared = common_prefixes(contexts[by_context])
     context_place = np.argsort(by_context)
     least_lead, most_lead = windows.min_bytes - anchors["after"], anchors["before"].copy()
 
     anchors["after"] = 0
     for lead in range(windows.reach + 1):
         rows = np.flatnonzero((least_lead <= lead) & (lead <= most_lead))
-        suffix_class = np.cumsum(array.shared < windows.min_bytes - lead)[rows]
+        suffix_class = np.cumsum(run.shared < windows.min_bytes - lead)[rows]
         context_class = np.cumsum(context_shared < lead)[context_place[rows]]
         later = rows[_not_earliest((suffix_class << 32) | context_class, ranks[rows])]
         # The windows of one anchor all overlap, so the repeated ones form a single span.

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -21,50 +20,48 @@ _PREFIX_LENGTH = np.dtype("<i2")
 class Suffixes:
     """Anchors with the bytes of their windows.
 
-    A row of `texts` is the suffix from the anchor to the end of its last window. A row of
-    `contexts` runs backwards from the anchor to the start of its first. Both are padded with zeros.
+    A row of `keys` is the suffix from the anchor to the end of its last window, and then its
+    context, which runs backwards from the anchor to the start of its first window. Both are padded
+    with zeros.
     """
 
+    windows: Windows
     anchors: np.ndarray
-    texts: np.ndarray
-    contexts: np.ndarray
+    keys: np.ndarray
 
     @classmethod
     def of_chunk(cls, chunk: Chunk, windows: Windows) -> Self:
         texts = chunk.bytes_at(0, windows.min_bytes)
         contexts = chunk.bytes_at(-windows.reach, windows.reach)[:, ::-1]
-        return cls(
-            chunk.anchors,
-            texts * _leading(chunk.anchors["after"], windows.min_bytes),
-            contexts * _leading(chunk.anchors["before"], windows.reach),
-        )
+        keys = np.hstack([texts, contexts]) * _in_windows(chunk.anchors, windows)
+        return cls(windows, chunk.anchors, keys)
 
     @classmethod
     def concatenate(cls, parts: Sequence[Self]) -> Self:
-        fields = zip(*((part.anchors, part.texts, part.contexts) for part in parts))
-        return cls(*map(np.concatenate, fields))
+        anchors, keys = zip(*((part.anchors, part.keys) for part in parts))
+        return cls(parts[0].windows, np.concatenate(anchors), np.concatenate(keys))
 
     def __len__(self) -> int:
         return len(self.anchors)
 
     def __getitem__(self, rows: np.ndarray | slice) -> Self:
-        return type(self)(self.anchors[rows], self.texts[rows], self.contexts[rows])
-
-    def sorted_distinct(self) -> tuple[Self, np.ndarray]:
-        """A sorted run with the earliest of each set of equal suffixes, and the later anchors."""
-        ranks = position_ranks(self.anchors)
-        by_position = np.argsort(ranks)
-        keys = as_strings(np.hstack([self.texts, self.contexts])[by_position])
-        by_key = np.argsort(keys, kind="stable")
-        order = by_position[by_key]
-        anchors, ranks = self.anchors[order], ranks[order]
-        is_first = is_run_start(keys[by_key], anchors["before"], anchors["after"])
-        is_later = ranks > ranks[is_first][np.cumsum(is_first) - 1]
-        return self[order[is_first]], anchors[is_later]
+        return type(self)(self.windows, self.anchors[rows], self.keys[rows])
+
+    @property
+    def seeds(self) -> np.ndarray:
+        return self.keys[:, : self.windows.seed_bytes]
+
+    @property
+    def texts(self) -> np.ndarray:
+        return self.keys[:, : self.windows.min_bytes]
+
+    @property
+    def contexts(self) -> np.ndarray:
+        return self.keys[:, self.windows.min_bytes :]
 
     def one_per_window(self) -> Self:
         """The same windows, each as a suffix of its own that starts where the window does."""
-        width, reach = self.texts.shape[1], self.contexts.shape[1]
+        width, reach = self.windows.min_bytes, self.windows.reach
         before, after = self.anchors["before"], self.anchors["after"]
         n_windows = before + after - width + 1
         rows = np.repeat(np.arange(len(self)), n_windows)
@@ -74,39 +71,47 @@ class Suffixes:
         anchors["before"], anchors["after"] = 0, width
         passages = np.hstack([self.contexts[:, ::-1], self.texts])
         texts = sliding_window_view(passages, width, axis=1)[rows, reach + shifts]
-        return type(self)(anchors, texts, np.zeros((len(rows), reach), np.uint8))
+        return type(self)(self.windows, anchors, np.pad(texts, [(0, 0), (0, reach)]))
 
     def front_coded(self) -> bytes:
-        """A block that holds, of each sorted suffix, only what differs from the one before."""
-        width, reach = self.texts.shape[1], self.contexts.shape[1]
-        shared = common_prefixes(self.texts).astype(_PREFIX_LENGTH)
-        sections = (
-            np.array(len(self), _COUNT),
-            self.anchors,
-            shared,
-            self.contexts[_leading(self.anchors["before"], reach)],
-            self.texts[_leading(self.anchors["after"], width) & ~_leading(shared, width)],
-        )
+        """A block that holds, of each sorted key, only what differs from the one before."""
+        shared = common_prefixes(self.keys)
+        tails = self.keys[_in_tails(self.anchors, shared, self.windows)]
+        sections = np.array(len(self), _COUNT), self.anchors, shared, tails
         return zstandard.compress(b"".join(section.tobytes() for section in sections), 1)
 
 
 @dataclass(frozen=True)
-class SuffixArray:
-    """Anchors in the order of their suffixes, with what each suffix shares with the one before."""
+class Run:
+    """Suffixes in sorted order, with how many bytes each key shares with the one before."""
 
-    anchors: np.ndarray
+    suffixes: Suffixes
     shared: np.ndarray
-    contexts: np.ndarray
+
+    @classmethod
+    def sort(cls, suffixes: Suffixes) -> Self:
+        in_order = suffixes[np.argsort(as_strings(suffixes.keys), kind="stable")]
+        return cls(in_order, common_prefixes(in_order.keys))
 
     @classmethod
     def merge(cls, blocks: Sequence[bytes], windows: Windows) -> Self:
-        """Merge front-coded blocks."""
-        anchors, contexts, runs = zip(*(_open_block(block, windows) for block in blocks))
-        merged = np.fromiter(chain.from_iterable(merge_runs(runs)), np.int32)
-        sources, shared = merged.reshape(-1, 2).T
+        """Merge front-coded blocks. The order in which they arrived plays no part."""
+        anchors, runs = zip(*(_open_block(block, windows) for block in sorted(blocks)))
+        sources, shared, keys = zip(*merge_runs(runs))
         order = np.empty(len(sources), np.int64)
         order[np.argsort(sources, kind="stable")] = np.arange(len(sources))
-        return cls(np.concatenate(anchors)[order], shared.copy(), np.concatenate(contexts)[order])
+        keys = np.frombuffer(b"".join(keys), np.uint8).reshape(len(keys), -1)
+        return cls(Suffixes(windows, np.concatenate(anchors)[order], keys), np.array(shared))
+
+    def without_copies(self) -> tuple[Self, np.ndarray]:
+        """The run with only the earliest of equal suffixes, and the anchors of the later ones."""
+        anchors = self.suffixes.anchors
+        is_new = self.shared < self.suffixes.keys.shape[1]
+        is_new |= is_run_start(anchors["before"], anchors["after"])
+        groups, ranks = np.cumsum(is_new) - 1, position_ranks(anchors)
+        earliest = np.lexsort([ranks, groups])[is_new]
+        distinct = type(self)(self.suffixes[earliest], self.shared[is_new])
+        return distinct, anchors[ranks > ranks[earliest][groups]]
 
 
 def as_strings(rows: np.ndarray) -> np.ndarray:
@@ -118,7 +123,7 @@ def common_prefixes(rows: np.ndarray) -> np.ndarray:
     """How many leading bytes each row shares with the one before; the first shares none."""
     differs = np.ones((len(rows), rows.shape[1] + 1), bool)
     differs[1:, :-1] = rows[1:] != rows[:-1]
-    return differs.argmax(axis=1)
+    return differs.argmax(axis=1).astype(_PREFIX_LENGTH)
 
 
 def position_ranks(anchors: np.ndarray) -> np.ndarray:
@@ -134,13 +139,22 @@ def _leading(lengths: np.ndarray, width: int) -> np.ndarray:
     return np.arange(width, dtype=lengths.dtype) < lengths[:, None]
 
 
-def _open_block(
-    block: bytes, windows: Windows
-) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[int, bytes]]]:
+def _in_windows(anchors: np.ndarray, windows: Windows) -> np.ndarray:
+    """Marks the bytes of the keys that are not padding."""
+    of_suffixes = _leading(anchors["after"], windows.min_bytes)
+    return np.hstack([of_suffixes, _leading(anchors["before"], windows.reach)])
+
+
+def _in_tails(anchors: np.ndarray, shared: np.ndarray, windows: Windows) -> np.ndarray:
+    """Marks the bytes of the keys that a block stores."""
+    return _in_windows(anchors, windows) & ~_leading(shared, windows.min_bytes + windows.reach)
+
+
+def _open_block(block: bytes, windows: Windows) -> tuple[np.ndarray, Iterator[tuple[int, bytes]]]:
     data = zstandard.decompress(block)
     cursor = 0
 
-    def read(dtype: np.dtype, count: int) -> np.ndarray:
+    def read(dtype: np.dtype, count: int = -1) -> np.ndarray:
         nonlocal cursor
         section = np.frombuffer(data, dtype, count, cursor)
         cursor += section.nbytes
@@ -148,17 +162,14 @@ def _open_block(
 
     anchors = read(ANCHOR, read(_COUNT, 1)[0])
     shared = read(_PREFIX_LENGTH, len(anchors))
-    contexts = np.zeros((len(anchors), windows.reach), np.uint8)
-    contexts[_leading(anchors["before"], windows.reach)] = read(np.uint8, anchors["before"].sum())
-    tail_lengths = np.maximum(anchors["after"] - shared, 0)
-    return anchors, contexts, _decode(data[cursor:], shared, tail_lengths, windows.min_bytes)
-
-
-def _decode(
-    tails: bytes, shared: np.ndarray, tail_lengths: np.ndarray, width: int
-) -> Iterator[tuple[int, bytes]]:
-    suffix, start = b"", 0
-    for n_shared, end in zip(shared.tolist(), np.cumsum(tail_lengths).tolist()):
-        suffix = (suffix[:n_shared] + tails[start:end]).ljust(width, b"\0")
-        start = end
-        yield n_shared, suffix
+    is_stored = _in_tails(anchors, shared, windows)
+    tails = np.zeros(is_stored.shape, np.uint8)
+    tails[is_stored] = read(tails.dtype)
+    return anchors, _decode(shared, tails)
+
+
+def _decode(shared: np.ndarray, tails: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    key = b""
+    for n_shared, tail in zip(shared.tolist(), tails.view(f"V{tails.shape[1]}")[:, 0].tolist()):
+        key = key[:n_shared] + tail[n_shared:]
+        yield n_shared, key

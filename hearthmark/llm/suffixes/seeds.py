@@ -75,6 +75,7 @@ class Router:
         cores = seeds.sparkSession.sparkContext.defaultParallelism
         n_parts = max(8 * cores, math.ceil(n_suffixes / suffixes_per_part))
         n_ranges = min(n_parts, _MAX_RANGES)
+        n_stripes = math.ceil(n_parts / n_ranges)
 
         sampled = seeds.where(F.col("sample").isNotNull()).orderBy(F.xxhash64("seed", "doc_key"))
         sampled = sampled.limit(n_ranges * _SAMPLES_PER_RANGE).select("sample").toArrow()
@@ -85,11 +86,17 @@ class Router:
         crowded = crowded.distinct().orderBy(F.desc("total"), "seed").limit(_MAX_CROWDED_SEEDS)
         return cls(
             splitters=sample[step::step],
-            n_stripes=math.ceil(n_parts / n_ranges),
-            n_parts=n_parts,
+            n_stripes=n_stripes,
+            n_parts=n_ranges * n_stripes,
             crowded=crowded.toArrow()["seed"].to_numpy(),
         )
 
+    def band_widths(self, max_fan_out: int) -> list[int]:
+        """For each exchange, how many neighbouring parts are sent off together; at last, one."""
+        n_levels = max(1, math.ceil(math.log(self.n_parts, max_fan_out)))
+        fan_out = math.ceil(self.n_parts ** (1 / n_levels))
+        return [fan_out**level for level in reversed(range(n_levels))]
+
     def is_crowded(self, seeds: np.ndarray) -> np.ndarray:
         return np.isin(hash_rows(seeds), self.crowded)
 
