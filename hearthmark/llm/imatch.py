@@ -24,12 +24,17 @@ SUBSET_SHARES = (1.0, *(0.5 * 0.822**step for step in range(31)))
 # A lexicon row is two 64-bit numbers, so this is 32 MB of values.
 MAX_BROADCAST_TERMS = 2_000_000
 
+_MAX_SUBSETS = 32
 _DRAWS = 1 << 30
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The terms within an IDF band, each with a bit for every subset that holds it."""
+    """The terms within an IDF band.
+
+    A term's `code` is the upper half of its hash, above a bit for every subset that holds it. One
+    number per term keeps a document's sorted terms in a primitive array.
+    """
 
     terms: DataFrame
     n_terms: int
@@ -50,8 +55,8 @@ class Lexicon:
         So the lexicon does not grow with the corpus: it has at most 10,000 times as many terms as
         the mean document. Repeated rows count each time, and null texts as empty ones.
         """
-        if not 1 <= len(subset_shares) <= 63:
-            raise ValueError("there must be between 1 and 63 subsets")
+        if not 1 <= len(subset_shares) <= _MAX_SUBSETS:
+            raise ValueError(f"there must be between 1 and {_MAX_SUBSETS} subsets")
         n_docs = docs.count()
         counts = (
             docs.select(F.explode(_distinct_terms(F.col("text"))).alias("word"))
@@ -64,7 +69,8 @@ class Lexicon:
             for subset, share in enumerate(subset_shares)
         )
         kept = counts.where(in_band & (F.col("n_docs") >= min_documents))
-        terms = stash(kept.withColumn("subsets", subsets))
+        upper_half = F.col("term").bitwiseAND(-1 << _MAX_SUBSETS)
+        terms = stash(kept.withColumn("code", upper_half + subsets))
         return cls(terms, terms.count(), len(subset_shares))
 
     def fingerprints(
@@ -80,26 +86,24 @@ class Lexicon:
         Other columns are ignored. Rows that are already partitioned by a key are not shuffled.
         """
         text = F.coalesce("text", F.lit(""))
-        words = docs.select(*keys, F.xxhash64(text).alias("_text_hash"), text.alias("text"))
-        words = words.select(
-            *keys, "_text_hash", F.explode_outer(_distinct_terms(F.col("text"))).alias("_word")
-        )
-        terms = words.select(*keys, "_text_hash", F.xxhash64("_word").alias("_term"))
+        texts = docs.select(*keys, F.xxhash64(text).alias("_text_hash"), text.alias("text"))
+        # A null word stands for the text itself, which so keeps a row even if it has no term.
+        words = F.explode(F.array_append(_distinct_terms(F.col("text")), None)).alias("_word")
+        terms = texts.select(*keys, "_text_hash", words).withColumn("_term", F.xxhash64("_word"))
         lexicon = self.terms.toDF(*(f"_{name}" for name in self.terms.columns))
         if self.n_terms <= MAX_BROADCAST_TERMS:
             terms = terms.join(F.broadcast(lexicon), "_term", "left")
         else:
             terms = salted_lookup(terms, lexicon, ["_term"], "_n_docs", F.struct(*keys))
 
-        entry = F.when(F.col("_subsets").isNotNull(), F.struct("_term", "_subsets"))
-        entries = F.col("_entries")
-        signatures = [_signature(entries, subset) for subset in range(self.n_subsets)]
-        signatures[0] = F.when(F.size(entries) >= min_terms, signatures[0]).otherwise(
-            F.hex("_text_hash")
-        )
+        codes = F.col("_codes")
+        signatures = [_signature(codes, subset) for subset in range(self.n_subsets)]
+        has_enough = F.size(codes) >= min_terms
+        signatures[0] = F.when(has_enough, signatures[0]).otherwise(F.hex("_text_hash"))
         return (
-            terms.groupBy(*keys, "_text_hash")
-            .agg(F.sort_array(F.collect_set(entry)).alias("_entries"))
+            terms.where(F.col("_code").isNotNull() | F.col("_word").isNull())
+            .groupBy(*keys, "_text_hash")
+            .agg(F.sort_array(F.array_distinct(F.collect_list("_code"))).alias("_codes"))
             .select(*keys, F.lower(F.concat_ws(":", *signatures)).alias("fingerprint"))
         )
 
@@ -124,9 +128,9 @@ def _draw(seed: int, subset: int) -> Column:
     return F.pmod(F.xxhash64("term", F.lit(seed), F.lit(subset)), F.lit(_DRAWS)) / _DRAWS
 
 
-def _signature(entries: Column, subset: int) -> Column:
-    chosen = F.filter(entries, lambda entry: entry["_subsets"].bitwiseAND(1 << subset) != 0)
+def _signature(codes: Column, subset: int) -> Column:
+    chosen = F.filter(codes, lambda code: code.bitwiseAND(1 << subset) != 0)
     of_no_terms = F.xxhash64(F.array().cast("array<bigint>"))
     # Removing the hash of no terms from a list leaves the signature or nothing, in one evaluation.
-    signature = F.get(F.array_remove(F.array(F.xxhash64(chosen["_term"])), of_no_terms), 0)
+    signature = F.get(F.array_remove(F.array(F.xxhash64(chosen)), of_no_terms), 0)
     return F.coalesce(F.hex(signature), F.lit(""))

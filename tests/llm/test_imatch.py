@@ -25,11 +25,11 @@ def terms_of(text):
     return {signed_hash(word.encode()) for word in re.findall(r"[^\W_]+", text.lower())}
 
 
-def plain_fingerprint(text, subsets_of):
-    terms, signatures = sorted(terms_of(text) & subsets_of.keys()), []
+def plain_fingerprint(text, code_of):
+    terms, signatures = sorted(map(code_of.get, terms_of(text) & code_of.keys())), []
     for subset in range(len(SUBSET_SHARES)):
         value = 42
-        for term in (chosen := [term for term in terms if subsets_of[term] >> subset & 1]):
+        for term in (chosen := [term for term in terms if term >> subset & 1]):
             value = signed_hash(struct.pack("<q", term), value)
         signatures.append(f"{value % 2**64:x}" if chosen else "")
     if len(terms) < 5:
@@ -42,12 +42,13 @@ def lexicon(spark):
     return Lexicon.fit(with_clashing_columns(documents(spark, enumerate([*TEXTS, None, ""]))))
 
 
-def test_the_lexicon_is_the_idf_band_in_subsets_of_the_stated_sizes(lexicon):
+def test_the_lexicon_is_the_idf_band_in_code_of_the_stated_sizes(lexicon):
     counts = Counter(term for text in TEXTS for term in terms_of(text))
     rows = lexicon.terms.collect()
-    assert {row.term: row.n_docs for row in rows} == {t: n for t, n in counts.items() if 2 <= n <= 10}
+    in_band = {term: n_docs for term, n_docs in counts.items() if 2 <= n_docs <= 10}
+    assert {row.term: row.n_docs for row in rows} == in_band
     for subset, share in enumerate(SUBSET_SHARES):
-        size = sum(row.subsets >> subset & 1 for row in rows)
+        size = sum(row.code >> subset & 1 for row in rows)
         assert abs(size - share * len(rows)) <= 4 * math.sqrt(share * (1 - share) * len(rows))
 
 
@@ -57,8 +58,8 @@ def test_odd_rows_get_the_plain_fingerprint(spark, lexicon, monkeypatch, max_bro
     rows = [(1, None), (2, ""), (3, "?!"), (None, TEXTS[0]), (4, " ".join(TEXTS * 3))]
     rows += [(5, TEXTS[1]), (5, TEXTS[1]), (5, TEXTS[2])]
     prints = lexicon.fingerprints(with_clashing_columns(documents(spark, rows)))
-    subsets_of = dict(lexicon.terms.select("term", "subsets").collect())
-    expected = {(doc_id, plain_fingerprint(text or "", subsets_of)) for doc_id, text in rows}
+    code_of = dict(lexicon.terms.select("term", "code").collect())
+    expected = {(doc_id, plain_fingerprint(text or "", code_of)) for doc_id, text in rows}
     assert tuples(prints) == in_order(expected)
     assert "Python" not in executed_plan(prints)
 
