@@ -6,7 +6,7 @@ randomization", 2004. Terms are lower-cased runs of letters and digits, known by
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -108,15 +108,29 @@ class Lexicon:
         )
 
 
-def likeness(fingerprint: Column, other: Column) -> Column:
-    """The share of equal signatures, among the subsets in which either text has a term."""
-    verdicts = F.zip_with(
+def likeness(
+    fingerprint: Column, other: Column, subset_shares: Sequence[float] = SUBSET_SHARES
+) -> Column:
+    """The weighted share of equal signatures, among the subsets in which either text has a term.
+
+    A subset weighs the inverse of its share. The sparse ones hold a term or two of the texts, and
+    so agree about as often as a term is common to both. Only equal fingerprints reach 1.
+    """
+    agreements = F.zip_with(
         F.split(fingerprint, ":"),
         F.split(other, ":"),
         lambda one, another: F.when((one != "") | (another != ""), one == another),
     )
-    verdicts = F.array_compact(verdicts)
-    return F.try_divide(F.size(F.array_remove(verdicts, False)), F.size(verdicts))
+
+    def weight_where(counts: Callable[[Column], Column]) -> Column:
+        weights = F.zip_with(
+            agreements,
+            F.lit([1 / share for share in subset_shares]),
+            lambda agrees, weight: F.when(counts(agrees), weight).otherwise(0.0),
+        )
+        return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+
+    return F.try_divide(weight_where(lambda agrees: agrees), weight_where(F.isnotnull))
 
 
 def _distinct_terms(text: Column) -> Column:
