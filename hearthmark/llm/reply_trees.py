@@ -33,7 +33,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
         .select(*_MESSAGE, "content.*")
     )
     totals, jumps = _climb(messages)
-    steps = _ranked_leaves(messages, totals, paths_per_tree)
+    steps = stash(_ranked_leaves(messages, stash(totals), paths_per_tree))
     for level in reversed(range(len(jumps))):
         steps = _with_ancestors(steps, jumps[level], distance=2**level)
     return steps.join(messages.hint("merge"), _MESSAGE).select(
