@@ -16,7 +16,7 @@ from hearthmark.llm.suffixes.dedup import drop_repeated_passages
 from hearthmark.llm.tables import read_documents
 from hearthmark.sources.storage import stash
 
-# Prose in a learned language scores about 0.5 and a single word about 0.3; other scripts score 0.
+# Prose in a learned language scores about 0.6 and a single word about 0.3; other scripts score 0.
 MIN_LANGUAGE_SCORE = 0.02
 
 
