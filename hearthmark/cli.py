@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -13,25 +13,29 @@ from hearthmark.functions.splits import DEFAULT_SEED, TEST_SHARE, FitScope
 from hearthmark.models.catalog import FULL, QUICK
 from hearthmark.session import build_session
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, program: str = "hearthmark") -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="hearthmark", description=__doc__)
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder of tables.")
     subcommands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(subcommands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+def main(
+    arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "hearthmark"
+) -> None:
+    options = vars(build_parser(jobs, program).parse_args(arguments))
+    job, result_dir = jobs[options.pop("job")], options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hearthmark").setLevel(logging.INFO)
 
@@ -53,6 +57,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             parser.add_argument(option, required=True, help="folder for the files the job writes")
         elif name == "pricer_dir":
             parser.add_argument(option, help="the pricer folder of an earlier training run")
+        elif name == "tokenizer_dir":
+            parser.add_argument(option, help="folder of the vocabularies (default: TOKENIZER_DIR)")
         elif name == "catalog":
             parser.add_argument(
                 "--quick",
