@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.llm.bpe import TOKEN_ID, ByteBpe, encode_documents, vocabulary_path
+from hearthmark.llm.chat_format import format_reply_trees
 from hearthmark.llm.embedding_dedup import embedding_components
+from hearthmark.llm.imatch import Lexicon
 from hearthmark.llm.language_id import LanguageProfiles
 from hearthmark.llm.packing import pack_documents
 from hearthmark.llm.quality import QualityClassifier
+from hearthmark.llm.reply_trees import chains
 from hearthmark.llm.simhash import simhash_components
 from hearthmark.llm.suffixes.dedup import remove_repeats
 from hearthmark.llm.tables import in_fold, read_corpus_table, read_documents
@@ -62,6 +65,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for training, with the byte spans of the assistant's texts."""
+    formatted = format_reply_trees(chains(read_corpus_table(spark, data_dir, "conversations")))
+    return formatted.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its I-Match fingerprint, by the lexicon of the whole corpus."""
+    docs = read_documents(spark, data_dir)
+    return Lexicon.fit(docs).fingerprints(docs)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 100 bytes or more that occur earlier, and report what went and is left."""
     n_removed = F.aggregate(
@@ -98,6 +113,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(read_documents(spark, data_dir), score, MIN_TOXICITY)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        bpe_round_trip,
+        simhash_groups,
+        quality_scores,
+        document_languages,
+        formatted_conversations,
+        document_fingerprints,
+        repeated_passages,
+        packed_pieces,
+        embedding_groups,
+        toxicity_scores,
+    )
+}
+
+
 def train_language_profiles(spark: SparkSession, data_dir: str) -> LanguageProfiles:
     return LanguageProfiles.fit(read_documents(spark, data_dir).where(~in_fold(*_LANGUAGE_HOLDOUT)))
 
