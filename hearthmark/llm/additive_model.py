@@ -63,6 +63,15 @@ class AdditiveModel:
         _boost(pairs, rows, labels, log_odds, settings.pair_cycles, settings)
         return cls(intercept, singles + pairs)
 
+    @classmethod
+    def from_fields(cls, fields: dict) -> Self:
+        """Rebuild a model from its nested fields, in which arrays may be lists."""
+        terms = []
+        for term in fields["terms"]:
+            edges = tuple(map(np.array, term["edges"]))
+            terms.append(Term(tuple(term["features"]), edges, np.array(term["table"])))
+        return cls(fields["intercept"], terms)
+
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         log_odds = np.full(len(rows), self.intercept)
         for term in self.terms:

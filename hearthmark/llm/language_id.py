@@ -5,17 +5,18 @@ lower-cased, with a blank at each end; n-grams stay within a word and are known
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.llm.arrays import is_run_start, letter_points, text_slices
+from hearthmark.llm.model_files import read_model, write_model
 from hearthmark.operators.ranking import top_k_per_group
 
 UNDETERMINED = "und"
@@ -108,6 +109,15 @@ class LanguageProfiles:
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_model(spark, path, type(self).__name__, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        fields = read_model(spark, path, cls.__name__)
+        types = {"grams": np.uint32, "language_numbers": np.int64, "ranks": np.int32}
+        return cls(**fields | {name: np.array(fields[name], kind) for name, kind in types.items()})
+
     def _profiles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, n-gram and rank of each entry in the texts' profiles."""
         keys, counts = _count_grams(texts, np.arange(len(texts)), self.longest_gram)

@@ -1,15 +1,16 @@
 """A quality classifier whose every decision can be read off small lookup tables."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.llm.additive_model import AdditiveModel, BoostingSettings
 from hearthmark.llm.arrays import utf8_texts
+from hearthmark.llm.model_files import read_model, write_model
 from hearthmark.llm.text_statistics import STATISTIC_NAMES, text_statistics
 from hearthmark.llm.training_samples import sample_ids, with_texts
 
@@ -62,6 +63,18 @@ class QualityClassifier:
 
         return quality_scores(text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the lookup tables, with the names of the statistics that their terms number."""
+        fields = {"statistics": STATISTIC_NAMES, **asdict(self)}
+        write_model(spark, path, type(self).__name__, fields)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        fields = read_model(spark, path, cls.__name__)
+        if tuple(fields["statistics"]) != STATISTIC_NAMES:
+            raise ValueError(f"{path} was fitted on other text statistics")
+        return cls(AdditiveModel.from_fields(fields["model"]))
+
 
 def _statistics(texts: pa.Array) -> np.ndarray:
     rows = [text_statistics(text) for text in utf8_texts(texts)]

@@ -1,16 +1,17 @@
 """A toxicity classifier that needs confirmed toxic documents, but none confirmed as clean."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.llm.additive_model import sigmoid
 from hearthmark.llm.arrays import is_run_start, letter_points, offsets_of, utf8_texts
 from hearthmark.llm.bpe import safe_chunks
+from hearthmark.llm.model_files import read_model, write_model
 from hearthmark.llm.positive_unlabelled import BinaryRows, fit_non_negative
 from hearthmark.llm.training_samples import sample_ids, with_texts
 from hearthmark.sources.storage import stash
@@ -98,6 +99,14 @@ class ToxicityClassifier:
 
         return toxicity_scores(text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_model(spark, path, type(self).__name__, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        fields = read_model(spark, path, cls.__name__)
+        return cls(np.array(fields["vocabulary"], np.int64), np.array(fields["weights"]))
+
 
 def _present(vocabulary: np.ndarray, texts: pa.Array) -> list[np.ndarray]:
     """For each text, the places of its terms in the sorted vocabulary."""
