@@ -28,7 +28,7 @@ _MAX_PIVOT_COMPONENTS = 1 << 22
 _MAX_PIVOTS = 16_384
 _MIN_PIVOTS = 4
 _ROWS_PER_PRODUCT = 128
-# Rounding must never decide against a copy or a candidate.
+# Rounding must never decide against copying a vector to a cell.
 _SLACK = 1e-6
 
 
@@ -193,10 +193,13 @@ def _route_rows(
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Screen the pairs in single precision, and settle those within its error bound in double."""
     tile = tile.sort_by([("side", "ascending"), ("node", "ascending")])
     nodes, sizes, sides = (tile[name].to_numpy() for name in ("node", "size", "side"))
     vectors = _matrix(tile["embedding"].combine_chunks())
-    units = _units(vectors)
+    units = _units(vectors).astype(np.float32)
+    # Twice what rounding two unit vectors and summing their products can move a cosine.
+    doubt = (units.shape[1] + 3) * float(np.finfo(np.float32).eps)
     n_partners = np.zeros(len(nodes), np.int64)
     sets = DisjointSets(len(nodes))
 
@@ -204,12 +207,13 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     for start in range(0, n_left, _ROWS_PER_PRODUCT):
         first_right = start if sides[0] == 0 else n_left
         cosines = units[start : min(start + _ROWS_PER_PRODUCT, n_left)] @ units[first_right:].T
-        near = np.flatnonzero(cosines >= min_cosine - _SLACK)
+        near = np.flatnonzero(cosines >= min_cosine - doubt)
         left, right = np.divmod(near, max(1, cosines.shape[1]))
         left, right = left + start, right + first_right
         linked = left < right
-        unsure = np.flatnonzero(cosines.take(near) < min_cosine + _SLACK)
-        linked[unsure] &= _cosines(vectors[left[unsure]], vectors[right[unsure]]) >= min_cosine
+        unsure = np.flatnonzero(cosines.take(near) < min_cosine + doubt)
+        for some in np.array_split(unsure, len(unsure) // len(nodes) + 1):
+            linked[some] &= _cosines(vectors[left[some]], vectors[right[some]]) >= min_cosine
         left, right = left[linked], right[linked]
         np.add.at(n_partners, left, sizes[right])
         np.add.at(n_partners, right, sizes[left])

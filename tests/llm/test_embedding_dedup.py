@@ -34,6 +34,17 @@ def test_links_match_brute_force(spark, dimensions, min_cosine):
     assert tuples(result) == plain_components(vectors, min_cosine)
 
 
+@pytest.mark.parametrize("dimensions", [64, 1536])
+def test_cosines_too_close_to_call_in_single_precision_are_settled_in_double(spark, dimensions):
+    rng = np.random.default_rng(dimensions)
+    originals, aside = (unit(rng.normal(size=(100, dimensions))) for _ in range(2))
+    aside = unit(aside - originals * (aside * originals).sum(axis=1, keepdims=True))
+    cosines = 0.95 + np.tile([[1e-11], [-1e-11]], (50, 1))
+    vectors = np.vstack([originals, cosines * originals + np.sqrt(1 - cosines**2) * aside])
+    result = embedding_components(table(spark, enumerate(vectors), SCHEMA))
+    assert [n_links for _, n_links, _, _ in tuples(result)] == [1, 0] * 100
+
+
 def test_vectors_are_copied_only_to_cells_within_reach():
     rng = np.random.default_rng(0)
     _, visits = route(unit(rng.normal(size=(2000, 3))), unit(rng.normal(size=(50, 3))), 0.05)
