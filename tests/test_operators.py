@@ -13,7 +13,7 @@ from hearthmark.operators.quantiles import exact_quantiles
 from hearthmark.operators.ranking import with_position
 from hearthmark.operators.reshaping import align_columns, small_table, union_all
 from hearthmark.operators.scaling import Scaling
-from hearthmark.operators.statistics import describe, linear_trends
+from hearthmark.operators.statistics import describe, linear_trends, pairwise_correlations
 from tests.helpers import assert_same_rows, executed_plan, to_pandas
 
 RANDOM = np.random.default_rng(0)
@@ -91,6 +91,25 @@ def test_a_constant_has_no_trend_however_it_is_partitioned(spark):
     assert (of_constant["slope"], of_constant["correlation"]) == (pytest.approx(0), None)
 
 
+def test_each_correlation_uses_the_rows_that_have_both_its_columns(spark):
+    rows = spark.range(0, 3000, 1, 7).selectExpr(
+        "if(id % 3 = 0, NULL, 1e9 + id % 17) AS crowded",
+        "if(id % 5 = 0, NULL, id % 17 + id % 11) AS related",
+        "if(id % 3 = 0, id, 0.1D) AS constant_beside_crowded",
+        "double(NULL) AS absent",
+    )
+    frame = to_pandas(rows).astype(float)
+    result = pairwise_correlations(rows, rows.columns).collect()
+    assert len(result) == 6
+    for a, b, n_pairs, correlation in result:
+        pairs = frame[[a, b]].dropna()
+        assert n_pairs == len(pairs)
+        if pairs.nunique().min() > 1:
+            assert correlation == pytest.approx(np.corrcoef(pairs.T)[0, 1], rel=1e-9)
+        else:
+            assert correlation is None
+
+
 def test_positions_run_on_across_ranges(spark, many_partitions):
     group = F.when(F.col("id") < 20, "rare").otherwise("hot")
     rows = spark.range(3000).select(group.alias("group"), F.hash("id").alias("order"))

@@ -74,6 +74,12 @@ def test_scaling_summarises_rows_without_multiplying_them(spark, many_files):
     assert not re.search("Expand|Generate", plan[plan.rindex("Aggregate(") :])
 
 
+def test_correlations_sum_rows_without_multiplying_them(spark, many_files):
+    plan = executed_plan(plans.feature_correlations(spark, many_files))
+    assert plan.count("FileScan") == 1
+    assert not re.search("Expand|Generate", plan[plan.rindex("Aggregate(") :])
+
+
 def test_a_sample_takes_one_scan(spark):
     rows, n_read = counting_rows(spark.range(5000))
     assert sample_rows(rows, "id", 100).count() == 100
