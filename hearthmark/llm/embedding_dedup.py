@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by an exact metric range join.
 
 On unit vectors, a cosine of at least t is a Euclidean distance of at most r = sqrt(2 - 2t). Every
-vector lives in the cell of its nearest pivot. By the triangle inequality it can have a partner in
-another cell only if that cell's pivot is at most 2r further away than its own, so it is copied to
-those cells alone, and the cells are then joined independently.
+vector lives in the cell of its nearest pivot. Of two partners in different cells, one lies within
+r/2 of the boundary between them, and by the triangle inequality the other's pivot is at most r
+further from it than its own. A vector is copied to such cells alone, and the cells are then joined
+independently. A pair that meets in both its cells counts where the visitor is nearer the boundary.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthmark.llm.arrays import offsets_of
+from hearthmark.llm.arrays import is_run_start, offsets_of
 from hearthmark.llm.components import DisjointSets, connected_components
 from hearthmark.llm.tiles import deal_to_tiles
 from hearthmark.operators.lookups import lookup, salted_lookup
@@ -92,12 +93,20 @@ def route(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndar
     cosines = units @ pivots.T
     homes = cosines.argmax(axis=1)
     own = cosines.max(axis=1, keepdims=True)
-    visits = _distance(cosines) <= _distance(own) + 2 * radius + _SLACK
-    # In Euclidean space, the plane midway between the two pivots must be within reach as well.
-    visits &= own - cosines <= radius * _distance(pivots[homes] @ pivots.T) + _SLACK
-    # Of any two cells only one visits the other, so that a pair meets once; parity shares the load.
-    gaps = np.arange(len(pivots)) - homes[:, None]
-    return homes, visits & (gaps != 0) & ((gaps > 0) == (gaps % 2 == 1))
+    visits = _distance(cosines) <= _distance(own) + radius + _SLACK
+    # In Euclidean space the boundary is the plane midway between the pivots: a sharper bound.
+    visits &= own - cosines <= radius / 2 * _distance(pivots[homes] @ pivots.T) + _SLACK
+    visits[np.arange(len(units)), homes] = False
+    return homes, visits
+
+
+def spread_out(candidates: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The unit vectors that link with no earlier one.
+
+    Pivots within one group of near copies would have all its members visit each other's cells.
+    """
+    is_new = [(candidates[:i] @ unit < min_cosine).all() for i, unit in enumerate(candidates)]
+    return candidates[is_new]
 
 
 def _is_usable(vector: Column) -> Column:
@@ -131,22 +140,28 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         yield length, batch.filter(lengths == length)
 
 
-def _choose_pivots(classes: DataFrame, block_rows: int) -> dict[int, np.ndarray]:
-    """A hash sample of the vectors, by length. A length without pivots has a single cell."""
+def _choose_pivots(classes: DataFrame, min_cosine: float, block_rows: int) -> dict[int, np.ndarray]:
+    """A hash sample of the vectors, by length."""
     n_vectors, longest = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     wanted = max(_MIN_PIVOTS, math.ceil(2 * n_vectors / block_rows))
     n_pivots = min(wanted, _MAX_PIVOTS, _MAX_PIVOT_COMPONENTS // (longest or 1))
     sample = classes.orderBy(F.xxhash64("node")).limit(n_pivots).select("embedding").toArrow()
     return {
-        length: _units(_matrix(rows["embedding"]))
+        length: spread_out(_units(_matrix(rows["embedding"])), min_cosine)
         for batch in sample.combine_chunks().to_batches()
         for length, rows in _by_length(batch)
     }
 
 
+def _pivots_of_length(pivots: Broadcast, length: int) -> np.ndarray:
+    """A length that the sample missed has a single cell."""
+    return pivots.value.get(length, np.eye(1, length))
+
+
 def _range_join(classes: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     """For each tile and `node` with links in it: `n_partners`, and a `parent` it is joined to."""
-    pivots = classes.sparkSession.sparkContext.broadcast(_choose_pivots(classes, block_rows))
+    context = classes.sparkSession.sparkContext
+    pivots = context.broadcast(_choose_pivots(classes, min_cosine, block_rows))
     schema = StructType([*classes.schema, *StructType.fromDDL("home int, visits array<int>")])
     routed = stash(classes.mapInArrow(partial(_route_rows, pivots, _distance(min_cosine)), schema))
     members = routed.select(
@@ -167,10 +182,10 @@ def _range_join(classes: DataFrame, min_cosine: float, block_rows: int) -> DataF
         F.when(at_home, n_home + n_visiting).otherwise(n_home),
     )
     return (
-        tiled.select("length", "cell", "tile", "side", "node", "size", "embedding")
+        tiled.select("length", "cell", "tile", "side", "home", "node", "size", "embedding")
         .groupBy("length", "cell", "tile")
         .applyInArrow(
-            lambda tile: _join_tile(tile, min_cosine),
+            lambda tile: _join_tile(tile, pivots, min_cosine),
             "node bigint, n_partners bigint, parent bigint",
         )
     )
@@ -181,7 +196,7 @@ def _route_rows(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for length, alike in _by_length(batch):
-            own_pivots = pivots.value.get(length, np.eye(1, length))
+            own_pivots = _pivots_of_length(pivots, length)
             for start in range(0, len(alike), _ROWS_PER_PRODUCT):
                 rows = alike.slice(start, _ROWS_PER_PRODUCT)
                 homes, visits = route(_units(_matrix(rows["embedding"])), own_pivots, radius)
@@ -192,11 +207,44 @@ def _route_rows(
                 yield rows.append_column("visits", cells)
 
 
-def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+class _Boundaries:
+    """Decides which pairs of a host and a visitor count in this cell, and not in the visitor's.
+
+    Both cells work out the same two depths, bit for bit, so exactly one of them counts the pair.
+    """
+
+    def __init__(self, units: np.ndarray, homes: np.ndarray, cell: int, pivots: np.ndarray) -> None:
+        self._units, self._homes, self._cell, self._pivots = units, homes, cell, pivots
+        self._visitor_depths = self._depths(np.arange(len(units)), np.full(len(units), cell))
+
+    def counts_here(self, hosts: np.ndarray, visitors: np.ndarray) -> np.ndarray:
+        """True where the visitor lies nearer the boundary; a tie goes to the lower cell."""
+        origins = self._homes[visitors]
+        is_first = is_run_start(hosts, origins)
+        host_depths = self._depths(hosts[is_first], origins[is_first])[np.cumsum(is_first) - 1]
+        depths = self._visitor_depths[visitors]
+        return np.where(self._cell < origins, depths <= host_depths, depths < host_depths)
+
+    def _depths(self, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Each row's distance from its boundary with a cell, times that between their pivots."""
+        depths = np.empty(len(rows))
+        for some in np.array_split(np.arange(len(rows)), len(rows) // len(self._units) + 1):
+            normals = self._pivots[self._homes[rows[some]]] - self._pivots[cells[some]]
+            depths[some] = (self._units[rows[some]] * normals).sum(axis=1)
+        return depths
+
+
+def _join_tile(tile: pa.Table, pivots: Broadcast, min_cosine: float) -> pa.Table:
     """Screen the pairs in single precision, and settle those within its error bound in double."""
-    tile = tile.sort_by([("side", "ascending"), ("node", "ascending")])
-    nodes, sizes, sides = (tile[name].to_numpy() for name in ("node", "size", "side"))
+    order = ("side", "home", "node")
+    tile = tile.sort_by([(name, "ascending") for name in order])
+    sides, homes, nodes, sizes = (tile[name].to_numpy() for name in (*order, "size"))
     vectors = _matrix(tile["embedding"].combine_chunks())
+    cell, boundaries = tile["cell"][0].as_py(), None
+    # Visitors have blocks of their own, which are always a tile's right side.
+    if homes[-1] != cell:
+        own_pivots = _pivots_of_length(pivots, vectors.shape[1])
+        boundaries = _Boundaries(_units(vectors), homes, cell, own_pivots)
     units = _units(vectors).astype(np.float32)
     # Twice what rounding two unit vectors and summing their products can move a cosine.
     doubt = (units.shape[1] + 3) * float(np.finfo(np.float32).eps)
@@ -214,6 +262,8 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         unsure = np.flatnonzero(cosines.take(near) < min_cosine + doubt)
         for some in np.array_split(unsure, len(unsure) // len(nodes) + 1):
             linked[some] &= _cosines(vectors[left[some]], vectors[right[some]]) >= min_cosine
+        if boundaries:
+            linked &= boundaries.counts_here(left, right)
         left, right = left[linked], right[linked]
         np.add.at(n_partners, left, sizes[right])
         np.add.at(n_partners, right, sizes[left])

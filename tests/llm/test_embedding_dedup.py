@@ -1,10 +1,11 @@
+import itertools
 import math
 
 import numpy as np
 import pytest
 
 from hearthmark.llm import jobs
-from hearthmark.llm.embedding_dedup import embedding_components, route
+from hearthmark.llm.embedding_dedup import embedding_components, route, spread_out
 from tests.helpers import read_pandas
 from tests.llm.made_up_corpus import smallest_reachable, table, tuples, with_clashing_columns
 
@@ -51,6 +52,27 @@ def test_vectors_are_copied_only_to_cells_within_reach():
     assert 0 < visits.sum(axis=1).mean() < 0.5
 
 
+def test_the_share_of_cells_visited_falls_as_the_cells_multiply():
+    rng = np.random.default_rng(0)
+    vectors, pivots = (unit(rng.normal(size=(n, 64))) for n in (500, 4096))
+    few, many = (route(vectors, pivots[:n], math.sqrt(0.1))[1].mean() for n in (64, 4096))
+    assert many < 0.07 < 0.25 < few
+
+
+def test_near_copies_supply_one_pivot():
+    rng = np.random.default_rng(0)
+    others = unit(rng.normal(size=(20, 64)))
+    copies = unit(others[0] + rng.normal(scale=0.005, size=(30, 64)))
+    assert np.array_equal(spread_out(np.vstack([others, copies]), 0.95), others)
+
+
+def test_pairs_that_mirror_each_other_in_a_boundary_count_once(spark):
+    lattice = [point for point in itertools.product([-1.0, 0.0, 1.0], repeat=5) if any(point)]
+    vectors = np.array(lattice)
+    result = embedding_components(table(spark, enumerate(vectors), SCHEMA), 0.55, 16)
+    assert tuples(result) == plain_components(vectors, 0.55)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [(100 + i, vector) for i, vector in enumerate(unusable)]
