@@ -23,6 +23,7 @@ SUBSET_SHARES = (1.0, *(0.5 * 0.822**step for step in range(31)))
 
 # A lexicon row is two 64-bit numbers, so this is 32 MB of values.
 MAX_BROADCAST_TERMS = 2_000_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 _MAX_SUBSETS = 32
 _DRAWS = 1 << 30
@@ -30,7 +31,7 @@ _DRAWS = 1 << 30
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The terms within an IDF band.
+    """The `terms` within an IDF band, and the `common_terms` that are too frequent for it.
 
     A term's `code` is the upper half of its hash, above a bit for every subset that holds it. One
     number per term keeps a document's sorted terms in a primitive array.
@@ -38,7 +39,10 @@ class Lexicon:
 
     terms: DataFrame
     n_terms: int
-    n_subsets: int
+    common_terms: DataFrame
+    n_common_terms: int
+    subset_shares: tuple[float, ...]
+    seed: int
 
     @classmethod
     def fit(
@@ -49,38 +53,47 @@ class Lexicon:
         subset_shares: Sequence[float] = SUBSET_SHARES,
         seed: int = 42,
     ) -> Self:
-        """Count in how many of all N rows each term occurs; its IDF is ln(N / that count).
+        """Count in how many of the N distinct texts each term occurs; its IDF is ln(N / count).
 
-        The default band keeps terms that occur in between a tenth and a ten-thousandth of the rows.
+        The default band keeps terms that occur in between a tenth and a ten-thousandth of them.
         So the lexicon does not grow with the corpus: it has at most 10,000 times as many terms as
-        the mean document. Repeated rows count each time, and null texts as empty ones.
+        the mean document. Equal texts count once, and null texts as empty ones.
         """
         if not 1 <= len(subset_shares) <= _MAX_SUBSETS:
             raise ValueError(f"there must be between 1 and {_MAX_SUBSETS} subsets")
-        n_docs = docs.count()
+        texts = _distinct_texts(docs)
+        n_docs = texts.count()
         counts = (
-            docs.select(F.explode(_distinct_terms(F.col("text"))).alias("word"))
+            texts.select(F.explode(_distinct_terms(F.col("text"))).alias("word"))
             .groupBy(F.xxhash64("word").alias("term"))
             .agg(F.count("*").alias("n_docs"))
         )
-        in_band = F.log(n_docs / F.col("n_docs")).between(*idf_band)
-        subsets = total(
-            F.when(_draw(seed, subset) < share, 1 << subset).otherwise(0).cast("bigint")
-            for subset, share in enumerate(subset_shares)
-        )
-        kept = counts.where(in_band & (F.col("n_docs") >= min_documents))
-        upper_half = F.col("term").bitwiseAND(-1 << _MAX_SUBSETS)
-        terms = stash(kept.withColumn("code", upper_half + subsets))
-        return cls(terms, terms.count(), len(subset_shares))
+        idf = F.log(n_docs / F.col("n_docs"))
+        min_idf, max_idf = idf_band
+        code = F.when(idf >= min_idf, _code(F.col("term"), subset_shares, seed))
+        not_rare = counts.where((idf <= max_idf) & (F.col("n_docs") >= min_documents))
+        coded = stash(not_rare.withColumn("code", code))
+        in_band = F.col("code").isNotNull()
+        terms, common = coded.where(in_band), coded.where(~in_band)
+        return cls(terms, terms.count(), common, common.count(), tuple(subset_shares), seed)
 
     def fingerprints(
-        self, docs: DataFrame, keys: Sequence[str] = ("doc_id",), min_terms: int = 5
+        self,
+        docs: DataFrame,
+        keys: Sequence[str] = ("doc_id",),
+        min_terms: int = 5,
+        min_share: float = 0.25,
     ) -> DataFrame:
         """The `keys` and the `fingerprint` of each whole `text`.
 
         A fingerprint is one signature per subset, joined by colons: the hash of the text's sorted
-        distinct terms in that subset, or nothing if it has none. Fewer than `min_terms` lexicon
-        terms say too little about a text, so its first signature then hashes the text itself.
+        distinct terms in that subset, or nothing if it has none.
+
+        A text's band terms say too little about it if they are fewer than `min_terms`, or under
+        `min_share` of its band and common terms together. In a large group of near copies, for
+        one, the shared terms are all common and only the edits lie in the band. Such a text also
+        uses a secondary lexicon: all terms outside the band, drawn into subsets in the same way.
+        Only a text without any term is known by a hash of the text itself.
 
         A null text counts as empty. Rows equal in keys and text give one row; keys may be null.
         Other columns are ignored. Rows that are already partitioned by a key are not shuffled.
@@ -90,21 +103,32 @@ class Lexicon:
         # A null word stands for the text itself, which so keeps a row even if it has no term.
         words = F.explode(F.array_append(_distinct_terms(F.col("text")), None)).alias("_word")
         terms = texts.select(*keys, "_text_hash", words).withColumn("_term", F.xxhash64("_word"))
-        lexicon = self.terms.toDF(*(f"_{name}" for name in self.terms.columns))
-        if self.n_terms <= MAX_BROADCAST_TERMS:
+        lexicon = self.terms.union(self.common_terms)
+        lexicon = lexicon.toDF(*(f"_{name}" for name in lexicon.columns))
+        if self.n_terms + self.n_common_terms <= MAX_BROADCAST_TERMS:
             terms = terms.join(F.broadcast(lexicon), "_term", "left")
         else:
             terms = salted_lookup(terms, lexicon, ["_term"], "_n_docs", F.struct(*keys))
 
+        is_common = F.col("_n_docs").isNotNull() & F.col("_code").isNull()
+        is_rare = F.col("_n_docs").isNull() & F.col("_word").isNotNull()
+        by_text = terms.groupBy(*keys, "_text_hash").agg(
+            F.array_distinct(F.collect_list("_code")).alias("_band"),
+            F.array_distinct(F.collect_list(F.when(is_common, F.col("_term")))).alias("_common"),
+            F.array_distinct(F.collect_list(F.when(is_rare, F.col("_term")))).alias("_rare"),
+        )
+        n_band = F.size("_band")
+        has_enough = (n_band >= min_terms) & (n_band >= min_share * (n_band + F.size("_common")))
+        secondary = F.transform(
+            F.concat("_common", "_rare"), lambda term: _code(term, self.subset_shares, self.seed)
+        )
+        chosen = F.when(has_enough, F.col("_band")).otherwise(F.concat("_band", secondary))
+
         codes = F.col("_codes")
-        signatures = [_signature(codes, subset) for subset in range(self.n_subsets)]
-        has_enough = F.size(codes) >= min_terms
-        signatures[0] = F.when(has_enough, signatures[0]).otherwise(F.hex("_text_hash"))
-        return (
-            terms.where(F.col("_code").isNotNull() | F.col("_word").isNull())
-            .groupBy(*keys, "_text_hash")
-            .agg(F.sort_array(F.array_distinct(F.collect_list("_code"))).alias("_codes"))
-            .select(*keys, F.lower(F.concat_ws(":", *signatures)).alias("fingerprint"))
+        signatures = [_signature(codes, subset) for subset in range(len(self.subset_shares))]
+        signatures[0] = F.when(F.size(codes) > 0, signatures[0]).otherwise(F.hex("_text_hash"))
+        return by_text.withColumn("_codes", F.sort_array(chosen)).select(
+            *keys, F.lower(F.concat_ws(":", *signatures)).alias("fingerprint")
         )
 
 
@@ -133,13 +157,33 @@ def likeness(
     return F.try_divide(weight_where(lambda agrees: agrees), weight_where(F.isnotnull))
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each text once. While the repeated hashes fit a broadcast, only their texts are shuffled."""
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    repeated = stash(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    if repeated.count() > MAX_BROADCAST_HASHES:
+        return texts.distinct()
+    single = hashed.join(F.broadcast(repeated), "hash", "anti").select("text")
+    copies = hashed.join(F.broadcast(repeated), "hash", "semi").select("text")
+    return single.union(copies.distinct())
+
+
 def _distinct_terms(text: Column) -> Column:
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.array_distinct(words)
 
 
-def _draw(seed: int, subset: int) -> Column:
-    return F.pmod(F.xxhash64("term", F.lit(seed), F.lit(subset)), F.lit(_DRAWS)) / _DRAWS
+def _code(term: Column, subset_shares: Sequence[float], seed: int) -> Column:
+    subsets = total(
+        F.when(_draw(term, seed, subset) < share, 1 << subset).otherwise(0).cast("bigint")
+        for subset, share in enumerate(subset_shares)
+    )
+    return term.bitwiseAND(-1 << _MAX_SUBSETS) + subsets
+
+
+def _draw(term: Column, seed: int, subset: int) -> Column:
+    return F.pmod(F.xxhash64(term, F.lit(seed), F.lit(subset)), F.lit(_DRAWS)) / _DRAWS
 
 
 def _signature(codes: Column, subset: int) -> Column:

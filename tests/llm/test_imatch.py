@@ -25,14 +25,27 @@ def terms_of(text):
     return {signed_hash(word.encode()) for word in re.findall(r"[^\W_]+", text.lower())}
 
 
+def plain_code(term):
+    seeded = signed_hash(struct.pack("<i", 42), signed_hash(struct.pack("<q", term)))
+    return (term >> 32 << 32) + sum(
+        1 << subset
+        for subset, share in enumerate(SUBSET_SHARES)
+        if signed_hash(struct.pack("<i", subset), seeded) % 2**30 / 2**30 < share
+    )
+
+
 def plain_fingerprint(text, code_of):
+    counts = Counter(term for known in TEXTS for term in terms_of(known))
+    n_common = sum(counts[term] > 10 for term in terms_of(text))
     terms, signatures = sorted(map(code_of.get, terms_of(text) & code_of.keys())), []
+    if len(terms) < max(5, (len(terms) + n_common) / 4):
+        terms = sorted(map(plain_code, terms_of(text)))
     for subset in range(len(SUBSET_SHARES)):
         value = 42
         for term in (chosen := [term for term in terms if term >> subset & 1]):
             value = signed_hash(struct.pack("<q", term), value)
         signatures.append(f"{value % 2**64:x}" if chosen else "")
-    if len(terms) < 5:
+    if not terms:
         signatures[0] = f"{signed_hash(text.encode()) % 2**64:x}"
     return ":".join(signatures)
 
@@ -56,7 +69,7 @@ def test_the_lexicon_is_the_idf_band_in_code_of_the_stated_sizes(lexicon):
 def test_odd_rows_get_the_plain_fingerprint(spark, lexicon, monkeypatch, max_broadcast_terms):
     monkeypatch.setattr(imatch, "MAX_BROADCAST_TERMS", max_broadcast_terms)
     rows = [(1, None), (2, ""), (3, "?!"), (None, TEXTS[0]), (4, " ".join(TEXTS * 3))]
-    rows += [(5, TEXTS[1]), (5, TEXTS[1]), (5, TEXTS[2])]
+    rows += [(5, TEXTS[1]), (5, TEXTS[1]), (5, TEXTS[2]), (6, TEXTS[3][:20] + " unheardof")]
     prints = lexicon.fingerprints(with_clashing_columns(documents(spark, rows)))
     code_of = dict(lexicon.terms.select("term", "code").collect())
     expected = {(doc_id, plain_fingerprint(text or "", code_of)) for doc_id, text in rows}
@@ -74,6 +87,30 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
     assert same == shuffled == 1 > small > large > unrelated
 
 
+@pytest.mark.parametrize("too_many_to_broadcast", [False, True])
+def test_exact_copies_do_not_change_the_lexicon(spark, lexicon, monkeypatch, too_many_to_broadcast):
+    if too_many_to_broadcast:
+        monkeypatch.setattr(imatch, "MAX_BROADCAST_HASHES", 0)
+    with_copies = Lexicon.fit(documents(spark, enumerate([*TEXTS, "", *[TEXTS[0]] * 50])))
+    assert tuples(with_copies.terms) == tuples(lexicon.terms)
+
+
+def test_near_copies_stay_alike_in_a_group_of_a_third_of_the_rows(spark):
+    # The edited copies are made up for the test.
+    words, foreign = TEXTS[0].split(), TEXTS[1].split()
+    near = [" ".join([*words[:at], f"typo{at}", *words[at + 1 :]]) for at in range(30)]
+    quarter_replaced = " ".join(words[:113] + foreign[:37])
+    group = [*[TEXTS[0]] * 18, TEXTS[0].replace(" ", "  ", 1), *near, quarter_replaced]
+    docs = documents(spark, enumerate(group + TEXTS[1:]))
+    prints = Lexicon.fit(docs).fingerprints(docs)
+    original = F.lit(prints.where("doc_id = 0").first().fingerprint)
+    scored = prints.select("doc_id", likeness(original, F.col("fingerprint")))
+    scores = [score for _, score in tuples(scored)]
+    assert scores[:19] == [1] * 19
+    assert min(scores[19:49]) > 0.5
+    assert scores[49] > 0.2 > max(scores[50:])
+
+
 def test_an_empty_corpus_tells_only_equal_texts_apart(spark):
     lexicon = Lexicon.fit(documents(spark, []))
     assert lexicon.fingerprints(documents(spark, [])).isEmpty()
