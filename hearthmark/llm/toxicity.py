@@ -58,13 +58,12 @@ class ToxicityClassifier:
         class_prior: float,
         max_positives: int = 10_000,
         max_unlabelled: int = 30_000,
-        max_terms: int = 1024,
     ) -> Self:
         """Learn from the documents that `confirmed` names by `doc_id`, against all of `docs`.
 
         `class_prior` is the share of `docs` believed to be toxic. Hash samples of at most
-        `max_positives` and `max_unlabelled` documents are used. Spark picks the `max_terms` terms
-        most over-represented in the positives, and only their presence reaches the learner.
+        `max_positives` and `max_unlabelled` documents are used. Spark picks every term that is
+        clearly over-represented in the positives, and only their presence reaches the learner.
 
         Equal texts count once, and rows without an id not at all. Without any positive, every
         text scores the prior. Other columns are ignored.
@@ -72,7 +71,7 @@ class ToxicityClassifier:
         if not 0 < class_prior < 1:
             raise ValueError("class_prior must lie strictly between 0 and 1")
         examples = _examples(docs, confirmed, max_positives, max_unlabelled)
-        vocabulary = _telling_terms(examples, max_terms)
+        vocabulary = _telling_terms(examples)
 
         @F.arrow_udf("array<int>")
         def known_terms(texts: pa.Array) -> pa.Array:
@@ -139,7 +138,7 @@ def _examples(
     )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame) -> np.ndarray:
     @F.arrow_udf("array<bigint>")
     def terms(texts: pa.Array) -> pa.Array:
         hashes = [term_hashes(text.decode()) for text in utf8_texts(texts)]
@@ -156,7 +155,5 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         .where(seen > 2 * expected)
         .select("term", (seen * F.log(seen / expected) - seen + expected).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
     )
     return np.sort(chosen.toArrow()["term"].to_numpy())
