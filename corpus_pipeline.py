@@ -16,19 +16,28 @@ from hearthmark.llm.suffixes.dedup import drop_repeated_passages
 from hearthmark.llm.tables import read_documents
 from hearthmark.sources.storage import stash
 
-# Prose in a learned language scores about 0.6 and a single word about 0.3; other scripts score 0.
+# No learned cut goes below this, so letterless texts and other scripts, which score 0, always go.
 MIN_LANGUAGE_SCORE = 0.02
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that resemble no learned language, such as null, empty and letterless ones.
 
+    A text must reach the cut that the training documents give for its nearest language. Gibberish
+    and unlearned languages fall short of it, though a text of a few words can pass by chance.
+
     Each row is judged alone. If the data folder names no language, all texts with a letter stay.
     """
     profiles = jobs.train_language_profiles(spark, sf_dir)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(profiles.identify(F.col("text"))["score"] >= MIN_LANGUAGE_SCORE)
+    cuts = profiles.score_cuts(jobs.language_training_documents(spark, sf_dir))
+    cut_of = F.map_from_arrays(
+        F.lit(profiles.languages), F.lit([cuts.get(lang, 0.0) for lang in profiles.languages])
+    )
+    found = profiles.identify(F.col("text"))
+    cut = F.greatest(F.try_element_at(cut_of, found["lang"]), F.lit(MIN_LANGUAGE_SCORE))
+    return docs.where(found["score"] >= cut)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -130,8 +130,12 @@ JOBS = {
 }
 
 
+def language_training_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_documents(spark, data_dir).where(~in_fold(*_LANGUAGE_HOLDOUT))
+
+
 def train_language_profiles(spark: SparkSession, data_dir: str) -> LanguageProfiles:
-    return LanguageProfiles.fit(read_documents(spark, data_dir).where(~in_fold(*_LANGUAGE_HOLDOUT)))
+    return LanguageProfiles.fit(language_training_documents(spark, data_dir))
 
 
 def train_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:

@@ -109,6 +109,23 @@ class LanguageProfiles:
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
+    def score_cuts(
+        self, docs: DataFrame, quantile: float = 0.05, margin: float = 0.4
+    ) -> dict[str, float]:
+        """For each language, the score below which a text is unlike its texts in `docs`.
+
+        The cut lies the share `margin` below a low `quantile` of the scores of all texts whose
+        `lang` is identified rightly. The very lowest score would let one junk text set the cut.
+        Each language has its own, since those with many letters score lower throughout. A
+        language without such a text is left out.
+        """
+        labelled = docs.where(F.col("lang").isin(self.languages))
+        scored = labelled.select("lang", self.identify(F.col("text")).alias("found"))
+        # Rounding bounds the distinct values that the percentile has to count.
+        score = F.when(F.col("found.lang") == F.col("lang"), F.round("found.score", 3))
+        lows = scored.groupBy("lang").agg(F.percentile(score, quantile)).collect()
+        return {lang: (1 - margin) * low for lang, low in lows if low is not None}
+
     def save(self, spark: SparkSession, path: str) -> None:
         write_model(spark, path, type(self).__name__, asdict(self))
 

@@ -1,11 +1,13 @@
 """The pipeline on a corpus with planted cases, all of which are made up for the tests."""
 
+import base64
 import random
+import string
 
 import pytest
 
 import corpus_pipeline
-from hearthmark.llm.tables import CORPUS_SCHEMAS
+from hearthmark.llm.tables import CORPUS_SCHEMAS, read_documents
 from hearthmark.sources.storage import stash
 from tests.helpers import read_pandas, to_pandas
 from tests.llm.made_up_corpus import prose, table, with_clashing_columns
@@ -61,6 +63,22 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, da
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == set(expected)
 
 
+def test_gibberish_and_an_unlearned_language_are_dropped(spark, medium_data, tmp_path):
+    rng = random.Random(1)
+    # Random letters and random bytes, made up for the test.
+    letters = "".join(rng.choices(string.ascii_lowercase + "     ", k=1500))
+    encoded = base64.b64encode(rng.randbytes(900)).decode()
+    rows = [(-1, letters, "en", None, 0), (-2, encoded, "en", None, 0), (-3, None, "en", None, 0)]
+    gibberish = table(spark, rows, CORPUS_SCHEMAS["documents"])
+    docs = read_documents(spark, medium_data).union(gibberish)
+    docs.where("lang != 'de'").write.parquet(f"{tmp_path}/documents.parquet")
+
+    kept = to_pandas(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)))
+    learned = read_pandas(medium_data, "documents").query("lang != 'de'")
+    assert set(kept.query("lang != 'de'")["doc_id"]) == set(learned["doc_id"])
+    assert (kept["lang"] == "de").sum() < 0.05 * docs.where("lang = 'de'").count()
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     for name, schema in CORPUS_SCHEMAS.items():
         table(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
