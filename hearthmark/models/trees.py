@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.ml.regression import (
@@ -21,8 +21,24 @@ from hearthmark.functions.splits import DEFAULT_SEED
 from hearthmark.models.base import fits_at_once, hash_shards
 from hearthmark.sources.storage import OwnFolder, StoragePath, shared_folder
 
-# Every task ships statistics for every open node, and deep trees have many more of those.
-_ROWS_PER_BOOSTING_TASK = 10_000
+
+class _Layout(NamedTuple):
+    """How many tasks share the rows of a fit.
+
+    At every level, each task ships statistics for every open node, however few rows it has. So
+    only the first `few_tasks` are added for every `min_rows`; then they fill up to `max_rows`.
+    """
+
+    min_rows: int
+    few_tasks: int
+    max_rows: int
+
+    def n_tasks(self, n_rows: int) -> float:
+        return max(min(n_rows / self.min_rows, self.few_tasks), n_rows / self.max_rows)
+
+
+# Deep trees have many more open nodes, and a forest's groves run side by side.
+_BOOSTING_LAYOUT = _Layout(min_rows=10_000, few_tasks=8, max_rows=320_000)
 _ROWS_PER_FOREST_TASK = 40_000
 
 # Split points are quantiles, so any code that 1% of the rows share can be split off on its own.
@@ -88,7 +104,7 @@ class RandomForest:
 
     def fit(self, rows: DataFrame) -> ForestModel:
         at_once = fits_at_once(rows)
-        rows = _prepared(rows, _ROWS_PER_FOREST_TASK)
+        rows = _prepared(rows, rows.count() / _ROWS_PER_FOREST_TASK)
         n_groves = min(self.n_groves, self.n_trees)
 
         def grow(number: int) -> RandomForestRegressionModel:
@@ -172,10 +188,10 @@ class GradientBoosting:
             maxBins=self.max_bins,
             seed=self.seed,
         )
-        return BoostedModel(estimator.fit(_prepared(rows, _ROWS_PER_BOOSTING_TASK)))
+        return BoostedModel(estimator.fit(_prepared(rows, _BOOSTING_LAYOUT.n_tasks(rows.count()))))
 
 
-def _prepared(rows: DataFrame, rows_per_task: int) -> DataFrame:
+def _prepared(rows: DataFrame, n_tasks: float) -> DataFrame:
     # Spark ML cuts its growing lineage only once the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
-    return hash_shards(rows.select("listing_id", "features", "label"), rows.count() / rows_per_task)
+    return hash_shards(rows.select("listing_id", "features", "label"), n_tasks)
