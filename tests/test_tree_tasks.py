@@ -1,10 +1,10 @@
 """How many tasks the tree models share their rows among."""
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from hearthmark.models.trees import GradientBoosting
+from hearthmark.models.trees import GradientBoosting, RandomForest
 
 N_ROWS = 300_000
 
@@ -22,3 +22,9 @@ def test_boosting_fills_a_few_tasks_with_all_rows(spark, monkeypatch):
     boosting = GradientBoosting(n_trees=1, max_depth=2, learning_rate=0.1, row_share=0.8)
     sizes = task_sizes(spark, monkeypatch, boosting, GBTRegressor)
     assert (len(sizes), sum(sizes)) == (8, N_ROWS)
+
+
+def test_a_grove_fills_a_few_tasks_with_all_rows(spark, monkeypatch):
+    forest = RandomForest(n_trees=1, max_depth=2, min_rows_per_leaf=2, features_per_split="all")
+    sizes = task_sizes(spark, monkeypatch, forest, RandomForestRegressor)
+    assert (len(sizes), sum(sizes)) == (2, N_ROWS)
