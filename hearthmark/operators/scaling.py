@@ -17,15 +17,18 @@ from hearthmark.operators.reshaping import for_every_column, small_table
 _SCHEMA = "position int, feature_name string, mean_value double, scale_value double"
 
 
-def scaling_statistics(df: DataFrame, features: Sequence[str]) -> DataFrame:
+def scaling_statistics(
+    df: DataFrame, features: Sequence[str], count_missing: bool = True
+) -> DataFrame:
     """Each feature's `mean_value` and `scale_value`, from one scan.
 
-    Missing values count as 0, and `n_filled` says how many there were. A constant feature has
-    scale 1.
+    Missing values count as 0. With `count_missing`, which doubles the numbers to summarise,
+    `n_filled` says how many there were. A constant feature has scale 1.
     """
     filled = [_filled(name) for name in features]
     missing = [f"double(`{name}` IS NULL OR isnan(`{name}`))" for name in features]
-    vector = array_to_vector(F.expr(f"array({', '.join(filled + missing)})"))
+    numbers = filled + missing if count_missing else filled
+    vector = array_to_vector(F.expr(f"array({', '.join(numbers)})"))
     summary = Summarizer.metrics("count", "sum", "mean", "variance", "min", "max").summary(vector)
     # Grouping leaves no row for an empty table, where a summary of nothing would fail.
     summaries = df.groupBy(F.lit("all")).agg(summary.alias("summary"))
@@ -51,6 +54,7 @@ def scaling_statistics(df: DataFrame, features: Sequence[str]) -> DataFrame:
         for_every_column(statistics, features)
         .fillna({"n_filled": 0, "mean_value": 0.0, "scale_value": 1.0})
         .withColumnRenamed("column_name", "feature_name")
+        .drop(*([] if count_missing else ["n_filled"]))
     )
 
 
@@ -69,7 +73,8 @@ class Scaling:
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> Self:
-        rows = {row["feature_name"]: row for row in scaling_statistics(df, features).collect()}
+        statistics = scaling_statistics(df, features, count_missing=False)
+        rows = {row["feature_name"]: row for row in statistics.collect()}
         return cls(
             tuple(features),
             tuple(rows[name]["mean_value"] for name in features),
