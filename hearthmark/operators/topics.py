@@ -1,9 +1,10 @@
 """Latent topics: the truncated singular value decomposition of the uncentred TF-IDF matrix A.
 
 The topics are the leading eigenvectors of AᵀA, found by block Krylov iteration (Musco and Musco,
-"Randomized block Krylov methods", 2015). Each pass multiplies a block of directions by AᵀA on the
-executors, and a handful of passes suffice, where `RowMatrix.computeSVD` scans the rows once per
-Lanczos vector. Only matrices with one row per vocabulary term leave the executors.
+"Randomized block Krylov methods", 2015). For a vocabulary of the usual size, the executors sum AᵀA
+in a single pass, and no row is kept. For a larger one, each pass multiplies a block of directions
+by AᵀA on the executors, and a handful of passes suffice, where `RowMatrix.computeSVD` scans the
+rows once per Lanczos vector. Only matrices with one row per vocabulary term leave the executors.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,6 +31,14 @@ _TOLERANCE = 5e-3
 _NOISE = 1e-13
 # Blocks this small stay in the processor's cache while all directions go over them.
 _BLOCK_ROWS = 500
+# Up to this many terms, AᵀA takes at most 128 MB, so a task can hold it.
+_MAX_GRAM_TERMS = 4096
+# About how many numbers a task forms at a time while it sums AᵀA.
+_PRODUCTS_AT_ONCE = 1 << 15
+# A row with over this share of all terms is multiplied faster as a dense vector.
+_DENSE_SHARE = 0.1
+# The tasks' shares of AᵀA are added up in bands of this many rows.
+_BAND_TERMS = 16
 
 _SCHEMA = "topic int, singular_value double, loadings array<double>"
 
@@ -52,10 +61,15 @@ class Topics:
     def fit(cls, weighted: DataFrame, n_terms: int, n_topics: int = N_TOPICS) -> Self:
         """Learn from rows with the `term_indices` and `term_weights` of a vocabulary."""
         vectors = weighted.select("term_indices", "term_weights")
-        with CachedBlocks(vectors, lambda batch: _entries(*batch.columns), _BLOCK_ROWS) as blocks:
-            squares, directions = _leading_eigenvectors(
-                lambda block: _times_gram_matrix(blocks, block), n_terms, n_topics
-            )
+        if n_terms <= _MAX_GRAM_TERMS:
+            gram = _gram_matrix(vectors, n_terms)
+            squares, directions = _leading_eigenvectors(lambda rows: rows @ gram, n_terms, n_topics)
+        else:
+            blocks = CachedBlocks(vectors, lambda batch: _entries(*batch.columns), _BLOCK_ROWS)
+            with blocks:
+                squares, directions = _leading_eigenvectors(
+                    lambda block: _times_gram_matrix(blocks, block), n_terms, n_topics
+                )
 
         loadings, singular_values = np.zeros((n_topics, n_terms)), np.zeros(n_topics)
         for topic, direction in enumerate(directions):
@@ -106,6 +120,62 @@ def _entries(indices: pa.Array, weights: pa.Array) -> Block:
     return rows, indices.flatten().to_numpy(), weights.flatten().to_numpy()
 
 
+def _gram_matrix(vectors: DataFrame, n_terms: int) -> np.ndarray:
+    """AᵀA, from one pass over A. It is symmetric, so a band of it starts at the diagonal."""
+    schema = "start bigint, products binary"
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((n_terms, n_terms))
+        for batch in batches:
+            _add_products(sums, *batch.columns)
+        sums[np.diag_indices(n_terms)] /= 2
+        for start in range(0, n_terms, _BAND_TERMS):
+            own = slice(start, start + _BAND_TERMS)
+            band = sums[own, start:] + sums[start:, own].T
+            if band.any():
+                yield pa.record_batch({"start": [start], "products": [band.tobytes()]})
+
+    def add_bands(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = (band.as_buffer() for batch in batches for band in batch["products"])
+        band = sum(map(np.frombuffer, bands))
+        yield pa.record_batch({"start": [key[0].as_py()], "products": [band.tobytes()]})
+
+    shares = vectors.mapInArrow(sum_products, schema)
+    bands = shares.groupBy("start").applyInArrow(add_bands, schema).toArrow()
+    gram = np.zeros((n_terms, n_terms))
+    for start, products in zip(bands["start"].to_pylist(), bands["products"], strict=True):
+        own = slice(start, start + _BAND_TERMS)
+        band = np.frombuffer(products.as_buffer()).reshape(-1, n_terms - start)
+        gram[own, start:], gram[start:, own] = band, band.T
+    return gram
+
+
+def _add_products(sums: np.ndarray, indices: pa.Array, weights: pa.Array) -> None:
+    """Add the product of every two entries of a row to one of the two cells of their terms."""
+    n_terms, flat = len(sums), sums.reshape(-1)
+    terms, values = indices.flatten().to_numpy().astype(np.intp), weights.flatten().to_numpy()
+    lengths = pc.list_value_length(indices).fill_null(0).to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    is_long = lengths > _DENSE_SHARE * n_terms
+    for length in np.unique(lengths[~is_long & (lengths > 0)]).tolist():
+        left, right = np.triu_indices(length)
+        for some in _pieces(starts[lengths == length], 1 + _PRODUCTS_AT_ONCE // len(left)):
+            places = np.arange(length)[:, None] + some
+            own_terms, own_values = terms[places], values[places]
+            cells = (own_terms * n_terms)[left] + own_terms[right]
+            np.add.at(flat, cells.ravel(), (own_values[left] * own_values[right]).ravel())
+    for some in _pieces(np.flatnonzero(is_long), _BLOCK_ROWS):
+        rows, own_terms, own_values = _entries(indices.take(some), weights.take(some))
+        used, columns = np.unique(own_terms, return_inverse=True)
+        dense = np.zeros((len(some), len(used)))
+        dense[rows, columns] = own_values
+        sums[np.ix_(used, used)] += np.triu(dense.T @ dense)
+
+
+def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
 def _times_gram_matrix(blocks: CachedBlocks, directions: np.ndarray) -> np.ndarray:
     """Multiply each row of `directions` by AᵀA, in one pass over A."""
 
