@@ -6,10 +6,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmark.functions.vectors import as_matrix, vector_values
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -41,17 +42,18 @@ class Moments:
 
 def moments_by(rows: DataFrame, group: Column, weight: Column | None = None) -> dict[int, Moments]:
     """The moments of `features` and `label` in each of a few numbered groups."""
-    values = F.array_append(vector_to_array(F.col("features")), F.col("label").cast("double"))
-    first = rows.select(values).first()
+    values, label = vector_values(F.col("features")), F.col("label").cast("double")
+    first = rows.select(values, label).first()
     if first is None:
         raise ValueError("there are no rows to train on")
-    origin = np.array(first[0])
+    origin = np.append(*first)
     width = len(origin) + 1
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shifted = np.ones((len(batch), width))
-            shifted[:, :-1] = batch["values"].flatten().to_numpy().reshape(len(batch), -1) - origin
+            shifted[:, :-2], shifted[:, -2] = as_matrix(batch["values"]), batch["label"].to_numpy()
+            shifted[:, :-1] -= origin
             shifted *= np.sqrt(batch["weight"].to_numpy())[:, None]
             groups = batch["group"].to_numpy()
             for number in np.unique(groups).tolist():
@@ -61,6 +63,7 @@ def moments_by(rows: DataFrame, group: Column, weight: Column | None = None) ->
     cells = (
         rows.select(
             values.alias("values"),
+            label.alias("label"),
             group.cast("bigint").alias("group"),
             (F.lit(1.0) if weight is None else weight).alias("weight"),
         )
