@@ -141,3 +141,17 @@ def test_every_row_is_learned_in_batches_of_the_configured_size(spark, rows):
     replace(NETWORK, objective=Counting(l2=0), schedule=one_epoch, batch_size=4).fit(rows)
     assert (n_rows.value, n_too_large.value) == (5000, 0)
     assert n_batches.value == pytest.approx(5000 / 4, abs=8)
+
+
+def test_a_large_table_gets_more_replicas_and_few_averagings(rows, monkeypatch):
+    sum_over, averagings = CachedBlocks.sum_over, []
+
+    def recorded(blocks, partitions, summarise):
+        sums = sum_over(blocks, partitions, summarise)
+        averagings.append((len(partitions), sums["n_rows"]))
+        return sums
+
+    monkeypatch.setattr(CachedBlocks, "sum_over", recorded)
+    replace(NETWORK, schedule=Schedule(max_epochs=1, patience=1), local_steps=2).fit(rows)
+    n_replicas, n_rows = zip(*averagings, strict=True)
+    assert (n_replicas, sum(n_rows)) == ((12, 12), 5000)
