@@ -1,5 +1,7 @@
 """The numbers in Spark ML vectors."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +16,11 @@ def vector_values(vector: Column) -> Column:
     return F.when(is_dense, stored["values"]).otherwise(vector_to_array(vector))
 
 
+def array_literal(numbers: Iterable[float]) -> str:
+    """A SQL array of exactly these doubles."""
+    return f"array({', '.join(f'{number:.17e}' for number in numbers)})"
+
+
 def as_matrix(arrays: pa.Array) -> np.ndarray:
     """A batch of equally long arrays, one per row."""
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)

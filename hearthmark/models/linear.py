@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.error_metrics import mean_huber_loss
+from hearthmark.functions.vectors import array_literal, vector_values
 from hearthmark.operators.moments import Moments, moments_of
 from hearthmark.sources.storage import StoragePath
 
@@ -32,13 +32,16 @@ class LinearModel:
     intercept: float
 
     def transform(self, df: DataFrame) -> DataFrame:
-        values = df.withColumn("_values", vector_to_array(F.col("features")))
+        values = df.withColumn("_values", vector_values(F.col("features")))
         return values.withColumn("prediction", F.expr(self.formula("_values"))).drop("_values")
 
     def formula(self, array: str) -> str:
-        """The prediction as a SQL expression over an array column of the features."""
-        terms = (f"{array}[{i}] * {weight:.17e}" for i, weight in enumerate(self.coefficients))
-        return " + ".join([f"{self.intercept:.17e}", *terms])
+        """The prediction as a SQL expression over an array column of the features.
+
+        As a written-out sum, dozens of terms would make a method too long for the JVM to compile.
+        """
+        terms = f"zip_with({array}, {array_literal(self.coefficients)}, (_x, _w) -> _x * _w)"
+        return f"aggregate({terms}, {self.intercept:.17e}, (_sum, _term) -> _sum + _term)"
 
     def importances(self, spark: SparkSession) -> np.ndarray:
         """The absolute coefficients, which are comparable if the features are standardised."""

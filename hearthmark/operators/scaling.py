@@ -12,9 +12,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmark.functions.vectors import array_literal
 from hearthmark.operators.reshaping import for_every_column, small_table
 
 _SCHEMA = "position int, feature_name string, mean_value double, scale_value double"
+_FILLED = "coalesce(nanvl(_x, 0D), 0D)"
 
 
 def scaling_statistics(
@@ -25,10 +27,10 @@ def scaling_statistics(
     Missing values count as 0. With `count_missing`, which doubles the numbers to summarise,
     `n_filled` says how many there were. A constant feature has scale 1.
     """
-    filled = [_filled(name) for name in features]
-    missing = [f"double(`{name}` IS NULL OR isnan(`{name}`))" for name in features]
-    numbers = filled + missing if count_missing else filled
-    vector = array_to_vector(F.expr(f"array({', '.join(numbers)})"))
+    numbers = _for_each(features, _FILLED)
+    if count_missing:
+        numbers = F.concat(numbers, _for_each(features, "double(_x IS NULL OR isnan(_x))"))
+    vector = array_to_vector(numbers)
     summary = Summarizer.metrics("count", "sum", "mean", "variance", "min", "max").summary(vector)
     # Grouping leaves no row for an empty table, where a summary of nothing would fail.
     summaries = df.groupBy(F.lit("all")).agg(summary.alias("summary"))
@@ -58,9 +60,13 @@ def scaling_statistics(
     )
 
 
-def _filled(name: str) -> str:
-    # One SQL expression is built many times faster than the same from Column operators.
-    return f"coalesce(nanvl(double(`{name}`), 0D), 0D)"
+def _for_each(features: Sequence[str], formula: str) -> Column:
+    """The array of a SQL formula over each feature's value `_x` and position `_i`.
+
+    Written out for dozens of features, it would make a method too long for the JVM to compile.
+    """
+    values = ", ".join(f"double(`{name}`)" for name in features)
+    return F.expr(f"transform(array({values}), (_x, _i) -> {formula})")
 
 
 @dataclass(frozen=True)
@@ -83,11 +89,8 @@ class Scaling:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vector `features`, on the learned scale; a missing value is scaled as a 0."""
-        scores = ", ".join(
-            f"({_filled(name)} - {mean:.17e}) / {scale:.17e}"
-            for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
-        )
-        return df.withColumn("features", array_to_vector(F.expr(f"array({scores})")))
+        score = f"({_FILLED} - {array_literal(self.means)}[_i]) / {array_literal(self.scales)}[_i]"
+        return df.withColumn("features", array_to_vector(_for_each(self.features, score)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         columns = {
