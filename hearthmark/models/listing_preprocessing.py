@@ -30,6 +30,7 @@ from hearthmark.operators.encoding import CategoryCodes, code_column
 from hearthmark.operators.scaling import Scaling
 from hearthmark.operators.tfidf import Vocabulary
 from hearthmark.operators.topics import Topics, topic_columns
+from hearthmark.sources.tables import small_splits
 
 logger = logging.getLogger(__name__)
 
@@ -151,7 +152,9 @@ def _fitted(
         *HAND_MADE_FEATURES, *extra,
     ).persist()
     try:
-        topics = Topics.fit(weighted.where(teaches), len(vocabulary))
+        # This pass fills the cache, where a row takes about ten times its stored size.
+        with small_splits(listings.sparkSession):
+            topics = Topics.fit(weighted.where(teaches), len(vocabulary))
         unscaled = topics.transform(weighted)
         scaling = Scaling.fit(unscaled.where(teaches), (*MODEL_FEATURES, *extra))
         logger.info("built %d features from %d terms", len(scaling.features), len(vocabulary))
