@@ -140,7 +140,9 @@ def _gram_matrix(vectors: DataFrame, n_terms: int) -> np.ndarray:
         band = sum(map(np.frombuffer, bands))
         yield pa.record_batch({"start": [key[0].as_py()], "products": [band.tobytes()]})
 
-    shares = vectors.mapInArrow(sum_products, schema)
+    # As many tasks add the shares up as made them, so each reads about as much as one share.
+    n_tasks = max(1, vectors.rdd.getNumPartitions())
+    shares = vectors.mapInArrow(sum_products, schema).repartition(n_tasks, "start")
     bands = shares.groupBy("start").applyInArrow(add_bands, schema).toArrow()
     gram = np.zeros((n_terms, n_terms))
     for start, products in zip(bands["start"].to_pylist(), bands["products"], strict=True):

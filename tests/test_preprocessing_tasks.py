@@ -1,5 +1,6 @@
 """How the preprocessing shares its rows and its sums among tasks."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -29,3 +30,19 @@ def test_features_are_cached_in_tasks_of_bounded_size(spark, odd_data, tmp_path,
         fit_preprocessing(read_table(spark, str(tmp_path), "listings"), stop_words)
     assert sizes == [len(listings)] * n_files
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == configured
+
+
+def test_term_products_are_added_up_by_as_many_tasks_as_made_them(spark, monkeypatch):
+    vectors = spark.range(0, 100, 1, 19).selectExpr(
+        "array(int(id % 50)) AS term_indices", "array(1D + id % 50) AS term_weights"
+    )
+    to_arrow, n_tasks = type(vectors).toArrow, []
+
+    def recorded(bands):
+        n_tasks.append(bands.rdd.getNumPartitions())
+        return to_arrow(bands)
+
+    monkeypatch.setattr(type(vectors), "toArrow", recorded)
+    topics = Topics.fit(vectors, n_terms=50)
+    assert n_tasks == [19]
+    np.testing.assert_allclose(topics.singular_values, np.sqrt(2) * np.arange(50, 35, -1))
