@@ -93,3 +93,24 @@ def test_a_large_group_of_equal_rows_is_never_gathered(spark, small_branches):
     rows = labelled_rows(spark, features, 2 + features[:, 0])
     model = replace(FOREST, max_depth=3).fit(rows)
     np.testing.assert_allclose(predictions_of(model, rows), 2 + features[:, 0])
+
+
+def test_deep_levels_are_counted_a_few_nodes_at_a_time(monkeypatch):
+    random = np.random.default_rng(0)
+    bins = random.integers(64, size=(20_000, 6), dtype=np.uint8)
+    sample = Sample(bins, random.integers(1, 4, len(bins)), bins @ random.random(6))
+    histograms, n_nodes = Splitter.histograms, []
+
+    def recorded(splitter, rows, places, candidates):
+        n_nodes.append(candidates.shape[1])
+        return histograms(splitter, rows, places, candidates)
+
+    def grow():
+        return Splitter(6, 3, 64, 2, 12).grow(sample, 1, np.random.default_rng(1))
+
+    monkeypatch.setattr(Splitter, "histograms", recorded)
+    branch = grow()
+    assert max(n_nodes) == 256
+    monkeypatch.setattr("hearthmark.models.branches._NODES_AT_ONCE", 1 << 12)
+    np.testing.assert_equal(grow(), branch)
+    assert max(n_nodes) > 1000
