@@ -4,6 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from hearthmark.models.base import fits_at_once
 from hearthmark.models.trees import GradientBoosting, RandomForest
 
 N_ROWS = 300_000
@@ -28,3 +29,9 @@ def test_a_grove_fills_a_few_tasks_with_all_rows(spark, monkeypatch):
     forest = RandomForest(n_trees=1, max_depth=2, min_rows_per_leaf=2, features_per_split="all")
     sizes = task_sizes(spark, monkeypatch, forest, RandomForestRegressor)
     assert (len(sizes), sum(sizes)) == (2, N_ROWS)
+
+
+def test_fits_run_side_by_side_by_the_number_of_rows_and_not_of_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert fits_at_once(spark.range(0, 1000, 1, 2 * cores)) == 8
+    assert fits_at_once(spark.range(0, N_ROWS * cores, 1, 1)) == 1
