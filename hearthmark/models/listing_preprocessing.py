@@ -1,7 +1,7 @@
 """From main-market listings to the standardised feature vectors that the models learn from."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +30,7 @@ from hearthmark.operators.encoding import CategoryCodes, code_column
 from hearthmark.operators.scaling import Scaling
 from hearthmark.operators.tfidf import Vocabulary
 from hearthmark.operators.topics import Topics, topic_columns
+from hearthmark.sources.storage import temporary_table
 from hearthmark.sources.tables import small_splits
 
 logger = logging.getLogger(__name__)
@@ -134,33 +135,39 @@ def _fitted(
     seed: int = splits.DEFAULT_SEED,
     fit_on: splits.FitScope = "all",
 ) -> Iterator[tuple[ListingPreprocessing, DataFrame]]:
-    """The preprocessing and the unscaled features, which are cached until the block ends."""
+    """The preprocessing and the unscaled features, which are stored until the block ends."""
+    spark = listings.sparkSession
     split = splits.split_name(F.col("listing_id"), test_share, seed=seed)
     teaches = splits.in_scope(fit_on)
-    extra = (LEAKY_FEATURE,) if include_leaky else ()
+    features = (*MODEL_FEATURES, LEAKY_FEATURE) if include_leaky else MODEL_FEATURES
 
     rows = with_row_features(listings).withColumn("split_name", split)
     codes, vocabulary = call_concurrently(
-        listings.sparkSession,
+        spark,
         partial(CategoryCodes.fit, rows.where(teaches), CODED_COLUMNS),
         partial(Vocabulary.fit, rows.where(teaches), "clean_text", stop_words),
     )
 
-    # Three more passes follow, and none of them should have to go through the texts again.
-    weighted = _weighted(rows, codes, vocabulary).select(
-        "listing_id", "split_name", "price_cr", "term_indices", "term_weights",
-        *HAND_MADE_FEATURES, *extra,
-    ).persist()
-    try:
-        # This pass fills the cache, where a row takes about ten times its stored size.
-        with small_splits(listings.sparkSession):
-            topics = Topics.fit(weighted.where(teaches), len(vocabulary))
-        unscaled = topics.transform(weighted)
-        scaling = Scaling.fit(unscaled.where(teaches), (*MODEL_FEATURES, *extra))
+    weighted = vocabulary.transform(rows.where(teaches), "clean_text")
+    with small_splits(spark):
+        topics = Topics.fit(weighted, len(vocabulary))
+
+    # Term vectors take several times the room of all features, so they are made twice and not kept.
+    featured = topics.transform(_weighted(rows, codes, vocabulary))
+    with _stored(featured, features) as unscaled:
+        scaling = Scaling.fit(unscaled.where(teaches), features)
         logger.info("built %d features from %d terms", len(scaling.features), len(vocabulary))
         yield ListingPreprocessing(codes, vocabulary, topics, scaling), unscaled
-    finally:
-        weighted.unpersist()
+
+
+@contextmanager
+def _stored(rows: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
+    """Hold the features as one array, which is read back faster than dozens of columns."""
+    others = ("listing_id", "split_name", "price_cr")
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    with temporary_table(rows.select(*others, values.alias("values"))) as table:
+        columns = (f"`values`[{place}] AS {name}" for place, name in enumerate(features))
+        yield table.selectExpr(*others, *columns)
 
 
 def _weighted(rows: DataFrame, codes: CategoryCodes, vocabulary: Vocabulary) -> DataFrame:
