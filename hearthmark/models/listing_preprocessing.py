@@ -115,7 +115,9 @@ def prepare_listings(
     """
     with _fitted(listings, stop_words, include_leaky, **options) as (preprocessing, unscaled):
         priced = preprocessing.scaling.transform(unscaled.where(F.col("price_cr") > 0))
-        return preprocessing, Examples.store(priced, "price_cr", log_label=True)
+        # A scaled row takes several times its stored size, and every fit reads these partitions.
+        with small_splits(listings.sparkSession):
+            return preprocessing, Examples.store(priced, "price_cr", log_label=True)
 
 
 def fit_preprocessing(

@@ -41,3 +41,9 @@ def test_features_of_one_large_partition_can_be_read_in_small_tasks(spark, table
     assert scaling.means[area] == pytest.approx(1499.5)
     assert scaling.scales[area] == pytest.approx(np.arange(3000).std())
     assert files and not any(storage.StoragePath(spark, file).exists() for file in files)
+
+
+def test_examples_of_one_large_partition_are_kept_in_small_tasks(tables):
+    _, examples = listing_preprocessing.prepare_listings(*tables)
+    sizes = task_sizes(examples.rows)
+    assert sum(sizes) == 3000 and max(sizes) <= 200
