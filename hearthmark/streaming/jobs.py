@@ -18,7 +18,7 @@ from hearthmark.operators.statistics import price_range
 from hearthmark.plans.estimates.errors import MODEL_KEYS, settled
 from hearthmark.plans.valuation.publishing import pinned_pricer
 from hearthmark.sources.keyed_table import id_range
-from hearthmark.sources.tables import read_stream, read_table
+from hearthmark.sources.tables import read_stream, read_stream_spread, read_table
 from hearthmark.sources.versions import job_folder, resolve_output_dir
 from hearthmark.streaming.sinks import append_new_keys, maintain_table
 
@@ -39,7 +39,7 @@ def stream_score_new_listings(
     output_dir = resolve_output_dir(spark, output_dir)
     folder = job_folder(spark, output_dir, "stream_score_new_listings")
     pricer = pinned_pricer(spark, data_dir, output_dir, pricer_dir, f"{folder}/pricer")
-    priced = pricer.price(read_stream(spark, data_dir, "new_listings"))
+    priced = pricer.price(read_stream_spread(spark, data_dir, "new_listings"))
     prices = priced.select("request_id", "draft_id", *PRICE_COLUMNS)
     return append_new_keys(prices, folder, "request_id", every_seconds)
 
